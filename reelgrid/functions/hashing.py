@@ -12,6 +12,7 @@ import hashlib
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 BLAKE2B_DIGEST_BYTES = 64
@@ -23,7 +24,7 @@ def blake2b_hex_bytes(body: bytes | None) -> str | None:
     return hashlib.blake2b(body, digest_size=BLAKE2B_DIGEST_BYTES).hexdigest()
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _blake2b_udf(bodies: pd.Series) -> pd.Series:
     return bodies.map(blake2b_hex_bytes)
 

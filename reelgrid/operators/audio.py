@@ -85,11 +85,13 @@ class Audio:
 Kernel = Callable[[str, "Audio | None", "str | None"], Iterable[dict]]
 
 
-def map_audio(blobs: DataFrame, kernel: Kernel, schema: T.StructType, header_only: bool = False) -> DataFrame:
+def map_audio(blobs: DataFrame, kernel: Kernel, schema: T.StructType, header_only: bool = False,
+              with_body: bool = False) -> DataFrame:
     """Run ``kernel(path, audio_or_None, error)`` over each staged body.
 
     With ``header_only`` the samples are not decoded: ``audio.samples`` is
     an empty array and only the header fields and ``n_frames`` are real.
+    With ``with_body`` the kernel also receives the raw body.
     """
     arrow_schema = to_arrow_schema(schema)
     header_fields = header_only
@@ -113,7 +115,7 @@ def map_audio(blobs: DataFrame, kernel: Kernel, schema: T.StructType, header_onl
                         audio = Audio(h.sample_rate, h.channels, h.sample_bits, samples)
                 except S.NoAudio as exc:
                     error = str(exc)
-                rows = list(kernel(path, audio, error))
+                rows = list(kernel(path, audio, error, body) if with_body else kernel(path, audio, error))
                 if rows:
                     yield rows_to_batch(rows, arrow_schema)
 

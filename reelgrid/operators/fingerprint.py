@@ -196,3 +196,53 @@ def fingerprint_lists(blobs: DataFrame, landmarks: DataFrame) -> DataFrame:
 def budget_for(n_frames: int, zone: ZoneParams = DEFAULT_ZONE) -> int:
     return S.peak_budget(n_frames, zone.grid.n_bins, zone.box)
 
+
+
+PEAK_STRUCT = T.StructType([T.StructField("t_idx", T.IntegerType()), T.StructField("f_idx", T.IntegerType()),
+                            T.StructField("power", T.DoubleType()), T.StructField("rank", T.IntegerType())])
+
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("content_hash", T.StringType()),
+    T.StructField("has_audio", T.BooleanType()), T.StructField("sample_rate", T.IntegerType()),
+    T.StructField("channels", T.IntegerType()), T.StructField("n_frames", T.LongType()),
+    T.StructField("audio_s", T.DoubleType()), T.StructField("dbfs", T.DoubleType()),
+    T.StructField("spectrum_frames", T.IntegerType()),
+    T.StructField("peaks", T.ArrayType(PEAK_STRUCT)), T.StructField("error", T.StringType())])
+
+
+def audio_summary(blobs: DataFrame, conditioning: Conditioning | None = Conditioning(),
+                  zone: ZoneParams = DEFAULT_ZONE) -> DataFrame:
+    """One pass over each staged body: digest, audio facts and ranked peaks.
+
+    Reading a body once for everything keeps large media from being
+    scanned by several jobs.  ``peaks`` holds at most the asset's peak
+    budget, so the per-row list is bounded by the asset's duration.
+    """
+    from reelgrid.functions.hashing import blake2b_hex_bytes
+
+    grid = zone.grid
+
+    def kernel(path, audio, error, body):
+        row = {"path": path, "content_hash": blake2b_hex_bytes(bytes(body) if body is not None else None),
+               "has_audio": audio is not None, "n_frames": 0, "audio_s": 0.0, "peaks": [], "error": error}
+        if audio is not None:
+            row.update(sample_rate=audio.sample_rate, channels=audio.channels, n_frames=audio.n_frames,
+                       audio_s=audio.seconds, dbfs=S.level_dbfs(audio.samples))
+            samples, channels, rate = audio.samples, audio.channels, audio.sample_rate
+            if conditioning is not None:
+                st = run_chain(audio, "band", conditioning)
+                samples, channels, rate = st.samples, 1, st.rate
+            x = fingerprint_input(samples, channels, rate, target_rate=grid.rate)
+            n, t, f, p, rank = S.strongest_local_peaks(x, grid, zone.box)
+            row["spectrum_frames"] = n
+            row["peaks"] = [{"t_idx": int(t[i]), "f_idx": int(f[i]), "power": float(p[i]),
+                             "rank": int(rank[i])} for i in range(t.size)]
+        yield row
+
+    return map_audio(blobs, kernel, SUMMARY_SCHEMA, with_body=True)
+
+
+def summary_peaks(summary: DataFrame) -> DataFrame:
+    """The ranked peaks of an ``audio_summary`` as rows."""
+    return summary.select("path", F.explode("peaks").alias("p")).select(
+        "path", "p.t_idx", "p.f_idx", "p.power", "p.rank")

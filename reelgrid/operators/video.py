@@ -194,13 +194,16 @@ def ocr_text_frequency(ocr_lines: DataFrame, top: int = 20) -> DataFrame:
     return ranked.select("rank", "text", "n_assets", "n_lines")
 
 
-def approx_distinct_ocr_texts(ocr_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_ocr_texts(ocr_lines: DataFrame, lg_config_k: int = 21) -> DataFrame:
     """Estimated distinct texts per path, plus an all-paths row with null path.
 
-    HyperLogLog++ sketches merge across tasks and through the rollup, so
-    neither a path nor the total is ever gathered in one place.
+    HLL sketches (Apache DataSketches) merge across tasks and through the
+    rollup, so neither a path nor the total is ever gathered in one place.
+    A sketch stays in its sparse, near-exact form while a path has few
+    texts, so memory follows each path's cardinality; ``lg_config_k = 21``
+    gives a relative standard error of about 0.07 % once dense.
     """
     texts = stripped_texts(ocr_lines)
     return texts.rollup("path").agg(
-        F.approx_count_distinct("text", rsd).alias("n_texts"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("text", lg_config_k)).alias("n_texts"),
         F.count(F.lit(1)).alias("n_lines"))
