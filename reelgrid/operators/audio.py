@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelgrid.functions import signal as S
+from reelgrid.session import ship_package
 
 # ----------------------------------------------------------- plumbing
 
@@ -45,7 +46,7 @@ def ensure_parallelism(df: DataFrame, key: str = "path") -> DataFrame:
 
 
 def _arrow_column(values: list, arrow_type: pa.DataType) -> pa.Array:
-    if pa.types.is_list(arrow_type):
+    if pa.types.is_list(arrow_type) and not pa.types.is_nested(arrow_type.value_type):
         value_type = arrow_type.value_type
         lengths = np.fromiter((0 if v is None else len(v) for v in values), dtype=np.int64, count=len(values))
         offsets = np.zeros(len(values) + 1, dtype=np.int32)
@@ -119,6 +120,7 @@ def map_audio(blobs: DataFrame, kernel: Kernel, schema: T.StructType, header_onl
                 if rows:
                     yield rows_to_batch(rows, arrow_schema)
 
+    ship_package(blobs.sparkSession)
     return ensure_parallelism(blobs.select("path", "content")).mapInArrow(run, schema)
 
 

@@ -32,7 +32,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelgrid.functions import signal as S
-from reelgrid.operators.audio import Conditioning, ensure_parallelism, rows_to_batch, run_chain, Audio
+from reelgrid.operators.audio import Audio, Conditioning, ensure_parallelism, rows_to_batch, run_chain
+from reelgrid.session import ship_package
 
 _MODELS: dict[Any, Any] = {}
 _LOCK = threading.Lock()
@@ -90,6 +91,7 @@ def apply_model(df: DataFrame, factory: Callable[[], Callable[[dict], dict]], ou
                 rows.append(out)
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
+    ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
@@ -131,6 +133,7 @@ def _recognise(df: DataFrame, factory, task: str, conditioning: Conditioning, re
                         rows = [dict(base, language=language)]
                 yield rows_to_batch(rows, arrow_schema)
 
+    ship_package(df.sparkSession)
     return df.mapInArrow(run, SEGMENT_SCHEMA)
 
 
@@ -210,6 +213,7 @@ def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_fra
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
+    ship_package(work.sparkSession)
     return work.mapInArrow(run, FRAME_SCHEMA)
 
 
@@ -254,4 +258,5 @@ def ocr_frames(frames: DataFrame, engine_factory, retries: int = 5, delay_s: flo
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
+    ship_package(frames.sparkSession)
     return ensure_parallelism(frames, "path").mapInArrow(run, OCR_SCHEMA)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +64,35 @@ def local_path(uri: str) -> str:
     if uri.startswith("file:"):
         return uri[len("file:"):]
     return os.fspath(uri)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Operators that run Python on executors call this once per application.
+    When the shared work folder is on a local file system the package is
+    zipped there and added with ``addPyFile``; on a remote file system the
+    package is expected to arrive with ``--py-files`` at submit time.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = work_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        _SHIPPED.add(app)
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(local_path(root), f"reelgrid-{uuid.uuid4().hex[:12]}.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("reelgrid", os.path.relpath(full, package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
