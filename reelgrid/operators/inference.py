@@ -178,16 +178,19 @@ FRAME_SCHEMA = T.StructType([
 
 
 def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_frames: int = 4096,
-                   retries: int = 5, delay_s: float = 10.0) -> DataFrame:
+                   max_blocks: int = 64, retries: int = 5, delay_s: float = 10.0) -> DataFrame:
     """Decode the planned frames of each video as raw RGB images.
 
     ``steps`` holds ``path, step, frame_count, n_planned`` per video.  The
-    plan is cut into blocks of ``block_frames`` planned frames; each block
-    is one range handed to the reader, which opens the file once for it,
-    and blocks of one long video run in different tasks.
+    plan is cut into at most ``max_blocks`` blocks per video (each at least
+    ``block_frames`` planned frames); each block is one range handed to the
+    reader, which opens the file once for it, and blocks of one long video
+    run in different tasks.  A file the reader cannot open gives one error
+    row per block, not one per planned frame.
     """
-    n_blocks = ((F.col("n_planned") - 1) / block_frames).cast("int") + 1
-    blocks = steps.select("path", "step", "frame_count",
+    per_block = F.greatest(F.lit(block_frames), F.ceil(F.col("n_planned") / F.lit(max_blocks))).cast("bigint")
+    n_blocks = F.ceil(F.col("n_planned") / per_block).cast("int")
+    blocks = steps.select("path", "step", "frame_count", per_block.alias("per_block"),
                           F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"))
     work = blocks.join(blobs.select("path", "content"), "path").repartition("path", "block")
     arrow_schema = to_arrow_schema(FRAME_SCHEMA)
@@ -197,8 +200,8 @@ def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_fra
         for batch in batches:
             for row in batch.to_pylist():
                 step = row["step"]
-                first = row["block"] * block_frames * step
-                stop = min(row["frame_count"], first + block_frames * step)
+                first = row["block"] * row["per_block"] * step
+                stop = min(row["frame_count"], first + row["per_block"] * step)
                 indexes = range(first, stop, step)
                 rows = []
                 try:
@@ -207,11 +210,11 @@ def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_fra
                         rows.append({"path": row["path"], "frame_index": int(index), "height": rgb.shape[0],
                                      "width": rgb.shape[1], "rgb": rgb.tobytes(), "error": None})
                 except Exception as exc:
-                    done = {r["frame_index"] for r in rows}
-                    rows += [{"path": row["path"], "frame_index": i, "error": f"{type(exc).__name__}: {exc}"}
-                             for i in indexes if i not in done]
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+                    failed_at = indexes[len(rows)] if len(rows) < len(indexes) else first
+                    rows.append({"path": row["path"], "frame_index": int(failed_at),
+                                 "error": f"{type(exc).__name__}: {exc}"})
+                for start in range(0, len(rows), 4096):
+                    yield pa.RecordBatch.from_pylist(rows[start:start + 4096], schema=arrow_schema)
 
     ship_package(work.sparkSession)
     return work.mapInArrow(run, FRAME_SCHEMA)
