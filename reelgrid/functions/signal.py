@@ -276,13 +276,31 @@ def band_impulse(rate: int, low_pass_hz: float, high_pass_hz: float, family: str
     return h
 
 
-def fft_convolve(x: np.ndarray, h: np.ndarray, block: int = 1 << 18) -> np.ndarray:
-    """``convolve(x, h)[:len(x)]`` by overlap-add, memory bounded by ``block``."""
+def overlap_add_size(n: int, m: int, max_nfft: int = 1 << 16) -> int:
+    """FFT length for overlap-add of ``n`` samples with ``m`` taps.
+
+    The smallest power of two holding the whole linear convolution when
+    that is short; otherwise ``max_nfft`` (at least four times the taps),
+    where the cost per output sample is near its minimum.
+    """
+    whole = 1 << max(1, (n + m - 2).bit_length())
+    return min(whole, max(max_nfft, 1 << (4 * m).bit_length()))
+
+
+def fft_convolve(x: np.ndarray, h: np.ndarray, max_nfft: int = 1 << 16,
+                 hf: np.ndarray | None = None) -> np.ndarray:
+    """``convolve(x, h)[:len(x)]`` by overlap-add, memory bounded by ``max_nfft``.
+
+    ``hf`` may pass ``rfft(h, overlap_add_size(len(x), len(h), max_nfft))``
+    precomputed.
+    """
     n, m = x.size, h.size
     if n == 0:
         return np.zeros(0)
-    nfft = 1 << (block + m - 1).bit_length()
-    hf = np.fft.rfft(h, nfft)
+    nfft = overlap_add_size(n, m, max_nfft)
+    block = nfft - m + 1
+    if hf is None:
+        hf = np.fft.rfft(h, nfft)
     out = np.zeros(n + m - 1)
     for start in range(0, n, block):
         seg = x[start:start + block]
@@ -291,13 +309,22 @@ def fft_convolve(x: np.ndarray, h: np.ndarray, block: int = 1 << 18) -> np.ndarr
     return out[:n]
 
 
+@lru_cache(maxsize=256)
+def _band_spectrum(rate: int, low_pass_hz: float, high_pass_hz: float, family: str,
+                   nfft: int) -> np.ndarray | None:
+    h = band_impulse(rate, low_pass_hz, high_pass_hz, family)
+    return None if h is None else np.fft.rfft(h, nfft)
+
+
 def band_limit(samples: np.ndarray, rate: int, low_pass_hz: float = 8000.0, high_pass_hz: float = 200.0,
                family: str = "butterworth") -> np.ndarray:
     """Low-pass at ``low_pass_hz``, then high-pass at ``high_pass_hz``, from rest."""
-    h = band_impulse(int(rate), float(low_pass_hz), float(high_pass_hz), family)
+    key = (int(rate), float(low_pass_hz), float(high_pass_hz), family)
+    h = band_impulse(*key)
     if h is None:
         return samples.astype(np.int16, copy=False)
-    return to_int16(fft_convolve(samples.astype(np.float64), h))
+    hf = _band_spectrum(*key, overlap_add_size(samples.size, h.size)) if samples.size else None
+    return to_int16(fft_convolve(samples.astype(np.float64), h, hf=hf))
 
 
 # ------------------------------------------------------------ spectrogram
