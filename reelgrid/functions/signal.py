@@ -309,8 +309,74 @@ def fft_convolve(x: np.ndarray, h: np.ndarray, max_nfft: int = 1 << 16,
     return out[:n]
 
 
+def convolve_input_range(n: int, m: int, lo: int, hi: int, max_nfft: int = 1 << 16) -> tuple[int, int]:
+    """Input samples that ``convolve_range`` needs for outputs ``lo .. hi-1``.
+
+    Overlap-add pieces are aligned to absolute positions, so a range is
+    computed from exactly the pieces the whole-signal pass uses.
+    """
+    if hi <= lo:
+        return lo, lo
+    block = overlap_add_size(n, m, max_nfft) - m + 1
+    first = max(0, lo - m + 1) // block * block
+    last = (min(hi, n) - 1) // block * block
+    return first, min(n, last + block)
+
+
+def convolve_range(x: np.ndarray, x_start: int, n: int, h: np.ndarray, lo: int, hi: int,
+                   max_nfft: int = 1 << 16, hf: np.ndarray | None = None) -> np.ndarray:
+    """Outputs ``lo .. hi-1`` of ``fft_convolve`` over a signal of ``n`` samples.
+
+    ``x`` (float) holds that signal from sample ``x_start`` and covers
+    ``convolve_input_range(n, len(h), lo, hi)``.  The values equal the
+    whole-signal pass bit for bit: the same pieces, FFT length and order
+    of accumulation.
+    """
+    m = h.size
+    nfft = overlap_add_size(n, m, max_nfft)
+    block = nfft - m + 1
+    if hf is None:
+        hf = np.fft.rfft(h, nfft)
+    out = np.zeros(max(0, hi - lo))
+    if hi <= lo:
+        return out
+    first = max(0, lo - m + 1) // block * block
+    for start in range(first, min(hi, n), block):
+        piece = x[start - x_start: min(start + block, n) - x_start]
+        y = np.fft.irfft(np.fft.rfft(piece, nfft) * hf, nfft)[: piece.size + m - 1]
+        a, b = max(lo, start), min(hi, start + y.size)
+        if a < b:
+            out[a - lo: b - lo] += y[a - start: b - start]
+    return out
+
+
+def resample_input_range(n: int, rate: int, target: int, lo: int, hi: int) -> tuple[int, int]:
+    """Input samples that ``resample_range`` needs for outputs ``lo .. hi-1``."""
+    if rate == target or hi <= lo:
+        return lo, hi
+    return min(lo * rate // target, n - 1), min(n, (hi - 1) * rate // target + 2)
+
+
+def resample_range(x: np.ndarray, x_start: int, n: int, rate: int, target: int, lo: int, hi: int) -> np.ndarray:
+    """Outputs ``lo .. hi-1`` of ``resample_linear`` over a signal of ``n`` samples.
+
+    ``x`` holds that signal from sample ``x_start`` and covers
+    ``resample_input_range(n, rate, target, lo, hi)``.
+    """
+    if rate == target:
+        return x[lo - x_start: hi - x_start].astype(np.int16, copy=False)
+    j = np.arange(lo, hi, dtype=np.int64)
+    num = j * rate
+    i0 = num // target
+    frac = (num - i0 * target).astype(np.float64) / target
+    i1 = np.minimum(i0 + 1, n - 1)
+    xf = x.astype(np.float64)
+    x0 = xf[np.minimum(i0, n - 1) - x_start]
+    return to_int16(x0 + (xf[i1 - x_start] - x0) * frac)
+
+
 @lru_cache(maxsize=256)
-def _band_spectrum(rate: int, low_pass_hz: float, high_pass_hz: float, family: str,
+def band_spectrum(rate: int, low_pass_hz: float, high_pass_hz: float, family: str,
                    nfft: int) -> np.ndarray | None:
     h = band_impulse(rate, low_pass_hz, high_pass_hz, family)
     return None if h is None else np.fft.rfft(h, nfft)
@@ -323,7 +389,7 @@ def band_limit(samples: np.ndarray, rate: int, low_pass_hz: float = 8000.0, high
     h = band_impulse(*key)
     if h is None:
         return samples.astype(np.int16, copy=False)
-    hf = _band_spectrum(*key, overlap_add_size(samples.size, h.size)) if samples.size else None
+    hf = band_spectrum(*key, overlap_add_size(samples.size, h.size)) if samples.size else None
     return to_int16(fft_convolve(samples.astype(np.float64), h, hf=hf))
 
 
@@ -443,6 +509,46 @@ def top_peaks(t: np.ndarray, f: np.ndarray, p: np.ndarray, k: int) -> np.ndarray
     return order[:k]
 
 
+def context_frames(a: int, b: int, n_frames: int, box: int = 30) -> tuple[int, int]:
+    """Frames whose spectra decide which cells of frames ``a .. b-1`` are peaks."""
+    return max(0, a - box // 2), min(n_frames, b + box - box // 2 - 1)
+
+
+def frame_samples(t0: int, t1: int, grid: SpectrumGrid = SpectrumGrid()) -> tuple[int, int]:
+    """Sample range ``[start, end)`` that frames ``t0 .. t1-1`` are computed from."""
+    if t1 <= t0:
+        return t0 * grid.hop, t0 * grid.hop
+    return t0 * grid.hop, (t1 - 1) * grid.hop + grid.nperseg
+
+
+def block_local_peaks(x: np.ndarray, x_start: int, a: int, b: int, n_frames: int,
+                      grid: SpectrumGrid = SpectrumGrid(), box: int = 30, budget: int | None = None):
+    """Local maxima among frames ``a .. b-1`` of a grid with ``n_frames`` frames.
+
+    ``x`` holds the signal from absolute sample ``x_start`` and must cover
+    ``frame_samples(*context_frames(a, b, n_frames, box))``.  Cells outside
+    the grid count as zero.  With ``budget`` only the block's ``budget``
+    strongest peaks are kept, a superset of its share of any global top
+    ``budget``.  Returns ``(t_idx, f_idx, power)``.
+    """
+    before, after = box // 2, box - box // 2 - 1
+    lo, hi = context_frames(a, b, n_frames, box)
+    offset = lo * grid.hop - x_start
+    spec = power_frames(x[offset:], 0, hi - lo, grid)
+    fmax = sliding_max(spec, 1, before, after)
+    pad_lo, pad_hi = before - (a - lo), after - (hi - b)
+    fmax = np.pad(fmax, ((pad_lo, pad_hi), (0, 0)))
+    tmax = sliding_max(fmax, 0, before, after)[before: before + (b - a)]
+    core = spec[a - lo: a - lo + (b - a)]
+    tt, ff = np.nonzero((core > 0) & (core == tmax))
+    pp = core[tt, ff]
+    tt = tt + a
+    if budget is not None and tt.size > budget:
+        keep = top_peaks(tt, ff, pp, budget)
+        tt, ff, pp = tt[keep], ff[keep], pp[keep]
+    return tt, ff, pp
+
+
 def strongest_local_peaks(x: np.ndarray, grid: SpectrumGrid = SpectrumGrid(), box: int = 30,
                           efficiency: float = 0.8, block_frames: int = 256):
     """Spectra, 2-D local maxima and the peak budget in one bounded-memory pass.
@@ -455,7 +561,6 @@ def strongest_local_peaks(x: np.ndarray, grid: SpectrumGrid = SpectrumGrid(), bo
     Returns ``(n_frames, t_idx, f_idx, power, rank)`` of the kept peaks.
     """
     n_frames = grid.n_frames(x.size)
-    before, after = box // 2, box - box // 2 - 1
     empty = np.zeros(0, dtype=np.int64)
     if n_frames == 0:
         return 0, empty, empty, np.zeros(0), empty
@@ -463,19 +568,7 @@ def strongest_local_peaks(x: np.ndarray, grid: SpectrumGrid = SpectrumGrid(), bo
     ts, fs, ps = [], [], []
     for a in range(0, n_frames, block_frames):
         b = min(a + block_frames, n_frames)
-        lo, hi = max(0, a - before), min(n_frames, b + after)
-        spec = power_frames(x, lo, hi, grid)
-        fmax = sliding_max(spec, 1, before, after)
-        pad_lo, pad_hi = before - (a - lo), after - (hi - b)
-        fmax = np.pad(fmax, ((pad_lo, pad_hi), (0, 0)))
-        tmax = sliding_max(fmax, 0, before, after)[before: before + (b - a)]
-        core = spec[a - lo: a - lo + (b - a)]
-        tt, ff = np.nonzero((core > 0) & (core == tmax))
-        pp = core[tt, ff]
-        tt = tt + a
-        if tt.size > budget:
-            keep = top_peaks(tt, ff, pp, budget)
-            tt, ff, pp = tt[keep], ff[keep], pp[keep]
+        tt, ff, pp = block_local_peaks(x, 0, a, b, n_frames, grid, box, budget)
         ts.append(tt)
         fs.append(ff)
         ps.append(pp)

@@ -32,16 +32,17 @@ from reelgrid.session import ship_package
 # ----------------------------------------------------------- plumbing
 
 
-def ensure_parallelism(df: DataFrame, key: str = "path") -> DataFrame:
+def ensure_parallelism(df: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over tasks when the input has fewer partitions than cores.
 
     A large input already has many partitions and is left alone, so file
     bodies are not shuffled; a small one (a single row group, say) is
-    hash-partitioned by ``key`` so heavy per-asset work runs in parallel.
+    hash-partitioned by ``keys`` (default ``path``) so heavy per-asset work
+    runs in parallel.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
+        return df.repartition(cores, *(keys or ("path",)))
     return df
 
 
@@ -87,12 +88,14 @@ Kernel = Callable[[str, "Audio | None", "str | None"], Iterable[dict]]
 
 
 def map_audio(blobs: DataFrame, kernel: Kernel, schema: T.StructType, header_only: bool = False,
-              with_body: bool = False) -> DataFrame:
+              with_body: bool = False, rows_per_batch: int | None = None) -> DataFrame:
     """Run ``kernel(path, audio_or_None, error)`` over each staged body.
 
     With ``header_only`` the samples are not decoded: ``audio.samples`` is
     an empty array and only the header fields and ``n_frames`` are real.
-    With ``with_body`` the kernel also receives the raw body.
+    With ``with_body`` the kernel also receives the raw body.  An asset's
+    rows leave as one Arrow batch, or in batches of ``rows_per_batch``
+    rows when each row is large.
     """
     arrow_schema = to_arrow_schema(schema)
     header_fields = header_only
@@ -116,7 +119,12 @@ def map_audio(blobs: DataFrame, kernel: Kernel, schema: T.StructType, header_onl
                         audio = Audio(h.sample_rate, h.channels, h.sample_bits, samples)
                 except S.NoAudio as exc:
                     error = str(exc)
-                rows = list(kernel(path, audio, error, body) if with_body else kernel(path, audio, error))
+                rows = []
+                for row in (kernel(path, audio, error, body) if with_body else kernel(path, audio, error)):
+                    rows.append(row)
+                    if rows_per_batch and len(rows) >= rows_per_batch:
+                        yield rows_to_batch(rows, arrow_schema)
+                        rows = []
                 if rows:
                     yield rows_to_batch(rows, arrow_schema)
 

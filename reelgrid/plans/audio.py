@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgrid.operators import audio as AU
+from reelgrid.operators import audio_blocks as AB
 from reelgrid.operators import fingerprint as FP
 from reelgrid.session import work_path
 from reelgrid.sources.tables import MEDIA_BLOBS, read_table
@@ -82,31 +83,33 @@ def spectrograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return AU.spectrograms(blobs_of(spark, data_dir))
 
 
-def fingerprint_audio(spark: SparkSession, data_dir: str) -> DataFrame:
+def fingerprint_audio(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per staged file: its landmark list ``(hash, offset_s)`` and count.
 
     Fingerprints are taken from the decoded audio (downmixed, resampled,
-    normalised); files without audio get an empty list.
+    normalised); files without audio get an empty list.  Long files are
+    fingerprinted block by block across tasks.
     """
-    blobs = blobs_of(spark, data_dir)
-    landmarks = FP.fingerprint_audio(blobs)
-    return FP.fingerprint_lists(blobs, landmarks)
+    out = out_dir or work_path(spark, "fingerprint-blocks")
+    facts, peaks = AB.fingerprint_tables(blobs_of(spark, data_dir), out, conditioning=None)
+    landmarks = FP.landmark_hashes(FP.pair_peaks(peaks, "path"), "path")
+    return FP.collect_fingerprints(landmarks, facts.select("path"), "path")
 
 
 def fingerprint_creatives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per staged file: content hash, audio duration and landmark count.
 
-    One pass reads each body once for its digest, duration and ranked
-    peaks (after conditioning, as the pipeline does); the summary and the
-    per-asset landmark table are written to the work folder, which cuts
-    the lineage so nothing is decoded twice.
+    One pass reads each body once for its digest, duration and signal
+    blocks (after conditioning, as the pipeline does); the block table and
+    the per-asset landmark table are written to the work folder, which cuts
+    the lineage so nothing is decoded twice.  Peaks are found block by
+    block, so a long capture spreads over many tasks.
     """
     out = out_dir or work_path(spark, "fingerprints")
-    FP.audio_summary(blobs_of(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/summary")
-    summary = spark.read.parquet(f"{out}/summary")
-    landmarks = FP.landmark_hashes(FP.pair_peaks(FP.summary_peaks(summary), "path"), "path")
+    facts, peaks = AB.fingerprint_tables(blobs_of(spark, data_dir), f"{out}/blocks")
+    landmarks = FP.landmark_hashes(FP.pair_peaks(peaks, "path"), "path")
     landmarks.write.mode("overwrite").parquet(f"{out}/landmarks")
     counts = spark.read.parquet(f"{out}/landmarks").groupBy("path").agg(F.count(F.lit(1)).alias("n"))
-    joined = summary.select("path", "content_hash", "has_audio", "audio_s").join(counts, "path", "left")
+    joined = facts.select("path", "content_hash", "has_audio", "audio_s").join(counts, "path", "left")
     return joined.select("path", "content_hash", "has_audio", "audio_s",
                          F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_landmarks"))
