@@ -70,8 +70,8 @@ def local_peaks(spectra: DataFrame, key: str = "key", box: int = 30) -> DataFram
         key, "t_idx", F.col("f_idx").cast("int"), F.col("cell.power").alias("power"),
         F.col("cell.fmax").alias("fmax"))
     w = Window.partitionBy(key, "f_idx").orderBy("t_idx").rangeBetween(-before, after)
-    judged = cells.withColumn("_max2d", F.max("fmax").over(w))
-    return judged.filter((F.col("power") > 0) & (F.col("power") == F.col("_max2d"))).select(
+    with_max = cells.withColumn("_max2d", F.max("fmax").over(w))
+    return with_max.filter((F.col("power") > 0) & (F.col("power") == F.col("_max2d"))).select(
         key, "t_idx", "f_idx", "power")
 
 

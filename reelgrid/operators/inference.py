@@ -13,6 +13,7 @@ Backend contracts:
   or ``translate`` (to English).
 * frame reader: ``reader(body: bytes, indexes: range)`` yields
   ``(frame_index, rgb ndarray HxWx3 uint8)``; the file is opened once per call.
+  With ``extract_frames(..., by_path=True)`` it gets the file's path instead.
 * OCR engine: ``engine(bgr ndarray HxWx3 uint8)`` returns a list of
   ``(box [[x, y] x 4], text, confidence)``; an empty list for no text.
 """
@@ -178,7 +179,8 @@ FRAME_SCHEMA = T.StructType([
 
 
 def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_frames: int = 4096,
-                   max_blocks: int = 64, retries: int = 5, delay_s: float = 10.0) -> DataFrame:
+                   max_blocks: int = 64, retries: int = 5, delay_s: float = 10.0,
+                   by_path: bool = False) -> DataFrame:
     """Decode the planned frames of each video as raw RGB images.
 
     ``steps`` holds ``path, step, frame_count, n_planned`` per video.  The
@@ -187,12 +189,23 @@ def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_fra
     reader, which opens the file once for it, and blocks of one long video
     run in different tasks.  A file the reader cannot open gives one error
     row per block, not one per planned frame.
+
+    The reader gets the file body, or with ``by_path`` the file's path on
+    storage every executor reaches, so that no body is copied onto the
+    blocks of a long video; that is the form to use for large media.
     """
     per_block = F.greatest(F.lit(block_frames), F.ceil(F.col("n_planned") / F.lit(max_blocks))).cast("bigint")
     n_blocks = F.ceil(F.col("n_planned") / per_block).cast("int")
     blocks = steps.select("path", "step", "frame_count", per_block.alias("per_block"),
                           F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"))
-    work = blocks.join(blobs.select("path", "content"), "path").repartition("path", "block")
+    spark = steps.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    if by_path:
+        work = blocks.join(blobs.select("path"), "path", "left_semi").repartition(n, "path", "block")
+    else:
+        # The explicit count keeps adaptive execution from coalescing the
+        # blocks of a long video back into one task.
+        work = blocks.join(blobs.select("path", "content"), "path").repartition(n, "path", "block")
     arrow_schema = to_arrow_schema(FRAME_SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +218,8 @@ def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_fra
                 indexes = range(first, stop, step)
                 rows = []
                 try:
-                    for index, rgb in reader(row["content"], indexes):
+                    source = row["path"] if by_path else row["content"]
+                    for index, rgb in reader(source, indexes):
                         rgb = np.ascontiguousarray(rgb, dtype=np.uint8)
                         rows.append({"path": row["path"], "frame_index": int(index), "height": rgb.shape[0],
                                      "width": rgb.shape[1], "rgb": rgb.tobytes(), "error": None})

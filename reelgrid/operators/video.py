@@ -70,7 +70,11 @@ def plan_frames(probes: DataFrame, block_frames: int = PLAN_BLOCK_FRAMES) -> Dat
     n_blocks = ((F.col("n_planned") - 1) / block_frames).cast("int") + 1
     blocks = steps.select("path", "step", "n_planned", "frame_count",
                           F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("_block"))
-    blocks = blocks.repartition("path", "_block")
+    # An explicit count: adaptive execution would coalesce the few, tiny
+    # block rows into one partition and expand every frame in one task.
+    spark = probes.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    blocks = blocks.repartition(n, "path", "_block")
     first = F.col("_block") * block_frames * F.col("step")
     last = F.least(F.col("frame_count") - 1, first + (block_frames - 1) * F.col("step"))
     frames = blocks.select("path", "step", "n_planned",
@@ -153,11 +157,11 @@ def ocr_gaps(probes: DataFrame, ocr_lines: DataFrame) -> DataFrame:
     steps = frame_steps(probes).select("path", "step", "frame_count", "n_planned")
     frames = ocr_lines.groupBy("path", "frame_index").agg(
         F.bool_and(F.col("error").isNotNull()).alias("_all_failed"))
-    judged = frames.join(steps, "path", "left")
+    with_steps = frames.join(steps, "path", "left")
     planned = (F.col("step").isNotNull() & (F.col("frame_index") >= 0)
                & (F.col("frame_index") < F.col("frame_count"))
                & (F.col("frame_index") % F.col("step") == 0))
-    read = judged.groupBy("path").agg(
+    read = with_steps.groupBy("path").agg(
         F.count(F.lit(1)).alias("n_read"),
         F.count(F.when(planned, 1)).alias("_n_read_planned"),
         F.count(F.when(~planned, 1)).alias("n_unplanned"),

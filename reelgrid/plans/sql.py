@@ -1,7 +1,7 @@
-"""SQL building blocks for the reference queries that state what jobs return.
+"""SQL building blocks for the DuckDB queries that state what jobs return.
 
-Each job module keeps its reference SQL as a top-level constant beside the
-job.  These helpers spell the shared string rules (stripping, URL stems,
+Each job module keeps its expected-result SQL as a top-level constant
+beside the job.  These helpers spell the shared string rules (stripping, URL stems,
 title case) in DuckDB SQL, matching the Spark column expressions in
 ``reelgrid.functions.text``.
 """

@@ -182,3 +182,55 @@ def test_scan_reads_no_file_bodies(spark, sf001):
     plan = plan_text(scanned)
     media_scan = [line for line in plan.splitlines() if "media_blobs" in line]
     assert media_scan and all("content" not in line for line in media_scan)
+
+
+def _frame_store(n_frames: int) -> bytes:
+    """A made-up frame store for the test: frame i is a 2x2 image of values (i, i+1, i+2) mod 256."""
+    import numpy as np
+
+    idx = np.arange(n_frames)[:, None, None, None]
+    rgb = (idx + np.arange(3)[None, None, None, :]) % 256 * np.ones((1, 2, 2, 1))
+    return rgb.astype(np.uint8).tobytes()
+
+
+def _store_reader_factory():
+    import numpy as np
+
+    def reader(source, indexes):
+        body = open(source, "rb").read() if isinstance(source, str) else bytes(source)
+        frames = np.frombuffer(body, dtype=np.uint8).reshape(-1, 2, 2, 3)
+        for i in indexes:
+            yield i, frames[i]
+    return reader
+
+
+def _mean_text_engine_factory():
+    def engine(bgr):
+        return [([[0, 0], [1, 0], [1, 1], [0, 1]], f"{int(bgr[0, 0, 0])}-{int(bgr[0, 0, 2])}", 0.9)]
+    return engine
+
+
+@pytest.mark.parametrize("by_path", [False, True])
+def test_frames_are_read_once_per_plan_and_converted_to_bgr(spark, by_path):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stores = {"long": 900, "short": 40, "broken": 10}
+    files = {}
+    for name, n in stores.items():
+        files[name] = os.path.join(folder, f"{name}.bin")
+        with open(files[name], "wb") as fh:
+            fh.write(_frame_store(n) if name != "broken" else b"xx")
+    path_of = (lambda name: files[name]) if by_path else (lambda name: name)
+    blobs = spark.createDataFrame([(path_of(k), bytearray(open(files[k], "rb").read())) for k in stores],
+                                  "path string, content binary")
+    steps = spark.createDataFrame([(path_of(k), 3, n, (n - 1) // 3 + 1) for k, n in stores.items()],
+                                  "path string, step int, frame_count int, n_planned int")
+    frames = INF.extract_frames(blobs, steps, _store_reader_factory, block_frames=50, max_blocks=4,
+                                by_path=by_path)
+    ok = frames.filter(F.col("error").isNull())
+    got = {path: sorted(r.frame_index for r in ok.filter(F.col("path") == path_of(path)).collect())
+           for path in ("long", "short")}
+    assert got == {"long": list(range(0, 900, 3)), "short": list(range(0, 40, 3))}
+    broken = frames.filter(F.col("path") == path_of("broken")).collect()
+    assert len(broken) == 1 and broken[0].error is not None
+    lines = INF.ocr_frames(ok, _mean_text_engine_factory).filter(F.col("frame_index") == 30).collect()
+    assert {r.text for r in lines} == {"32-30"}
