@@ -39,12 +39,15 @@ def build_session(master: str = "local[*]", app_name: str = "reelgrid",
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to storage every executor can reach.  When
-    it is unset (a local session) a fresh folder is created and recorded in
-    the session, so later calls agree.
+    On a cluster this must be set to storage every executor can reach, and
+    an unset value is an error.  Only a local session, whose executors share
+    the machine, gets a fresh folder when it is unset; it is recorded in the
+    session, so later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
