@@ -2,18 +2,22 @@
 
 The manifest arrives as files in a folder, in any split and in an order
 that is not time order.  A Structured Streaming query reads them under the
-fixed schema and hands each micro-batch to ``FirstSeenStore.merge``:
-
-* the batch is folded per URL (row count, earliest submission), then
-  combined with the stored state by a full outer join on URL;
-* URLs not seen before are written to the assets table in a folder named
-  by the batch id, so a replayed batch overwrites its own output instead
-  of duplicating it;
-* the new state snapshot is committed by appending one row to a log, and
-  a batch id already in the log is skipped.
-
-With the streaming checkpoint this gives exactly-once results across
-stops and restarts, and the final state is the same for any batch split.
+fixed schema and keeps, per URL, the earliest submission and the row count
+as a streaming aggregation: the running values live in Spark's state store
+and are restored from the checkpoint after a stop, so the work per
+micro-batch is proportional to the batch, not to every URL ever seen.
+
+In update mode each micro-batch yields only the URLs it touched, with their
+current totals.  ``FirstSeenStore.commit`` writes them to a folder named by
+the batch id, overwriting it, so a replayed batch rewrites its own output
+and nothing is duplicated.  Readers merge the change log:
+
+* ``state()`` - per URL, the row of its latest batch (current totals);
+* ``assets()`` - per URL, the row of its first batch: the moment it was new.
+
+Both are one grouped aggregate over the log; a compaction that rewrites
+``state()`` as a single batch keeps the log short.  The result is the same
+for any split of the input into batches and across restarts.
 """
 
 from __future__ import annotations
@@ -26,8 +30,6 @@ from pyspark.sql.utils import AnalysisException
 from reelgrid.functions.text import is_blank
 from reelgrid.sources.manifest import SUBMISSION_SCHEMA
 
-LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("snapshot", T.StringType()),
-                           T.StructField("batch_id", T.LongType())])
 STATE_SCHEMA = T.StructType([T.StructField("url", T.StringType()),
                              T.StructField("first_submitted_at", T.TimestampType()),
                              T.StructField("n_rows", T.LongType())])
@@ -35,54 +37,45 @@ ASSET_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("batch_id", T.L
 
 
 class FirstSeenStore:
-    """Per-URL first submission time and row count, committed batch by batch."""
+    """Per-URL first submission time and row count, as a log of batch changes."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _head(self) -> tuple[int, str | None, int]:
+    def commit(self, updates: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's changed URLs; replaying a batch overwrites it."""
+        rows = updates.select("url", "first_submitted_at", "n_rows", F.lit(batch_id).cast("long").alias("batch_id"))
+        rows.write.mode("overwrite").parquet(f"{self.root}/changes/batch-{batch_id:012d}")
+
+    def _changes(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
-            row = log.orderBy(F.col("version").desc()).limit(1).collect()
+            return self.spark.read.schema(ASSET_SCHEMA).parquet(f"{self.root}/changes/batch-*")
         except AnalysisException:
-            row = []
-        if not row:
-            return 0, None, -1
-        return row[0]["version"], row[0]["snapshot"], row[0]["batch_id"]
+            return None
+
+    def _pick(self, latest: bool) -> DataFrame:
+        changes = self._changes()
+        if changes is None:
+            return self.spark.createDataFrame([], ASSET_SCHEMA)
+        payload = F.struct("first_submitted_at", "n_rows", "batch_id")
+        pick = F.max_by(payload, "batch_id") if latest else F.min_by(payload, "batch_id")
+        return changes.groupBy("url").agg(pick.alias("p")).select(
+            "url", "p.first_submitted_at", "p.n_rows", "p.batch_id")
 
     def state(self) -> DataFrame:
-        _, snapshot, _ = self._head()
-        if snapshot is None:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.parquet(snapshot)
+        """Current totals per URL."""
+        return self._pick(latest=True).select("url", "first_submitted_at", "n_rows")
 
     def assets(self) -> DataFrame:
-        """URLs in the order batches first saw them (one row per URL)."""
-        try:
-            return self.spark.read.schema(ASSET_SCHEMA).parquet(f"{self.root}/assets")
-        except AnalysisException:
-            return self.spark.createDataFrame([], ASSET_SCHEMA)
+        """Each URL once, as the batch that first saw it recorded it."""
+        return self._pick(latest=False)
+
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        version, snapshot, last_batch = self._head()
-        if batch_id <= last_batch:
-            return
-        folded = (batch.filter(~is_blank("Url")).groupBy(F.col("Url").alias("url"))
-                  .agg(F.min("submitted_at").alias("b_first"), F.count(F.lit(1)).alias("b_rows")))
-        current = self.spark.read.parquet(snapshot) if snapshot else self.spark.createDataFrame([], STATE_SCHEMA)
-        joined = current.join(folded, "url", "full")
-        merged = joined.select(
-            "url",
-            F.least(F.col("first_submitted_at"), F.col("b_first")).alias("first_submitted_at"),
-            (F.coalesce(F.col("n_rows"), F.lit(0)) + F.coalesce(F.col("b_rows"), F.lit(0))).alias("n_rows"))
-        target = f"{self.root}/v{version + 1:06d}"
-        merged.write.mode("overwrite").parquet(target)
-        fresh = folded.join(current.select("url"), "url", "left_anti").select(
-            "url", F.col("b_first").alias("first_submitted_at"), F.col("b_rows").alias("n_rows"))
-        fresh.write.mode("overwrite").parquet(f"{self.root}/assets/batch_id={batch_id}")
-        self.spark.createDataFrame([(version + 1, target, batch_id)], LOG_SCHEMA).write.mode("append").parquet(
-            f"{self.root}/_log")
+def first_seen_totals(manifest: DataFrame) -> DataFrame:
+    """Per non-blank URL: earliest submission and row count (streaming or batch)."""
+    return (manifest.filter(~is_blank("Url")).groupBy(F.col("Url").alias("url"))
+            .agg(F.min("submitted_at").alias("first_submitted_at"), F.count(F.lit(1)).alias("n_rows")))
 
 
 def ingest_stream(spark: SparkSession, source_dir: str, store_root: str, checkpoint: str,
@@ -90,7 +83,10 @@ def ingest_stream(spark: SparkSession, source_dir: str, store_root: str, checkpo
     """Run the ingestion stream over everything available now, then stop.
 
     Re-running with the same ``checkpoint`` and ``store_root`` resumes: new
-    files are ingested and nothing already committed is repeated.
+    files are ingested and nothing already committed is repeated.  For
+    millions of URLs, a RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``) keeps the running
+    totals off the executor heap.
     """
     store = FirstSeenStore(spark, store_root)
     reader = spark.readStream.schema(SUBMISSION_SCHEMA)
@@ -98,8 +94,8 @@ def ingest_stream(spark: SparkSession, source_dir: str, store_root: str, checkpo
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
-    query = (stream.writeStream.foreachBatch(lambda df, batch_id: store.merge(df, batch_id))
+    totals = first_seen_totals(reader.parquet(source_dir))
+    query = (totals.writeStream.outputMode("update").foreachBatch(store.commit)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return store
