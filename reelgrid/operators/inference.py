@@ -27,12 +27,14 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark.resource import ResourceProfile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelgrid.functions import signal as S
+from reelgrid.functions.joins import bounded_broadcast
 from reelgrid.operators.audio import Audio, Conditioning, ensure_parallelism, rows_to_batch, run_chain
 from reelgrid.session import ship_package
 
@@ -64,12 +66,14 @@ def load_model(factory: Callable[[], Any], retries: int = 5, delay_s: float = 10
 
 
 def apply_model(df: DataFrame, factory: Callable[[], Callable[[dict], dict]], output: T.StructType,
-                keep: list[str], retries: int = 5, delay_s: float = 10.0) -> DataFrame:
+                keep: list[str], retries: int = 5, delay_s: float = 10.0,
+                profile: ResourceProfile | None = None) -> DataFrame:
     """Map each row through a caller's model, isolating row errors.
 
     ``model(row_dict)`` returns a dict with the fields of ``output``.  The
     result has the ``keep`` columns, the ``output`` fields and ``error``
-    (null on success; on failure the outputs are null).
+    (null on success; on failure the outputs are null).  ``profile`` asks
+    the cluster for per-task resources (a GPU share, say) for this stage.
     """
     keep_fields = [f for f in df.schema.fields if f.name in keep]
     schema = T.StructType(keep_fields + list(output.fields) + [T.StructField("error", T.StringType())])
@@ -93,7 +97,7 @@ def apply_model(df: DataFrame, factory: Callable[[], Callable[[dict], dict]], ou
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
     ship_package(df.sparkSession)
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run, schema, profile=profile)
 
 
 SEGMENT_SCHEMA = T.StructType([
@@ -105,7 +109,7 @@ SEGMENT_SCHEMA = T.StructType([
 
 
 def _recognise(df: DataFrame, factory, task: str, conditioning: Conditioning, retries: int,
-               delay_s: float, max_seconds: float | None) -> DataFrame:
+               delay_s: float, max_seconds: float | None, profile: ResourceProfile | None) -> DataFrame:
     arrow_schema = to_arrow_schema(SEGMENT_SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,12 +117,13 @@ def _recognise(df: DataFrame, factory, task: str, conditioning: Conditioning, re
         for batch in batches:
             for path, body in zip(batch.column("speech_path").to_pylist(), batch.column("content").to_pylist()):
                 try:
+                    header = S.read_wav_header(body)
+                    if max_seconds is not None and header.n_frames / header.sample_rate > max_seconds:
+                        continue
                     h, samples = S.decode_wav(body)
                 except S.NoAudio:
                     continue
                 audio = Audio(h.sample_rate, h.channels, h.sample_bits, samples)
-                if max_seconds is not None and audio.seconds > max_seconds:
-                    continue
                 st = run_chain(audio, "band", conditioning)
                 audio_s = st.samples.size / st.rate
                 base = {"path": path, "task": task, "audio_s": audio_s}
@@ -135,41 +140,48 @@ def _recognise(df: DataFrame, factory, task: str, conditioning: Conditioning, re
                 yield rows_to_batch(rows, arrow_schema)
 
     ship_package(df.sparkSession)
-    return df.mapInArrow(run, SEGMENT_SCHEMA)
+    return df.mapInArrow(run, SEGMENT_SCHEMA, profile=profile)
 
 
-def transcribe_audio(blobs: DataFrame, durations: DataFrame, factory, max_seconds: float = 300.0,
+def transcribe_audio(blobs: DataFrame, durations: DataFrame | None, factory, max_seconds: float = 300.0,
                      conditioning: Conditioning = Conditioning(), retries: int = 5,
-                     delay_s: float = 10.0) -> DataFrame:
+                     delay_s: float = 10.0, profile: ResourceProfile | None = None) -> DataFrame:
     """Speech recognition on conditioned audio of assets up to ``max_seconds``.
 
-    The duration gate is a plain filter on header durations, applied
-    before any body reaches the model.  Output rows have the raw segment
-    shape (one per segment, a marker row when none, an error row on
-    failure), keyed by the asset's ``.wav`` path.
+    The duration gate is read from each body's WAV header inside the task,
+    before the samples are decoded, so an over-long asset never reaches
+    the model and no body is joined or shuffled for it.  ``durations``
+    (``path, has_audio, audio_s``) may narrow the assets further; its
+    eligible paths are broadcast when a size check allows, else joined.
+    Output rows have the raw segment shape (one per segment, a marker row
+    when none, an error row on failure), keyed by the asset's ``.wav`` path.
     """
     from reelgrid.operators.audio import wav_path_of
 
-    eligible = durations.filter(F.col("has_audio") & (F.col("audio_s") <= max_seconds)).select("path")
-    bodies = blobs.select("path", "content").join(eligible, "path", "left_semi")
+    bodies = blobs.select("path", "content")
+    if durations is not None:
+        eligible = durations.filter(F.col("has_audio") & (F.col("audio_s") <= max_seconds)).select("path")
+        bodies = bodies.join(bounded_broadcast(eligible), "path", "left_semi")
     keyed = ensure_parallelism(bodies.select(wav_path_of("path").alias("speech_path"), "content"),
                                "speech_path")
-    return _recognise(keyed, factory, "transcribe", conditioning, retries, delay_s, max_seconds)
+    return _recognise(keyed, factory, "transcribe", conditioning, retries, delay_s, max_seconds, profile)
 
 
 def translate_audio(blobs: DataFrame, gate: DataFrame, factory,
                     conditioning: Conditioning = Conditioning(), retries: int = 5,
-                    delay_s: float = 10.0) -> DataFrame:
+                    delay_s: float = 10.0, profile: ResourceProfile | None = None) -> DataFrame:
     """Run the recogniser again with ``task='translate'`` on gated assets' audio.
 
-    ``gate`` lists speech paths (``path``) whose transcript needs English.
+    ``gate`` lists speech paths (``path``) whose transcript needs English;
+    it is broadcast when a size check allows, so bodies are not shuffled.
     """
     from reelgrid.operators.audio import wav_path_of
 
     keyed = blobs.select(wav_path_of("path").alias("speech_path"), "content")
-    chosen = keyed.join(gate.select(F.col("path").alias("speech_path")), "speech_path", "left_semi")
+    wanted = bounded_broadcast(gate.select(F.col("path").alias("speech_path")).distinct())
+    chosen = keyed.join(wanted, "speech_path", "left_semi")
     return _recognise(ensure_parallelism(chosen, "speech_path"), factory, "translate", conditioning,
-                      retries, delay_s, None)
+                      retries, delay_s, None, profile)
 
 
 FRAME_SCHEMA = T.StructType([
@@ -180,7 +192,7 @@ FRAME_SCHEMA = T.StructType([
 
 def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_frames: int = 4096,
                    max_blocks: int = 64, retries: int = 5, delay_s: float = 10.0,
-                   by_path: bool = False) -> DataFrame:
+                   by_path: bool = False, profile: ResourceProfile | None = None) -> DataFrame:
     """Decode the planned frames of each video as raw RGB images.
 
     ``steps`` holds ``path, step, frame_count, n_planned`` per video.  The
@@ -231,7 +243,7 @@ def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_fra
                     yield pa.RecordBatch.from_pylist(rows[start:start + 4096], schema=arrow_schema)
 
     ship_package(work.sparkSession)
-    return work.mapInArrow(run, FRAME_SCHEMA)
+    return work.mapInArrow(run, FRAME_SCHEMA, profile=profile)
 
 
 OCR_SCHEMA = T.StructType([
@@ -242,7 +254,8 @@ OCR_SCHEMA = T.StructType([
     T.StructField("error", T.StringType())])
 
 
-def ocr_frames(frames: DataFrame, engine_factory, retries: int = 5, delay_s: float = 10.0) -> DataFrame:
+def ocr_frames(frames: DataFrame, engine_factory, retries: int = 5, delay_s: float = 10.0,
+               profile: ResourceProfile | None = None) -> DataFrame:
     """Text recognition on each frame after converting RGB to BGR.
 
     Output has the raw ``ocr_lines`` shape: a row per line, one row with
@@ -276,4 +289,4 @@ def ocr_frames(frames: DataFrame, engine_factory, retries: int = 5, delay_s: flo
                 yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
     ship_package(frames.sparkSession)
-    return ensure_parallelism(frames, "path").mapInArrow(run, OCR_SCHEMA)
+    return ensure_parallelism(frames, "path").mapInArrow(run, OCR_SCHEMA, profile=profile)

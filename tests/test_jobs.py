@@ -234,3 +234,31 @@ def test_frames_are_read_once_per_plan_and_converted_to_bgr(spark, by_path):
     assert len(broken) == 1 and broken[0].error is not None
     lines = INF.ocr_frames(ok, _mean_text_engine_factory).filter(F.col("frame_index") == 30).collect()
     assert {r.text for r in lines} == {"32-30"}
+
+
+def _one_segment_factory():
+    def model(samples, rate, task):
+        return "xx", [(0.0, samples.size / rate, f" {task} {samples.size}")]
+    return model
+
+
+def test_duration_gate_keeps_long_audio_from_the_model(spark):
+    import numpy as np
+
+    from tests.test_signal import wav_body
+
+    rate = 1000
+    made = {  # made-up clips: exactly at the limit, just over it, short, and not audio
+        "file:/m/at-limit.mp4": wav_body(np.ones(300 * rate, dtype=np.int16) * 1000, rate),
+        "file:/m/over.mp4": wav_body(np.ones(300 * rate + 500, dtype=np.int16) * 1000, rate),
+        "file:/m/short.mp4": wav_body(np.ones(2 * rate, dtype=np.int16) * 1000, rate),
+        "file:/m/page.mp4": b"<html>",
+    }
+    blobs = spark.createDataFrame([(k, bytearray(v)) for k, v in made.items()], "path string, content binary")
+    out = INF.transcribe_audio(blobs, None, _one_segment_factory)
+    got = {r.path: (r.task, r.language, r.error) for r in out.collect()}
+    assert got == {"file:/m/at-limit.wav": ("transcribe", "xx", None),
+                   "file:/m/short.wav": ("transcribe", "xx", None)}
+    gate = spark.createDataFrame([("file:/m/short.wav",)], "path string")
+    translated = INF.translate_audio(blobs, gate, _one_segment_factory).collect()
+    assert [(r.path, r.task) for r in translated] == [("file:/m/short.wav", "translate")]
