@@ -178,13 +178,15 @@ def fingerprint_normalize(z: np.ndarray, peak: int) -> np.ndarray:
 
 
 def split_audio(blobs: DataFrame, conditioning: Conditioning | None = Conditioning(),
-                zone: ZoneParams = DEFAULT_ZONE, block_frames: int = BLOCK_FRAMES) -> DataFrame:
+                zone: ZoneParams = DEFAULT_ZONE, block_frames: int = BLOCK_FRAMES,
+                finish_short: bool = True) -> DataFrame:
     """Per staged body: a facts row, and block rows when the asset is long.
 
     The facts row (``block_idx`` null) has the digest and audio facts.  An
     asset of at most ``block_frames`` spectrogram frames is finished here:
     its facts row also lists its ranked peaks.  A longer asset instead
     gets one row per block with the source samples that block needs.
+    With ``finish_short=False`` every asset with audio gets block rows.
     """
     grid = zone.grid
 
@@ -205,7 +207,7 @@ def split_audio(blobs: DataFrame, conditioning: Conditioning | None = Conditioni
         n_frames = grid.n_frames(lengths[-1])
         n_blocks = block_count(n_frames, block_frames)
         facts["spectrum_frames"] = n_frames
-        if n_blocks == 1:
+        if n_blocks == 1 and finish_short:
             z = run_steps(steps, lengths, needed_ranges(steps, lengths, 0, lengths[-1]), y)
             x = fingerprint_normalize(z, S.peak_abs(z))
             _, t, f, p, rank = S.strongest_local_peaks(x, grid, zone.box)
@@ -315,18 +317,24 @@ def block_candidates(blocks: DataFrame, levels: DataFrame,
             yield {"path": row["path"], "spectrum_frames": n_frames, "t_idx": int(t[i]), "f_idx": int(f[i]),
                    "power": float(p[i])}
 
+    return _map_blocks(with_asset_peaks(blocks, levels), kernel, CANDIDATE_SCHEMA)
+
+
+def with_asset_peaks(blocks: DataFrame, levels: DataFrame) -> DataFrame:
+    """Block rows with ``asset_peak``, the peak of their asset's whole signal.
+
+    The level rows are counted and broadcast under a row bound; above it
+    the join shuffles, and its output is spread again by block with an
+    explicit partition count, which adaptive execution leaves as it is, so
+    the CPU-heavy pass that follows is not coalesced into a few tasks.
+    """
     asset_peak = F.max("peak").over(Window.partitionBy("path"))
     peaks = levels.select("path", "block_idx", asset_peak.alias("asset_peak"))
-    spark = blocks.sparkSession
     if levels.count() <= MAX_BROADCAST_LEVEL_ROWS:
-        rows = _block_rows(blocks).join(F.broadcast(peaks), ["path", "block_idx"], "left")
-    else:
-        # A shuffle join; its output is spread again by block with an explicit
-        # partition count, which adaptive execution leaves as it is, so the
-        # CPU-heavy pass below is not coalesced into a few tasks.
-        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        rows = _block_rows(blocks).join(peaks, ["path", "block_idx"], "left").repartition(n, "path", "block_idx")
-    return _map_blocks(rows, kernel, CANDIDATE_SCHEMA)
+        return _block_rows(blocks).join(F.broadcast(peaks), ["path", "block_idx"], "left")
+    spark = blocks.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return _block_rows(blocks).join(peaks, ["path", "block_idx"], "left").repartition(n, "path", "block_idx")
 
 
 def peak_budget_col(spectrum_frames: Column | str, zone: ZoneParams = DEFAULT_ZONE) -> Column:
@@ -380,12 +388,71 @@ def fingerprint_tables(blobs: DataFrame, location: str, conditioning: Conditioni
     It is stored hash-partitioned by ``(path, block_idx)``, one shuffle of
     the decoded signal, so one asset's blocks sit in many files.
     """
+    blocks = store_blocks(blobs, location, conditioning, zone, block_frames)
+    peaks = ranked_peaks(blocks, conditioning, zone, block_frames, levels_location=f"{location}-levels")
+    return audio_facts(blocks), peaks
+
+
+def store_blocks(blobs: DataFrame, location: str, conditioning: Conditioning | None = Conditioning(),
+                 zone: ZoneParams = DEFAULT_ZONE, block_frames: int = BLOCK_FRAMES,
+                 finish_short: bool = True) -> DataFrame:
+    """Write ``split_audio`` spread by ``(path, block_idx)`` at ``location`` and read it back.
+
+    Blocks of one long asset leave the task that decoded it: stored spread
+    by block, the block passes read them in parallel without a shuffle.
+    """
     spark = blobs.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    split = split_audio(blobs, conditioning, zone, block_frames)
-    # Blocks of one long asset leave the task that decoded it: stored spread
-    # by block, both block passes read them in parallel without a shuffle.
+    split = split_audio(blobs, conditioning, zone, block_frames, finish_short)
     split.repartition(n, "path", "block_idx").write.mode("overwrite").parquet(location)
-    blocks = spark.read.parquet(location)
-    peaks = ranked_peaks(blocks, conditioning, zone, block_frames, levels_location=f"{location}-levels")
-    return audio_facts(blocks), peaks
+    return spark.read.parquet(location)
+
+
+SPECTRA_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("t_idx", T.IntegerType()),
+    T.StructField("n_frames", T.IntegerType()), T.StructField("power", T.ArrayType(T.DoubleType()))])
+
+
+def block_spectra(blocks: DataFrame, levels: DataFrame, zone: ZoneParams = DEFAULT_ZONE,
+                  block_frames: int = BLOCK_FRAMES, frames_per_batch: int = 32) -> DataFrame:
+    """Power spectra of the fingerprint input, one row per (path, frame).
+
+    ``blocks`` comes from ``store_blocks(..., conditioning=None,
+    finish_short=False)`` and ``levels`` from ``block_levels`` over it.
+    Each block emits its own frames in Arrow batches of
+    ``frames_per_batch`` rows, so neither a long asset nor its output is
+    held in one task.
+    """
+    grid = zone.grid
+    arrow_schema = to_arrow_schema(SPECTRA_SCHEMA)
+
+    def run(batches):
+        for batch in batches:
+            cols = {name: batch.column(name) for name in batch.schema.names}
+            for i in range(batch.num_rows):
+                row = {name: col[i].as_py() for name, col in cols.items() if name != "samples"}
+                samples = cols["samples"][i].values.to_numpy(zero_copy_only=False).astype(np.int16, copy=False)
+                plan, z = _final_signal(row, samples, None, zone, block_frames)
+                a, b = plan.frames
+                if row["n_blocks"] == 1:
+                    peak = S.peak_abs(z[plan.own[0] - plan.final[0]: plan.own[1] - plan.final[0]])
+                else:
+                    peak = row["asset_peak"] or 0
+                x = fingerprint_normalize(z, peak)
+                for lo in range(a, b, frames_per_batch):
+                    hi = min(b, lo + frames_per_batch)
+                    spec = S.power_frames(x[lo * grid.hop - plan.final[0]:], 0, hi - lo, grid)
+                    yield rows_to_batch([{"path": row["path"], "t_idx": lo + k, "n_frames": row["spectrum_frames"],
+                                          "power": spec[k]} for k in range(hi - lo)], arrow_schema)
+
+    ship_package(blocks.sparkSession)
+    return with_asset_peaks(blocks, levels).mapInArrow(run, SPECTRA_SCHEMA)
+
+
+def spectrogram_table(blobs: DataFrame, location: str, zone: ZoneParams = DEFAULT_ZONE,
+                      block_frames: int = BLOCK_FRAMES) -> DataFrame:
+    """Spectra of every staged body, block by block; work tables go under ``location``."""
+    blocks = store_blocks(blobs, location, None, zone, block_frames, finish_short=False)
+    block_levels(blocks, None, zone, block_frames).write.mode("overwrite").parquet(f"{location}-levels")
+    levels = blobs.sparkSession.read.parquet(f"{location}-levels")
+    return block_spectra(blocks, levels, zone, block_frames)

@@ -78,9 +78,12 @@ def audio_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return AU.audio_quality_report(blobs_of(spark, data_dir))
 
 
-def spectrograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Power spectra per (path, frame) of the fingerprint input signal."""
-    return AU.spectrograms(blobs_of(spark, data_dir))
+def spectrograms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Power spectra per (path, frame) of the fingerprint input signal.
+
+    Computed block by block, so a long capture's frames spread over tasks.
+    """
+    return AB.spectrogram_table(blobs_of(spark, data_dir), out_dir or work_path(spark, "spectra-blocks"))
 
 
 def fingerprint_audio(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -91,3 +91,14 @@ def test_block_plan_covers_every_sample_once():
     frames = [p.frames for p in plans]
     assert frames[0][0] == 0 and frames[-1][1] == n_frames
     assert all(a[1] == b[0] for a, b in zip(frames, frames[1:]))
+
+
+def test_blocked_spectra_equal_whole_asset_spectra(spark):
+    from reelgrid.operators import audio as AU
+
+    blobs = spark.createDataFrame(_bodies(), "path string, content binary")
+    location = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "spectra")
+    got = AB.spectrogram_table(blobs, location, block_frames=4)
+    want = AU.spectrograms(blobs)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
