@@ -40,9 +40,11 @@ from reelgrid.operators.audio import (Conditioning, ensure_parallelism, map_audi
                                       run_chain)
 from reelgrid.operators.fingerprint import DEFAULT_ZONE, ZoneParams
 from reelgrid.session import ship_package
+from reelgrid.sources.tables import write_large_rows
 
-# About 60 s of 44.1 kHz audio per block; the halo is 29 frames.
-BLOCK_FRAMES = 343
+# About 30 s of 44.1 kHz audio per block (a row of at most 1.5 million
+# source samples at 48 kHz); the halo is 29 frames.
+BLOCK_FRAMES = 171
 # Level rows (path, block, peak: about 100 bytes each) broadcast up to this
 # many; they exist only for assets longer than one block.
 MAX_BROADCAST_LEVEL_ROWS = 500_000
@@ -404,7 +406,7 @@ def store_blocks(blobs: DataFrame, location: str, conditioning: Conditioning | N
     spark = blobs.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     split = split_audio(blobs, conditioning, zone, block_frames, finish_short)
-    split.repartition(n, "path", "block_idx").write.mode("overwrite").parquet(location)
+    write_large_rows(split.repartition(n, "path", "block_idx"), location)
     return spark.read.parquet(location)
 
 

@@ -21,3 +21,22 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+# Row-group size for tables whose rows hold whole signal blocks (megabytes
+# each).  Parquet's vectorized reader never spans a row group, so small
+# groups bound the memory of a read batch however many rows a file holds.
+LARGE_ROW_GROUP_BYTES = 16 << 20
+
+
+def write_large_rows(df: DataFrame, location: str, row_group_bytes: int = LARGE_ROW_GROUP_BYTES) -> None:
+    """Overwrite ``location`` with ``df`` in row groups of about ``row_group_bytes``.
+
+    The writer checks the group size after every row, since a default
+    check after 100 rows would already hold hundreds of megabytes.
+    """
+    (df.write.mode("overwrite")
+     .option("parquet.block.size", str(row_group_bytes))
+     .option("parquet.page.size.row.check.min", "1")
+     .option("parquet.page.size.row.check.max", "1")
+     .parquet(location))
