@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -11,6 +12,9 @@ import pytest
 from reelgrid.functions import signal as S
 from reelgrid.plans import audio as PA
 from reelgrid.plans import manifest as PM
+from reelgrid.plans import speech as PS
+
+from .conftest import duck
 
 
 def bodies(folder: str) -> list[tuple[str, bytes, int]]:
@@ -67,3 +71,76 @@ def test_fingerprint_creatives_facts(spark, request, folder):
         by_body[row.content_hash].add((row.has_audio, row.audio_s, row.n_landmarks))
     assert all(len(v) == 1 for v in by_body.values())
     assert any(r.n_landmarks > 0 for r in got.values())
+
+
+def speech_path(path: str) -> str:
+    return re.sub(r"\.[^./]*$", ".wav", path) if re.search(r"\.[^./]*$", path) else path + ".wav"
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_transcript_defaults_follow_audio_and_recognition(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    speech = {r[0]: r[1:] for r in duck(data_dir).sql(PS.TRANSCRIBE_CREATIVES_SQL).fetchall()}
+    want = {}
+    for path, body, _ in bodies(data_dir):
+        if "/reup/" in path:
+            continue
+        try:
+            h, _ = S.decode_wav(body)
+            seconds = h.n_frames / h.sample_rate
+        except S.NoAudio:
+            seconds = None
+        if seconds is None:
+            want[path] = ("no_audio", None, None, None)
+        elif seconds > 300:
+            want[path] = ("too_long", None, None, None)
+        elif speech_path(path) not in speech:
+            want[path] = ("error", None, None, None)
+        else:
+            status, language, text, english = speech[speech_path(path)]
+            if status in ("ok", "music"):
+                want[path] = (status, language or "en", text, english if english is not None else "")
+            else:
+                want[path] = (status, None, None, None)
+    got = {r.path: (r.status, r.language, r.transcription, r.transcription_en)
+           for r in PS.transcript_defaults(spark, data_dir).collect()}
+    assert got == want
+    assert {s for s, *_ in want.values()} >= {"no_audio", "ok"}
+
+
+def audio_seconds(folder: str) -> dict[str, float]:
+    """Decoded audio duration per staged path; 0 without audio."""
+    out = {}
+    for path, body, _ in bodies(folder):
+        try:
+            h, _ = S.decode_wav(body)
+            out[path] = h.n_frames / h.sample_rate
+        except S.NoAudio:
+            out[path] = 0.0
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_resolved_durations_and_video_text(spark, request, folder):
+    from reelgrid.plans import video as PV
+
+    data_dir = request.getfixturevalue(folder)
+    con = duck(data_dir)
+    video_s = {r[0]: r[1] for r in con.sql(f"SELECT path, video_s FROM ({PV.PROBE_VIDEOS_SQL})").fetchall()}
+    seconds = audio_seconds(data_dir)
+    want = {}
+    for path, v in video_s.items():
+        a = seconds.get(path, 0.0)
+        want[path] = (round(a, 9), v, round(a, 9) if a != 0 else (None if v is None else float(v)))
+    got = {r.path: (round(r.audio_s, 9), r.video_s, None if r.duration_s is None else round(r.duration_s, 9))
+           for r in PV.resolve_duration(spark, data_dir).collect()}
+    assert got == want
+    ocr = {r[0]: r[1:] for r in con.sql(
+        f"SELECT path, width, height, len(ocr_texts), error FROM ({PV.OCR_CREATIVES_SQL})").fetchall()}
+    text = {r.path: (r.duration_s, r.width, r.height, r.n_frames, r.error)
+            for r in PV.video_text(spark, data_dir).collect()}
+    assert set(text) == set(want)
+    for path, (duration, width, height, n_frames, error) in text.items():
+        assert (None if duration is None else round(duration, 9)) == want[path][2]
+        w, h, n, e = ocr[path]
+        assert (width, height, n_frames, error) == (w, h, n or 0, e)
