@@ -144,3 +144,68 @@ def test_resolved_durations_and_video_text(spark, request, folder):
         assert (None if duration is None else round(duration, 9)) == want[path][2]
         w, h, n, e = ocr[path]
         assert (width, height, n_frames, error) == (w, h, n or 0, e)
+
+
+def stdlib_decode(body: bytes):
+    """Decode with the standard library's ``wave`` module: (rate, channels, bits, int16 samples) or None."""
+    import io
+    import wave
+
+    import numpy as np
+
+    try:
+        with wave.open(io.BytesIO(body)) as w:
+            rate, channels, width = w.getframerate(), w.getnchannels(), w.getsampwidth()
+            raw = w.readframes(w.getnframes())
+    except (wave.Error, EOFError, ValueError):
+        return None
+    raw = raw[: len(raw) // (width * channels) * width * channels]
+    if not raw:
+        return None
+    if width == 1:
+        x = (np.frombuffer(raw, np.uint8).astype(np.int32) - 128) * 256
+    elif width == 2:
+        x = np.frombuffer(raw, "<i2").astype(np.int32)
+    elif width == 3:
+        b = np.frombuffer(raw, np.uint8).reshape(-1, 3).astype(np.int32)
+        x = (b[:, 1] | (b[:, 2] << 8)).astype(np.uint16).view(np.int16).astype(np.int32)
+    else:
+        x = np.frombuffer(raw, "<i4").astype(np.int64) >> 16
+    return rate, channels, width * 8, x.astype(np.int16)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_audio_jobs_agree_with_the_standard_library_decoder(spark, request, folder):
+    import math
+
+    import numpy as np
+
+    data_dir = request.getfixturevalue(folder)
+    decoded = {path: stdlib_decode(body) for path, body, _ in bodies(data_dir)}
+    tracks = {r.path: r for r in PA.extract_audio_tracks(spark, data_dir).collect()}
+    assert set(tracks) == set(decoded)
+    for path, d in decoded.items():
+        t = tracks[path]
+        if d is None:
+            assert (t.n_frames, list(t.samples), t.sample_rate) == (0, [], None) and t.error is not None
+        else:
+            assert (t.sample_rate, t.channels, t.sample_bits, t.error) == (d[0], d[1], d[2], None)
+            assert t.n_frames == d[3].size // d[1] and np.array_equal(np.asarray(t.samples, np.int16), d[3])
+    levels = {r.path: r for r in PA.audio_levels(spark, data_dir).collect()}
+    gate = {r.path: r for r in PA.duration_gate(spark, data_dir).collect()}
+    quality = {r.path: r for r in PA.audio_quality_report(spark, data_dir).collect()}
+    with_audio = {p for p, d in decoded.items() if d is not None}
+    assert set(levels) == set(gate) == set(quality) == with_audio
+    for path in with_audio:
+        rate, channels, _, x = decoded[path]
+        seconds = x.size / channels / rate
+        rms = math.sqrt(float(np.dot(x.astype(np.float64), x.astype(np.float64))) / x.size)
+        dbfs = None if rms == 0 else 20 * math.log10(rms / 32768)
+        peak = int(np.abs(x.astype(np.int32)).max())
+        assert levels[path].audio_s == pytest.approx(seconds) and levels[path].peak == peak
+        assert levels[path].dbfs == (None if dbfs is None else pytest.approx(dbfs))
+        assert gate[path].eligible == (seconds <= 300)
+        q = quality[path]
+        assert (q.silent, q.too_short, q.n_clipped) == (peak == 0, seconds < 0.2,
+                                                         int(np.sum((x == -32768) | (x == 32767))))
+        assert q.quiet == (dbfs is not None and dbfs < -40)
