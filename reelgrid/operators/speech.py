@@ -182,3 +182,25 @@ def speech_language_mix(transcripts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_assets"),
         F.sum("audio_s").alias("audio_s_total"),
         F.count(F.when(translated, 1)).alias("n_translated"))
+
+
+def speech_language_by_market(assets: DataFrame, scanned: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """Speech results per market, media subtype and detected language.
+
+    ``assets`` are cleaned manifest assets (``url, country,
+    media_subtype``), ``scanned`` ties URLs to staged files (``url,
+    found, path``) and ``transcripts`` is ``transcribe_creatives``, keyed by
+    the ``.wav`` path of a staged file.  Counts assets with a recognition
+    result, and of those the music beds, failures and English translations.
+    """
+    from reelgrid.operators.audio import wav_path_of
+
+    staged = assets.select("url", "country", "media_subtype").join(
+        scanned.filter(F.col("found")).select("url", "path"), "url")
+    speech = transcripts.select(F.col("path").alias("_speech_path"), "status", "language", "transcription_en")
+    joined = staged.join(speech, wav_path_of("path") == F.col("_speech_path"))
+    return joined.groupBy("country", "media_subtype", "language").agg(
+        F.count(F.lit(1)).alias("n_assets"),
+        F.count(F.when(F.col("status") == "music", 1)).alias("n_music"),
+        F.count(F.when(F.col("status") == "error", 1)).alias("n_failed"),
+        F.count(F.when(F.coalesce(F.col("transcription_en"), F.lit("")) != "", 1)).alias("n_translated"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgrid.operators import audio as AU
 from reelgrid.operators import speech as SP
+from reelgrid.plans import manifest as PM
 from reelgrid.plans import sql as Q
+from reelgrid.sources import media as M
 from reelgrid.sources.tables import MEDIA_BLOBS, SPEECH_SEGMENTS, read_table
 
 
@@ -157,3 +159,23 @@ GROUP BY language, status
 def speech_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assets, audio seconds and translations per (language, status)."""
     return SP.speech_language_mix(SP.transcribe_creatives(segments_of(spark, data_dir)))
+
+
+def speech_language_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recognised speech per market, media subtype and language, with music, failures and translations."""
+    creatives = PM.creatives_of(spark, data_dir)
+    assets = PM.assets_of(spark, data_dir)
+    scanned = M.scan_media(creatives, PM.blobs_of(spark, data_dir))
+    return SP.speech_language_by_market(assets, scanned, SP.transcribe_creatives(segments_of(spark, data_dir)))
+
+
+SPEECH_LANGUAGE_BY_MARKET_SQL = f"""
+WITH a AS ({PM.INGEST_MANIFEST_SQL}), s AS ({PM.SCAN_MEDIA_SQL}), t AS ({TRANSCRIBE_CREATIVES_SQL})
+SELECT a.country, a.media_subtype, t.language, count(*) AS n_assets,
+       count(*) FILTER (WHERE t.status = 'music') AS n_music,
+       count(*) FILTER (WHERE t.status = 'error') AS n_failed,
+       count(*) FILTER (WHERE coalesce(t.transcription_en, '') <> '') AS n_translated
+FROM a JOIN s ON a.url = s.url AND s.found
+JOIN t ON t.path = {Q.wav_path('s.path')}
+GROUP BY a.country, a.media_subtype, t.language
+"""

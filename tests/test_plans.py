@@ -21,6 +21,7 @@ JOBS = {
     "transcribe_creatives": PS.transcribe_creatives, "detect_music": PS.detect_music,
     "assemble_transcripts": PS.assemble_transcripts, "translation_gate": PS.translation_gate,
     "speech_coverage": PS.speech_coverage, "speech_language_mix": PS.speech_language_mix,
+    "speech_language_by_market": PS.speech_language_by_market,
     "probe_videos": PV.probe_videos, "plan_frames": PV.plan_frames, "collect_ocr": PV.collect_ocr,
     "ocr_creatives": PV.ocr_creatives, "ocr_gaps": PV.ocr_gaps, "approx_distinct_ocr_texts": PV.approx_distinct_ocr_texts,
     "stage_timings": PT.stage_timings, "stage_retry_report": PT.stage_retry_report,
