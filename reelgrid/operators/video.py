@@ -94,15 +94,15 @@ def collect_ocr(ocr_lines: DataFrame) -> DataFrame:
     A line counts when its text is neither null nor empty; errors and
     empty frames add nothing.  ``ocr_texts`` is null, not empty, when no
     frame counts.  Two aggregation levels (frame, then path) keep the
-    per-path list to one small struct per frame.
+    per-path list to one small struct per frame.  Exact repeats left by
+    retries count once: the per-frame aggregate collects a set of whole
+    lines, so no separate ``distinct`` shuffles the table first.
     """
-    rows = ocr_lines.select("path", "frame_index", "line_idx", "text", "error", "box",
-                            "confidence").distinct()
-    paths = rows.select("path").distinct()
-    counting = rows.filter(F.col("error").isNull() & F.col("line_idx").isNotNull()
-                           & F.col("text").isNotNull() & (F.col("text") != ""))
+    paths = ocr_lines.select("path").distinct()
+    counting = ocr_lines.filter(F.col("error").isNull() & F.col("line_idx").isNotNull()
+                                & F.col("text").isNotNull() & (F.col("text") != ""))
     per_frame = counting.groupBy("path", "frame_index").agg(
-        F.array_sort(F.collect_list(F.struct("line_idx", "text"))).alias("_lines"))
+        F.array_sort(F.collect_set(F.struct("line_idx", "text", "box", "confidence"))).alias("_lines"))
     per_path = per_frame.groupBy("path").agg(F.array_sort(F.collect_list(F.struct(
         F.col("frame_index"),
         F.transform("_lines", lambda ln: ln["text"]).alias("lines")))).alias("ocr_texts"))
