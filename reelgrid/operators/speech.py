@@ -8,7 +8,7 @@ alive through grouping.  Retries may repeat rows exactly; those count once.
 
 Everything is one grouped aggregate per path.  A path's segment list is
 bounded by its audio, which the duration gate caps at 300 s, so the
-ordered ``collect_list`` per path stays small whatever the table size.
+ordered set of segments per path stays small whatever the table size.
 """
 
 from __future__ import annotations
@@ -37,10 +37,15 @@ def _is(task: str) -> Column:
 
 
 def _ordered_text(task: str) -> Column:
-    """Segment texts of ``task`` joined in ``seg_idx`` order with no separator."""
-    segs = F.array_sort(F.collect_list(F.when(
+    """Segment texts of ``task`` joined in ``seg_idx`` order with no separator.
+
+    The segments are collected as a set of whole rows, so a row repeated by
+    a retry counts once while distinct segments with equal text are kept.
+    """
+    segs = F.array_sort(F.collect_set(F.when(
         _is(task) & F.col("seg_idx").isNotNull(),
-        F.struct(F.col("seg_idx"), F.coalesce(F.col("text"), F.lit("")).alias("text")))))
+        F.struct(F.col("seg_idx"), F.coalesce(F.col("text"), F.lit("")).alias("text"), F.col("text").alias("raw"),
+                 "start_s", "end_s", "language", "error", "audio_s"))))
     return F.array_join(F.transform(segs, lambda s: s["text"]), "")
 
 
@@ -50,9 +55,13 @@ def _music_segment() -> Column:
 
 
 def fold_segments(segments: DataFrame) -> DataFrame:
-    """One row per path with everything the speech results are built from."""
-    rows = distinct_segments(segments)
-    return rows.groupBy("path").agg(
+    """One row per path with everything the speech results are built from.
+
+    One grouped aggregate with no prior ``distinct``: counts are only
+    tested against zero and texts are collected as sets of whole rows, so
+    exact repeats from retries change nothing.
+    """
+    return segments.groupBy("path").agg(
         F.count(F.when(_is(TRANSCRIBE), 1)).alias("n_transcribe"),
         F.count(F.when(_is(TRANSCRIBE) & F.col("error").isNotNull(), 1)).alias("n_transcribe_errors"),
         F.coalesce(F.bool_or(_music_segment()), F.lit(False)).alias("is_music"),
