@@ -209,3 +209,44 @@ def test_audio_jobs_agree_with_the_standard_library_decoder(spark, request, fold
         assert (q.silent, q.too_short, q.n_clipped) == (peak == 0, seconds < 0.2,
                                                          int(np.sum((x == -32768) | (x == 32767))))
         assert q.quiet == (dbfs is not None and dbfs < -40)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_stage_percentiles_are_within_the_rank_tolerance(spark, request, folder):
+    import numpy as np
+
+    from reelgrid.plans import stages as PT
+
+    data_dir = request.getfixturevalue(folder)
+    rows = duck(data_dir).sql(
+        "SELECT stage, epoch_us(ended_at) - epoch_us(started_at) FROM stage_runs "
+        "WHERE status = 'ok' AND ended_at IS NOT NULL").fetchall()
+    times = defaultdict(list)
+    for stage, micros in rows:
+        times[stage].append(micros / 1e6)
+    got = {r.stage: r for r in PT.stage_latency_percentiles(spark, data_dir).collect()}
+    assert set(got) == set(times)
+    for stage, values in times.items():
+        v = np.sort(np.array(values))
+        n = v.size
+        r = got[stage]
+        assert r.n_tries == n and r.max_s == pytest.approx(v[-1])
+        for q, est in ((0.5, r.p50_s), (0.9, r.p90_s), (0.99, r.p99_s)):
+            lo, hi = np.searchsorted(v, est, "left"), np.searchsorted(v, est, "right")
+            # Some rank of the estimate lies within 1 % of n from q * n.
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_exported_wav_bodies_decode_to_the_conditioned_samples(spark, sf001):
+    import numpy as np
+
+    conditioned = {r.path: (r.sample_rate, np.asarray(r.samples, np.int16))
+                   for r in PA.condition_audio(spark, sf001).collect()}
+    exported = PA.export_audio(spark, sf001).collect()
+    assert {r.path for r in exported} == set(conditioned)
+    for r in exported:
+        rate, samples = conditioned[r.path]
+        h, decoded = S.decode_wav(bytes(r.wav))
+        assert (h.sample_rate, h.channels, h.sample_bits) == (rate, 1, 16)
+        assert np.array_equal(decoded, samples) and r.n_bytes == 44 + 2 * samples.size
+        assert r.wav_path == speech_path(r.path)
