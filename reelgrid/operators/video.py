@@ -82,12 +82,6 @@ def plan_frames(probes: DataFrame, block_frames: int = PLAN_BLOCK_FRAMES) -> Dat
     return frames.select("path", "frame_index", "step", "n_planned")
 
 
-def distinct_lines(ocr_lines: DataFrame) -> DataFrame:
-    """Drop exact repeats left by retries."""
-    return ocr_lines.select("path", "frame_index", "line_idx", "box", "text", "confidence",
-                            "error").distinct()
-
-
 def collect_ocr(ocr_lines: DataFrame) -> DataFrame:
     """Per path: recognised lines per frame, in frame and line order.
 
@@ -211,3 +205,25 @@ def approx_distinct_ocr_texts(ocr_lines: DataFrame, lg_config_k: int = 21) -> Da
     return texts.rollup("path").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("text", lg_config_k)).alias("n_texts"),
         F.count(F.lit(1)).alias("n_lines"))
+
+
+def ocr_text_by_provider(ocr_lines: DataFrame, staged_assets: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` on-screen texts per provider and market, by creatives showing them.
+
+    ``staged_assets`` ties staged files to asset metadata (``path,
+    provider, country``; a file may serve several assets).  Lines are
+    first counted per (text, path), a partial aggregate that shrinks a
+    long capture's many lines to one row per distinct text, and only then
+    joined to the metadata; the ranking is a window per (provider,
+    market) over distinct texts.
+    """
+    per_path = stripped_texts(ocr_lines).groupBy("text", "path").agg(F.count(F.lit(1)).alias("n"))
+    meta = staged_assets.select("path", "provider", "country").distinct()
+    joined = per_path.join(meta, "path")
+    per_text = joined.groupBy("provider", "country", "text").agg(
+        F.count_distinct("path").alias("n_assets"), F.sum("n").alias("n_lines"))
+    order = [F.col("n_assets").desc(), F.col("n_lines").desc(), F.col("text").asc()]
+    w = Window.partitionBy("provider", "country").orderBy(*order)
+    ranked = per_text.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+    return ranked.select("provider", "country", F.col("rank").cast("int").alias("rank"), "text", "n_assets",
+                         "n_lines")
