@@ -23,7 +23,8 @@ JOBS = {
     "speech_coverage": PS.speech_coverage, "speech_language_mix": PS.speech_language_mix,
     "speech_language_by_market": PS.speech_language_by_market,
     "probe_videos": PV.probe_videos, "plan_frames": PV.plan_frames, "collect_ocr": PV.collect_ocr,
-    "ocr_creatives": PV.ocr_creatives, "ocr_text_by_provider": PV.ocr_text_by_provider, "ocr_gaps": PV.ocr_gaps, "approx_distinct_ocr_texts": PV.approx_distinct_ocr_texts,
+    "ocr_creatives": PV.ocr_creatives, "ocr_text_by_provider": PV.ocr_text_by_provider,
+    "ocr_gaps": PV.ocr_gaps, "approx_distinct_ocr_texts": PV.approx_distinct_ocr_texts,
     "stage_timings": PT.stage_timings, "stage_retry_report": PT.stage_retry_report,
     "stage_latency_percentiles": PT.stage_latency_percentiles, "worker_daily_load": PT.worker_daily_load,
     "resume_after_stop": PT.resume_after_stop, "assemble_results": PP.assemble_results,
