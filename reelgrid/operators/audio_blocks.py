@@ -458,3 +458,37 @@ def spectrogram_table(blobs: DataFrame, location: str, zone: ZoneParams = DEFAUL
     block_levels(blocks, None, zone, block_frames).write.mode("overwrite").parquet(f"{location}-levels")
     levels = blobs.sparkSession.read.parquet(f"{location}-levels")
     return block_spectra(blocks, levels, zone, block_frames)
+
+
+OWN_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("block_idx", T.IntegerType()),
+                           T.StructField("samples", T.ArrayType(T.ShortType()))])
+
+
+def conditioned_audio(blobs: DataFrame, location: str, conditioning: Conditioning = Conditioning(),
+                      zone: ZoneParams = DEFAULT_ZONE, block_frames: int = BLOCK_FRAMES) -> DataFrame:
+    """The whole conditioning chain per decodable body, its costly steps run block by block.
+
+    Resampling and the band filter run per block over the block's own
+    samples and halo; the blocks' own samples partition the signal, so
+    concatenating them in block order gives exactly the per-asset chain.
+    Only that final concatenation gathers an asset, because the result is
+    one array per asset.  Output: ``path, sample_rate, n_samples, samples``.
+    Settings whose output is not at the grid's rate fall back to the
+    per-asset pass.
+    """
+    from reelgrid.operators.audio import condition_audio
+
+    if not conditioning.normalize or conditioning.target_rate != zone.grid.rate:
+        return condition_audio(blobs, conditioning)
+    blocks = store_blocks(blobs, location, conditioning, zone, block_frames, finish_short=False)
+
+    def kernel(row, samples):
+        plan, z = _final_signal(row, samples, conditioning, zone, block_frames)
+        yield {"path": row["path"], "block_idx": row["block_idx"],
+               "samples": z[plan.own[0] - plan.final[0]: plan.own[1] - plan.final[0]]}
+
+    own = _map_blocks(_block_rows(blocks), kernel, OWN_SCHEMA)
+    parts = own.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("block_idx", "samples"))).alias("_b"))
+    whole = F.flatten(F.transform("_b", lambda b: b["samples"]))
+    return parts.select("path", F.lit(conditioning.target_rate).alias("sample_rate"),
+                        F.size(whole).cast("long").alias("n_samples"), whole.alias("samples"))

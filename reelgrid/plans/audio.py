@@ -46,14 +46,15 @@ def resample_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     return AU.resample_audio(blobs_of(spark, data_dir))
 
 
-def band_limit_audio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resampled signal band-limited to 200 Hz .. 8 kHz."""
-    return AU.band_limit_audio(blobs_of(spark, data_dir))
+def band_limit_audio(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Resampled signal band-limited to 200 Hz .. 8 kHz, long assets block by block."""
+    conditioned = AB.conditioned_audio(blobs_of(spark, data_dir), out_dir or work_path(spark, "band-blocks"))
+    return conditioned.select("path", "samples")
 
 
-def condition_audio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole conditioning chain per decodable body."""
-    return AU.condition_audio(blobs_of(spark, data_dir))
+def condition_audio(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole conditioning chain per decodable body, long assets block by block."""
+    return AB.conditioned_audio(blobs_of(spark, data_dir), out_dir or work_path(spark, "condition-blocks"))
 
 
 def export_audio(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

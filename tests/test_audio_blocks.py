@@ -102,3 +102,14 @@ def test_blocked_spectra_equal_whole_asset_spectra(spark):
     want = AU.spectrograms(blobs)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_blocked_conditioning_equals_the_per_asset_chain(spark):
+    from reelgrid.operators import audio as AU
+
+    blobs = spark.createDataFrame(_bodies(), "path string, content binary")
+    location = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "conditioned")
+    got = AB.conditioned_audio(blobs, location, block_frames=4)
+    want = AU.condition_audio(blobs)
+    assert got.count() == want.count() == 5
+    assert got.exceptAll(want).count() == 0
