@@ -492,3 +492,15 @@ def conditioned_audio(blobs: DataFrame, location: str, conditioning: Conditionin
     whole = F.flatten(F.transform("_b", lambda b: b["samples"]))
     return parts.select("path", F.lit(conditioning.target_rate).alias("sample_rate"),
                         F.size(whole).cast("long").alias("n_samples"), whole.alias("samples"))
+
+
+def export_wavs(conditioned: DataFrame) -> DataFrame:
+    """16-bit mono WAV bodies of conditioned audio (``path, sample_rate, samples``), keyed by ``.wav`` path."""
+    from reelgrid.operators.audio import EXPORT_SCHEMA, wav_path_of
+
+    def kernel(row, samples):
+        body = S.encode_wav(samples, row["sample_rate"])
+        yield {"path": row["path"], "wav_path": None, "n_bytes": len(body), "wav": body}
+
+    exported = _map_blocks(conditioned.select("path", "sample_rate", "samples"), kernel, EXPORT_SCHEMA)
+    return exported.withColumn("wav_path", wav_path_of("path"))

@@ -9,7 +9,7 @@ from reelgrid.operators import audio as AU
 from reelgrid.operators import audio_blocks as AB
 from reelgrid.operators import fingerprint as FP
 from reelgrid.session import work_path
-from reelgrid.sources.tables import MEDIA_BLOBS, read_table
+from reelgrid.sources.tables import MEDIA_BLOBS, read_table, write_large_rows
 
 
 def blobs_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,8 @@ def condition_audio(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def export_audio(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Conditioned audio as WAV bodies, written to a table and read back."""
     out = out_dir or work_path(spark, "conditioned-wav")
-    AU.export_audio(blobs_of(spark, data_dir)).write.mode("overwrite").parquet(out)
+    conditioned = AB.conditioned_audio(blobs_of(spark, data_dir), f"{out}-blocks")
+    write_large_rows(AB.export_wavs(conditioned), out)
     return spark.read.parquet(out)
 
 
