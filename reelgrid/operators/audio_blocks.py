@@ -465,27 +465,40 @@ OWN_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField(
 
 
 def conditioned_audio(blobs: DataFrame, location: str, conditioning: Conditioning = Conditioning(),
-                      zone: ZoneParams = DEFAULT_ZONE, block_frames: int = BLOCK_FRAMES) -> DataFrame:
-    """The whole conditioning chain per decodable body, its costly steps run block by block.
-
-    Resampling and the band filter run per block over the block's own
-    samples and halo; the blocks' own samples partition the signal, so
-    concatenating them in block order gives exactly the per-asset chain.
-    Only that final concatenation gathers an asset, because the result is
-    one array per asset.  Output: ``path, sample_rate, n_samples, samples``.
-    Settings whose output is not at the grid's rate fall back to the
-    per-asset pass.
+                      zone: ZoneParams = DEFAULT_ZONE, block_frames: int = BLOCK_FRAMES,
+                      until: str = "band") -> DataFrame:
+    """The conditioning chain per decodable body, its costly steps run block by block.
+
+    ``until`` is ``band`` (the whole chain) or ``resample`` (stop after
+    resampling).  Those steps run per block over the block's own samples
+    and what they need around them; the blocks' own samples partition the
+    signal, so concatenating them in block order gives exactly the
+    per-asset chain.  Only that final concatenation gathers an asset,
+    because the result is one array per asset.  Output: ``path,
+    sample_rate, n_samples, samples``.  Settings whose output is not at the
+    grid's rate fall back to the per-asset pass.
     """
-    from reelgrid.operators.audio import condition_audio
+    from reelgrid.operators.audio import condition_audio, resample_audio
 
     if not conditioning.normalize or conditioning.target_rate != zone.grid.rate:
-        return condition_audio(blobs, conditioning)
+        if until == "band":
+            return condition_audio(blobs, conditioning)
+        resampled = resample_audio(blobs, conditioning)
+        return resampled.select("path", "sample_rate", F.size("samples").cast("long").alias("n_samples"), "samples")
+    n_steps = {"resample": 1, "band": 2}[until]
     blocks = store_blocks(blobs, location, conditioning, zone, block_frames, finish_short=False)
+    grid = zone.grid
 
     def kernel(row, samples):
-        plan, z = _final_signal(row, samples, conditioning, zone, block_frames)
+        steps = fingerprint_steps(row["sample_rate"], conditioning, grid.rate)
+        lengths = stage_lengths(steps, row["n_frames"])
+        plan = plan_block(row["block_idx"], row["n_blocks"], block_frames, lengths[-1], row["spectrum_frames"],
+                          grid, zone.box)
+        ranges = needed_ranges(steps[:n_steps], lengths[:n_steps + 1], *plan.own)
+        lo, hi = ranges[0]
+        x = samples[lo - row["seg_start"]: hi - row["seg_start"]]
         yield {"path": row["path"], "block_idx": row["block_idx"],
-               "samples": z[plan.own[0] - plan.final[0]: plan.own[1] - plan.final[0]]}
+               "samples": run_steps(steps[:n_steps], lengths[:n_steps + 1], ranges, x)}
 
     own = _map_blocks(_block_rows(blocks), kernel, OWN_SCHEMA)
     parts = own.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("block_idx", "samples"))).alias("_b"))

@@ -41,9 +41,11 @@ def normalize_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return AU.normalize_peaks(blobs_of(spark, data_dir))
 
 
-def resample_audio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalised signal at 44.1 kHz."""
-    return AU.resample_audio(blobs_of(spark, data_dir))
+def resample_audio(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Normalised signal at 44.1 kHz, long assets block by block."""
+    resampled = AB.conditioned_audio(blobs_of(spark, data_dir), out_dir or work_path(spark, "resample-blocks"),
+                                     until="resample")
+    return resampled.select("path", "sample_rate", "samples")
 
 
 def band_limit_audio(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

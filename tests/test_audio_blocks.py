@@ -113,3 +113,6 @@ def test_blocked_conditioning_equals_the_per_asset_chain(spark):
     want = AU.condition_audio(blobs)
     assert got.count() == want.count() == 5
     assert got.exceptAll(want).count() == 0
+    resampled = AB.conditioned_audio(blobs, location + "-r", block_frames=4, until="resample")
+    assert resampled.select("path", "sample_rate", "samples").exceptAll(AU.resample_audio(blobs)).count() == 0
+    assert resampled.count() == 5
