@@ -10,14 +10,15 @@ micro-batch is proportional to the batch, not to every URL ever seen.
 In update mode each micro-batch yields only the URLs it touched, with their
 current totals.  ``FirstSeenStore.commit`` writes them to a folder named by
 the batch id, overwriting it, so a replayed batch rewrites its own output
-and nothing is duplicated.  Readers merge the change log:
-
-* ``state()`` - per URL, the row of its latest batch (current totals);
-* ``assets()`` - per URL, the row of its first batch: the moment it was new.
-
-Both are one grouped aggregate over the log; a compaction that rewrites
-``state()`` as a single batch keeps the log short.  The result is the same
-for any split of the input into batches and across restarts.
+and nothing is duplicated.  ``state()`` merges that change log: per URL,
+the row of its latest batch (current totals), one grouped aggregate; a
+compaction that rewrites ``state()`` as a single batch keeps the log short.
+
+A second query over the same files drops repeated URLs with the state
+store (``dropDuplicates``) and appends each URL the first time it is seen
+to the assets table (``assets()``), again one overwritten folder per
+batch.  Both results are the same for any split of the input into
+batches and across restarts: no URL is lost or appended twice.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ STATE_SCHEMA = T.StructType([T.StructField("url", T.StringType()),
                              T.StructField("first_submitted_at", T.TimestampType()),
                              T.StructField("n_rows", T.LongType())])
 ASSET_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+NEW_URL_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
 class FirstSeenStore:
@@ -54,22 +56,25 @@ class FirstSeenStore:
         except AnalysisException:
             return None
 
-    def _pick(self, latest: bool) -> DataFrame:
+    def state(self) -> DataFrame:
+        """Current totals per URL."""
         changes = self._changes()
         if changes is None:
-            return self.spark.createDataFrame([], ASSET_SCHEMA)
-        payload = F.struct("first_submitted_at", "n_rows", "batch_id")
-        pick = F.max_by(payload, "batch_id") if latest else F.min_by(payload, "batch_id")
-        return changes.groupBy("url").agg(pick.alias("p")).select(
-            "url", "p.first_submitted_at", "p.n_rows", "p.batch_id")
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        latest = F.max_by(F.struct("first_submitted_at", "n_rows"), "batch_id")
+        return changes.groupBy("url").agg(latest.alias("p")).select("url", "p.first_submitted_at", "p.n_rows")
 
-    def state(self) -> DataFrame:
-        """Current totals per URL."""
-        return self._pick(latest=True).select("url", "first_submitted_at", "n_rows")
+    def append_new(self, new_urls: DataFrame, batch_id: int) -> None:
+        """Append one micro-batch's first-seen URLs; replaying a batch overwrites it."""
+        rows = new_urls.select("url", F.lit(batch_id).cast("long").alias("batch_id"))
+        rows.write.mode("overwrite").parquet(f"{self.root}/assets/batch-{batch_id:012d}")
 
     def assets(self) -> DataFrame:
-        """Each URL once, as the batch that first saw it recorded it."""
-        return self._pick(latest=False)
+        """Each URL once, with the batch that first saw it."""
+        try:
+            return self.spark.read.schema(NEW_URL_SCHEMA).parquet(f"{self.root}/assets/batch-*")
+        except AnalysisException:
+            return self.spark.createDataFrame([], NEW_URL_SCHEMA)
 
 
 def first_seen_totals(manifest: DataFrame) -> DataFrame:
@@ -94,8 +99,14 @@ def ingest_stream(spark: SparkSession, source_dir: str, store_root: str, checkpo
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    totals = first_seen_totals(reader.parquet(source_dir))
+    manifest = reader.parquet(source_dir)
+    totals = first_seen_totals(manifest)
     query = (totals.writeStream.outputMode("update").foreachBatch(store.commit)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+    new_urls = manifest.filter(~is_blank("Url")).select(F.col("Url").alias("url")).dropDuplicates(["url"])
+    appended = (new_urls.writeStream.outputMode("append").foreachBatch(store.append_new)
+                .option("checkpointLocation", f"{checkpoint.rstrip('/')}-new-urls")
+                .trigger(availableNow=True).start())
+    appended.awaitTermination()
     return store
