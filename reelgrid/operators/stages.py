@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelgrid.operators.assets import unix_day
 
@@ -90,3 +91,58 @@ def stage_outcomes_by_hour(stage_runs: DataFrame) -> DataFrame:
                               * F.lit(3_600_000_000))
     counts = [F.count(F.when(F.col("status") == s, 1)).alias(f"n_{s}") for s in STATUSES]
     return stage_runs.groupBy("stage", hour.alias("hour")).agg(*counts, F.count(F.lit(1)).alias("n_total"))
+
+
+RUN_LOG_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()), T.StructField("path", T.StringType()),
+    T.StructField("stage", T.StringType()), T.StructField("attempt", T.IntegerType()),
+    T.StructField("started_at", T.TimestampType()), T.StructField("ended_at", T.TimestampType()),
+    T.StructField("worker", T.StringType()), T.StructField("status", T.StringType())])
+
+
+def rerun_stages(stage_runs: DataFrame, runner_factory, worker: str = "rerun", retries: int = 5,
+                 delay_s: float = 10.0) -> DataFrame:
+    """Run the stages again for every (path, stage) that has no successful try.
+
+    Exactly the pairs ``resume_after_stop`` lists are run; a pair with any
+    successful try is never touched.  ``runner_factory()`` gives a
+    ``runner(path, stage)`` (loaded once per worker) that does the stage's
+    work and raises on failure.  The result is the new log rows - attempt
+    one above the pair's highest, run ids above the log's largest, status
+    ``ok`` or ``error`` - for the caller to append to the log, after which
+    ``resume_after_stop`` lists only what failed again.
+    """
+    import datetime
+
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    from reelgrid.operators.inference import load_model
+    from reelgrid.session import ship_package
+
+    pending = stage_runs.groupBy("path", "stage").agg(
+        F.bool_or(F.col("status") == "ok").alias("_done"), F.max("attempt").alias("_last")).filter(~F.col("_done"))
+    schema = T.StructType([f for f in RUN_LOG_SCHEMA.fields if f.name != "run_id"])
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches):
+        runner = load_model(runner_factory, retries, delay_s)
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                started = datetime.datetime.now(datetime.timezone.utc)
+                try:
+                    runner(row["path"], row["stage"])
+                    status = "ok"
+                except Exception:
+                    status = "error"
+                rows.append({"path": row["path"], "stage": row["stage"], "attempt": row["_last"] + 1,
+                             "started_at": started, "ended_at": datetime.datetime.now(datetime.timezone.utc),
+                             "worker": worker, "status": status})
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+
+    ship_package(stage_runs.sparkSession)
+    done = pending.select("path", "stage", "_last").mapInArrow(run, schema)
+    first_id = (stage_runs.agg(F.max("run_id")).first()[0] or 0) + 1
+    return done.select((F.lit(first_id) + F.monotonically_increasing_id()).alias("run_id"), *schema.fieldNames())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from reelgrid.operators import stages as ST
 from reelgrid.plans import sql as Q
@@ -75,3 +76,21 @@ HAVING NOT bool_or(status = 'ok')
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, stage) pairs that never succeeded and must be rerun."""
     return ST.resume_after_stop(runs_of(spark, data_dir))
+
+
+def rerun_after_stop(spark: SparkSession, data_dir: str, runner_factory, log_dir: str) -> DataFrame:
+    """Rerun the unfinished stages and return what is still unfinished.
+
+    New log rows are appended under ``log_dir`` (the input log is left as
+    it is); the result is ``resume_after_stop`` over the input log plus
+    every row appended there so far.
+    """
+    runs = runs_of(spark, data_dir)
+    try:
+        appended = spark.read.schema(ST.RUN_LOG_SCHEMA).parquet(log_dir)
+        runs = runs.unionByName(appended)
+    except AnalysisException:
+        pass
+    ST.rerun_stages(runs, runner_factory).write.mode("append").parquet(log_dir)
+    return ST.resume_after_stop(runs_of(spark, data_dir).unionByName(
+        spark.read.schema(ST.RUN_LOG_SCHEMA).parquet(log_dir)))

@@ -262,3 +262,52 @@ def test_duration_gate_keeps_long_audio_from_the_model(spark):
     gate = spark.createDataFrame([("file:/m/short.wav",)], "path string")
     translated = INF.translate_audio(blobs, gate, _one_segment_factory).collect()
     assert [(r.path, r.task) for r in translated] == [("file:/m/short.wav", "translate")]
+
+
+def _stage_runner_failing_ocr():
+    def runner(path, stage):
+        if stage == "ocr":
+            raise RuntimeError("made-up failure for the test")
+    return runner
+
+
+def test_rerun_touches_only_unfinished_stages(spark):
+    import datetime
+
+    from reelgrid.operators import stages as ST
+
+    t0 = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
+    at = [t0 + datetime.timedelta(minutes=i) for i in range(12)]
+    # Made-up stage log: (run_id, path, stage, attempt, started_at, ended_at, worker, status).
+    log = [
+        (1, "a", "download", 1, at[0], at[1], "w1", "ok"),
+        (2, "a", "ocr", 1, at[1], at[2], "w1", "error"),
+        (3, "a", "ocr", 2, at[2], None, "w2", "running"),
+        (4, "b", "transcribe", 1, at[3], at[4], "w1", "error"),
+        (5, "b", "transcribe", 2, at[4], at[5], "w2", "ok"),
+        (6, "b", "translate", 1, at[5], None, "w1", "killed"),
+        (7, "b", "translate", 1, at[6], at[7], "w3", "error"),
+        (9, "c", "audio_hash", 3, at[8], at[9], "w1", "error"),
+    ]
+    runs = spark.createDataFrame(log, ST.RUN_LOG_SCHEMA)
+    new = ST.rerun_stages(runs, _stage_runner_failing_ocr).collect()
+    got = {(r.path, r.stage): (r.attempt, r.status) for r in new}
+    assert got == {("a", "ocr"): (3, "error"), ("b", "translate"): (2, "ok"), ("c", "audio_hash"): (4, "ok")}
+    ids = [r.run_id for r in new]
+    assert len(set(ids)) == len(ids) and min(ids) > 9
+    assert all(r.ended_at >= r.started_at and r.worker == "rerun" for r in new)
+    after = runs.unionByName(spark.createDataFrame(new, ST.RUN_LOG_SCHEMA))
+    assert [(r.path, r.stage) for r in ST.resume_after_stop(after).collect()] == [("a", "ocr")]
+
+
+def test_rerun_after_stop_leaves_the_input_log_alone(spark, data_root):
+    from reelgrid.plans import stages as PT
+
+    sf01 = os.path.join(data_root, "sf0.1")
+    before = {(r.path, r.stage) for r in PT.resume_after_stop(spark, sf01).collect()}
+    log_dir = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "reruns")
+    left = {(r.path, r.stage) for r in PT.rerun_after_stop(spark, sf01, _stage_runner_failing_ocr, log_dir).collect()}
+    appended = spark.read.parquet(log_dir).collect()
+    assert {(r.path, r.stage) for r in appended} == before and len(appended) == len(before)
+    assert left == {p for p in before if p[1] == "ocr"}
+    assert {(r.path, r.stage) for r in PT.resume_after_stop(spark, sf01).collect()} == before
