@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    # Rows here are often whole media bodies or signal blocks of megabytes:
+    # an Arrow batch to a Python worker is also cut at 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
 }
 
 
