@@ -1,4 +1,4 @@
-"""Fingerprint peaks of long audio, computed block by block across tasks.
+"""Long audio computed block by block across tasks: fingerprints, spectra, conditioning.
 
 The fused per-asset pass (``fingerprint.audio_summary``) keeps an asset in
 one task, so one long capture becomes a straggler and its whole signal
@@ -20,8 +20,12 @@ band filter, spectra and 2-D local maxima) runs per block, in parallel:
 4. ``rank_candidates``: a per-asset ``row_number`` keeps the strongest
    ``cells // 1125`` peaks.
 
+The same blocks serve ``spectrogram_table`` (spectra of each block's own
+frames) and ``conditioned_audio`` (each block's own conditioned samples,
+concatenated per asset only at the end, as its output requires).
+
 Every range is computed with the pieces and arithmetic of the whole-asset
-pass, so the peaks equal it exactly, whatever the block size.
+pass, so the results equal it exactly, whatever the block size.
 """
 
 from __future__ import annotations
