@@ -38,7 +38,8 @@ def ensure_parallelism(df: DataFrame, *keys: str) -> DataFrame:
     A large input already has many partitions and is left alone, so file
     bodies are not shuffled; a small one (a single row group, say) is
     hash-partitioned by ``keys`` (default ``path``) so heavy per-asset work
-    runs in parallel.
+    runs in parallel.  Meant for scans: counting the partitions of a plan
+    that ends in a shuffle runs the stages before that shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

@@ -260,7 +260,10 @@ def ocr_frames(frames: DataFrame, engine_factory, retries: int = 5, delay_s: flo
 
     Output has the raw ``ocr_lines`` shape: a row per line, one row with
     null line fields for a frame without text, and an error row for a
-    frame that failed to decode or to recognise.
+    frame that failed to decode or to recognise.  Frames are processed in
+    the partitions they arrive in; ``extract_frames`` already spreads them
+    by block with an explicit count, and checking the count here would run
+    the extraction twice.
     """
     arrow_schema = to_arrow_schema(OCR_SCHEMA)
 
@@ -289,4 +292,4 @@ def ocr_frames(frames: DataFrame, engine_factory, retries: int = 5, delay_s: flo
                 yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
     ship_package(frames.sparkSession)
-    return ensure_parallelism(frames, "path").mapInArrow(run, OCR_SCHEMA, profile=profile)
+    return frames.mapInArrow(run, OCR_SCHEMA, profile=profile)
