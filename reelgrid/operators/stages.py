@@ -146,3 +146,40 @@ def rerun_stages(stage_runs: DataFrame, runner_factory, worker: str = "rerun", r
     done = pending.select("path", "stage", "_last").mapInArrow(run, schema)
     first_id = (stage_runs.agg(F.max("run_id")).first()[0] or 0) + 1
     return done.select((F.lit(first_id) + F.monotonically_increasing_id()).alias("run_id"), *schema.fieldNames())
+
+
+# Upper bounds, in seconds of audio, of the duration buckets of a staged file.
+DURATION_BUCKETS_S = (10, 30, 60, 300)
+
+
+def duration_bucket(audio_s: Column, has_audio: Column, bounds: tuple[int, ...] = DURATION_BUCKETS_S) -> Column:
+    """Label of an audio duration: ``<10s``, ``10-30s``, ``30-60s``, ``60-300s``, ``>300s`` or ``no audio``.
+
+    The last bound is inclusive, as in the speech duration gate.
+    """
+    label = F.when(~has_audio, F.lit("no audio"))
+    lower = 0
+    for upper in bounds:
+        inside = audio_s <= upper if upper == bounds[-1] else audio_s < upper
+        label = label.when(inside, F.lit(f"<{upper}s" if lower == 0 else f"{lower}-{upper}s"))
+        lower = upper
+    return label.otherwise(F.lit(f">{bounds[-1]}s"))
+
+
+def stage_cost_by_duration(stage_runs: DataFrame, durations: DataFrame) -> DataFrame:
+    """Successful stage time per stage and audio-duration bucket of the staged file.
+
+    ``durations`` has ``path, has_audio, audio_s`` per staged file.  Tries
+    are first summed per (path, stage), so the join to durations sees one
+    small row per pair however many retries a file had; files without a
+    duration fall in ``no file``.
+    """
+    ok = stage_runs.filter((F.col("status") == "ok") & F.col("ended_at").isNotNull())
+    per_pair = ok.groupBy("path", "stage").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(elapsed_s()).alias("busy"), F.max(elapsed_s()).alias("longest"))
+    buckets = durations.select("path", duration_bucket(F.col("audio_s"), F.col("has_audio")).alias("_bucket"))
+    joined = per_pair.join(buckets, "path", "left")
+    bucket = F.coalesce(F.col("_bucket"), F.lit("no file"))
+    return joined.groupBy("stage", bucket.alias("duration_bucket")).agg(
+        F.countDistinct("path").alias("n_files"), F.sum("n").alias("n_tries"), F.sum("busy").alias("busy_s"),
+        (F.sum("busy") / F.sum("n")).alias("mean_s"), F.max("longest").alias("max_s"))

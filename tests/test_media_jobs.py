@@ -250,3 +250,43 @@ def test_exported_wav_bodies_decode_to_the_conditioned_samples(spark, sf001):
         assert (h.sample_rate, h.channels, h.sample_bits) == (rate, 1, 16)
         assert np.array_equal(decoded, samples) and r.n_bytes == 44 + 2 * samples.size
         assert r.wav_path == speech_path(r.path)
+
+
+def bucket_of(seconds: float | None) -> str:
+    if seconds is None:
+        return "no audio"
+    for lower, upper in ((0, 10), (10, 30), (30, 60)):
+        if seconds < upper:
+            return f"<{upper}s" if lower == 0 else f"{lower}-{upper}s"
+    return "60-300s" if seconds <= 300 else ">300s"
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_stage_cost_by_duration_equals_brute_force(spark, request, folder):
+    from reelgrid.plans import stages as PT
+
+    data_dir = request.getfixturevalue(folder)
+    buckets = {}
+    for path, body, _ in bodies(data_dir):
+        try:
+            h, _ = S.decode_wav(body)
+            buckets[path] = bucket_of(h.n_frames / h.sample_rate)
+        except S.NoAudio:
+            buckets[path] = bucket_of(None)
+    tries = duck(data_dir).sql(
+        "SELECT path, stage, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 FROM stage_runs "
+        "WHERE status = 'ok' AND ended_at IS NOT NULL").fetchall()
+    want = defaultdict(lambda: [set(), 0, 0.0, 0.0])
+    for path, stage, seconds in tries:
+        w = want[(stage, buckets.get(path, "no file"))]
+        w[0].add(path)
+        w[1] += 1
+        w[2] += seconds
+        w[3] = max(w[3], seconds)
+    got = {(r.stage, r.duration_bucket): r for r in PT.stage_cost_by_duration(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for key, (paths, n, busy, longest) in want.items():
+        r = got[key]
+        assert (r.n_files, r.n_tries) == (len(paths), n)
+        assert r.busy_s == pytest.approx(busy) and r.max_s == pytest.approx(longest)
+        assert r.mean_s == pytest.approx(busy / n)

@@ -28,10 +28,11 @@ JOBS = {
     "stage_timings": PT.stage_timings, "stage_retry_report": PT.stage_retry_report,
     "stage_latency_percentiles": PT.stage_latency_percentiles, "worker_daily_load": PT.worker_daily_load,
     "resume_after_stop": PT.resume_after_stop, "assemble_results": PP.assemble_results,
+    "stage_cost_by_duration": PT.stage_cost_by_duration,
 }
 
 # Jobs whose result needs the file bodies (to hash them).
-READS_BODIES = {"duplicate_creatives", "assemble_results"}
+READS_BODIES = {"duplicate_creatives", "assemble_results", "stage_cost_by_duration"}
 
 
 def plan_of(df) -> str:
