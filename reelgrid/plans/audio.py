@@ -107,7 +107,7 @@ def fingerprint_creatives(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Per staged file: content hash, audio duration and landmark count.
 
     One pass reads each body once for its digest, duration and signal
-    blocks (after conditioning, as the pipeline does); the block table and
+    blocks (after conditioning, as the whole analysis does); the block table and
     the per-asset landmark table are written to the work folder, which cuts
     the lineage so nothing is decoded twice.  Peaks are found block by
     block, so a long capture spreads over many tasks.

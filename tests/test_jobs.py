@@ -1,4 +1,4 @@
-"""Whole jobs: streaming restarts, merges, the pipeline envelope, inference and plans."""
+"""Whole jobs: streaming restarts, merges, the result envelope, inference and plans."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from reelgrid.operators import fingerprint as FP
 from reelgrid.operators import inference as INF
 from reelgrid.plans import manifest as PM
-from reelgrid.plans import pipeline as PP
+from reelgrid.plans import analysis as PP
 from reelgrid.plans import streams as PSt
 from reelgrid.sources.asset_store import AssetStore
 from reelgrid.sources.media import STAGING_ROOT, UrlFetcher, fetch_urls, scan_media
@@ -94,7 +94,7 @@ def test_write_results_replaces_rows_and_schema(spark, sf001):
     assert result.count() == result.select("url").distinct().count() == PM.assets_of(spark, sf001).count()
 
 
-def test_pipeline_gives_one_row_per_creative_and_round_trips(spark, sf0001):
+def test_analysis_gives_one_row_per_creative_and_round_trips(spark, sf0001):
     results = PP.analyze_creatives(spark, sf0001)
     assets = PM.assets_of(spark, sf0001)
     assert results.count() == assets.count() == results.select("url").distinct().count()

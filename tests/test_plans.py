@@ -7,7 +7,7 @@ import re
 import pytest
 
 from reelgrid.plans import manifest as PM
-from reelgrid.plans import pipeline as PP
+from reelgrid.plans import analysis as PP
 from reelgrid.plans import speech as PS
 from reelgrid.plans import stages as PT
 from reelgrid.plans import video as PV
