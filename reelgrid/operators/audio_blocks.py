@@ -330,7 +330,7 @@ def with_asset_peaks(blocks: DataFrame, levels: DataFrame) -> DataFrame:
     """Block rows with ``asset_peak``, the peak of their asset's whole signal.
 
     The level rows are counted and broadcast under a row bound; above it
-    the join shuffles, and its output is spread again by block with an
+    the join shuffles, and its output is spread again, round-robin, over an
     explicit partition count, which adaptive execution leaves as it is, so
     the CPU-heavy pass that follows is not coalesced into a few tasks.
     """
@@ -340,7 +340,9 @@ def with_asset_peaks(blocks: DataFrame, levels: DataFrame) -> DataFrame:
         return _block_rows(blocks).join(F.broadcast(peaks), ["path", "block_idx"], "left")
     spark = blocks.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return _block_rows(blocks).join(peaks, ["path", "block_idx"], "left").repartition(n, "path", "block_idx")
+    # Round-robin: a repartition on the join's own keys would be folded into
+    # the join's shuffle, which adaptive execution may coalesce.
+    return _block_rows(blocks).join(peaks, ["path", "block_idx"], "left").repartition(n)
 
 
 def peak_budget_col(spectrum_frames: Column | str, zone: ZoneParams = DEFAULT_ZONE) -> Column:

@@ -78,3 +78,18 @@ def test_filters_and_columns_reach_the_manifest_scan(spark, sf001):
     assert scanned_columns(plan, "creatives") and all(
         cols.startswith("Url#") and "," not in cols for cols in scanned_columns(plan, "creatives"))
     assert "PushedFilters: [IsNotNull(Url)]" in plan
+
+
+def _partitions_used(df) -> int:
+    """Number of non-empty partitions the result is computed in."""
+    return sum(1 for n in df.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect() if n)
+
+
+def test_small_driving_tables_keep_their_partition_count(spark, sf001):
+    from reelgrid.sources.media import UrlFetcher, fetch_urls
+
+    urls = spark.createDataFrame([(f"https://h.example/a-US-{i:010d}.mp4",) for i in range(40)], "url string")
+    fetched = fetch_urls(urls, UrlFetcher(("none",), 0.01))
+    assert fetched.count() == 40 and _partitions_used(fetched) > 1
+    frames = PV.plan_frames(spark, sf001)
+    assert _partitions_used(frames) > 1
