@@ -37,8 +37,9 @@ def odd_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Some tests collect whole conditioned tracks (millions of samples) to compare them.
     session = build_session("local[4]", "reelgrid-tests", shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": work})
+                            extra={"spark.checkpoint.dir": work, "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
