@@ -98,10 +98,10 @@ def _cut(hashes: np.ndarray, fragments: int) -> np.ndarray:
 def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Values of which any two sets of at least ``percent`` Jaccard similarity share one.
 
-    One value per fragment, for the cut of the set's own size class and, where
-    a larger partner may lie in the next class, for that one's.  As a shared
-    fragment may be empty in both sets, a set with an empty fragment adds its
-    first hashes in the order, of which two such sets share one as well.
+    One value per filled fragment, for the cut of the set's own size class and,
+    where a larger partner may lie in the next class, for that one's.  A set
+    with no more filled fragments than a pair may differ in is a rare one; it
+    adds its first hashes in the order, of which two such sets share one.
     """
     n, found = len(hashes), []
     if not n:
@@ -112,12 +112,13 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     if 100 * n // percent > top:
         classes.append(_class_top(top + 1))
     for k, top in classes:
-        fragments = 2 * top * (100 - percent) // (100 + percent) + 1
+        differing = 2 * top * (100 - percent) // (100 + percent)
+        fragments = differing + 2 + differing // 8  # some stay empty
         at = _cut(hashes, fragments)
         starts = np.flatnonzero(np.diff(at, prepend=-1))
         salt = np.uint64(k << 40)
         found.append(_mix(np.add.reduceat(mixed, starts) + salt + at[starts].astype(np.uint64)))
-        if len(starts) < fragments:
+        if len(starts) <= differing:
             prefix = n - -(-percent * n // 100) + 1
             found.append(_mix(mixed[:prefix] ^ salt ^ np.uint64(1 << 63)))
     return np.concatenate(found)
@@ -165,7 +166,7 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     groups = (entries.groupBy("signature").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("size"))
               .where("a < b").select("signature", "size"))
     place = work_path(spark, "shared")
-    entries.join(groups, "signature").distinct().write.parquet(place)
+    entries.join(groups, "signature").distinct().join(classes.select("key", "n"), "key").write.parquet(place)
     shared = spark.read.parquet(place)
 
     # Their n-grams, by fragment of the order.
@@ -196,18 +197,21 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
                 .where(F.lit(100) * F.col("both") >= F.lit(percent) * (F.col("n_a") + F.col("n_b") - F.col("both")))
                 .select("a", "b"))
 
+    similar = F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b")
     central = shared.groupBy("key").agg(F.sum("size").alias("weight"))
-    hubs = shared.join(central, "key").groupBy("signature").agg(F.max(F.struct("weight", "key"))["key"].alias("b"))
-    links = linked(shared.join(hubs, "signature").where("key != b").select(F.col("key").alias("a"), "b").distinct()).checkpoint()
+    hubs = shared.join(central, "key").groupBy("signature").agg(F.max(F.struct("weight", "key", "n")).alias("hub"))
+    spokes = shared.join(hubs, "signature").select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("hub.key").alias("b"), F.col("hub.n").alias("n_b"))
+    links = linked(spokes.where("a != b").where(similar).select("a", "b").distinct()).checkpoint()
     parts = connected_components(links)
 
     # Groups that still hold several components: all pairs across components.
     placed = shared.join(parts, F.col("key") == F.col("id"), "left").select(
-        "signature", "key", F.coalesce("component", "key").alias("part"))
+        "signature", "key", "n", F.coalesce("component", "key").alias("part"))
     split = placed.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     open_ = placed.join(split.select("signature"), "signature").checkpoint()
-    other = open_.select("signature", F.col("key").alias("b"), F.col("part").alias("other"))
-    across = open_.withColumnRenamed("key", "a").join(other, "signature").where("a < b and part != other").select("a", "b").distinct()
+    other = open_.select("signature", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("other"))
+    across = (open_.withColumnsRenamed({"key": "a", "n": "n_a"}).join(other, "signature")
+              .where("a < b and part != other").where(similar).select("a", "b").distinct())
     parts = connected_components(links.unionByName(linked(across)).checkpoint())
 
     # From classes back to documents: the smallest id of a component's classes.
