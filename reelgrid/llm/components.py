@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgrid.session import work_root
 
 
+def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` vertices the smallest one it is linked to, directly or not, given links between ``a`` and ``b``."""
+    root = np.arange(n)
+    while True:
+        before = root.copy()
+        least = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], least)
+        np.minimum.at(root, root[b], least)
+        root = root[root]
+        if (root == before).all():
+            return root
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (its smallest reachable id) for every id in the links' columns ``a`` and ``b``.
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgrid.llm.components import connected_components
+from reelgrid.llm.components import connected_components, local_roots
 from reelgrid.session import ship_package
 
 # Vectors per packed group, and rows of one group compared at a time.
@@ -61,19 +61,6 @@ def close_pairs(a: np.ndarray, b: np.ndarray, cosine: float, subspaces: int = SU
     return tuple(np.concatenate(f) if f else np.zeros(0, np.int64) for f in found)
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``n`` vertices the smallest one it is linked to, directly or not."""
-    root = np.arange(n)
-    while True:
-        before = root.copy()
-        least = np.minimum(root[a], root[b])
-        np.minimum.at(root, root[a], least)
-        np.minimum.at(root, root[b], least)
-        root = root[root]
-        if (root == before).all():
-            return root
-
-
 def near_duplicates(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id",
                     vector_col: str = "embedding") -> DataFrame:
     """One row per vector: ``id_col``, n_links, component_id and kept.
@@ -124,7 +111,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_
         count = np.bincount(a, minlength=len(names)) + np.bincount(b, minlength=len(names))
         linked = np.flatnonzero(count)
         return pd.DataFrame({"id": names[order][linked], "links": count[linked],
-                             "root": names[order][_roots(len(names), a, b)[linked]]})
+                             "root": names[order][local_roots(len(names), a, b)[linked]]})
 
     found = (meetings.groupBy("i", "j", "dims").applyInPandas(compare, "id long, links long, root long").checkpoint())
     links = found.groupBy("id").agg(F.sum("links").alias("n_links"))

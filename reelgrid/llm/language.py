@@ -85,6 +85,8 @@ class LanguageModel:
         return best, sure[np.arange(len(best)), best]
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         data, offsets = utf8(texts)
         sizes = np.diff(offsets)
         margins = np.zeros((len(texts), len(self.pairs)))

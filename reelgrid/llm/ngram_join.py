@@ -8,8 +8,8 @@ meet, the overlap is counted fragment by fragment and summed per pair.
 
 Equal sets are compared once, as one class.  In a group of many near copies,
 every member first meets the most central one; only groups that this leaves
-in several components are compared pair by pair, so no link between different
-texts is lost while a thousand copies need a thousand comparisons.
+in several components are compared pair by pair, in blocks that return a
+spanning forest of their links, so no link between different texts is lost.
 """
 
 from __future__ import annotations
@@ -18,17 +18,21 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgrid.functions.joins import bounded_broadcast
 from reelgrid.llm.arrow_text import text_segments, utf8
-from reelgrid.llm.components import connected_components
+from reelgrid.llm.components import connected_components, local_roots
 from reelgrid.session import ship_package, work_path
 
 # Fragments in which the overlap of a pair is counted.
 COUNTED_FRAGMENTS = 8
+# Sets in one block of the pairwise comparison, and how many of them share a rare n-gram at most.
+BLOCK_SETS = 512
+RARE = 16
 # Sizes that share one cut into fragments differ by at most this factor.
 CLASS_WIDTH = 1.5
 
@@ -135,6 +139,49 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
+def overlaps(member: np.ndarray, gram: np.ndarray, n: int) -> np.ndarray:
+    """How many grams each two of ``n`` sets share, from (member, gram) entries."""
+    order = np.lexsort((member, gram))
+    member, gram = member[order], gram[order]
+    starts = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
+    sizes = np.diff(np.r_[starts, len(gram)])
+    size = np.repeat(sizes, sizes)
+    both = np.zeros((n, n), np.float32)
+    # Rare grams: entry k meets entry k + step of the same gram.
+    few = np.flatnonzero((size > 1) & (size <= RARE))
+    for step in range(1, RARE):
+        a = few[few + step < len(gram)]
+        a = a[gram[a] == gram[a + step]]
+        if not len(a):
+            break
+        both += np.bincount(member[a] * n + member[a + step], minlength=n * n).reshape(n, n)
+    both += both.T
+    # Common ones: a product of 0-1 matrices, some columns at a time.
+    many = size > RARE
+    column, member = np.unique(gram[many], return_inverse=True)[1], member[many]
+    for low in range(0, int(column.max()) + 1 if len(column) else 0, 2048):
+        used = (column >= low) & (column < low + 2048)
+        has = np.zeros((n, 2048), np.float32)
+        has[member[used], column[used] - low] = 1
+        both += has @ has.T
+    return both
+
+
+def link_block(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between components within one block pair, as a spanning forest (a, b)."""
+    first = frame.drop_duplicates("key").reset_index(drop=True)
+    n, place = first["n"].to_numpy(), pd.Series(first.index, first["key"])
+    both = np.zeros((len(first), len(first)), np.float32)
+    for _, fragment in frame.groupby("fragment"):  # partial overlaps, summed per pair
+        sizes = fragment["grams"].map(len).to_numpy()
+        both += overlaps(np.repeat(place[fragment["key"]].to_numpy(), sizes), np.concatenate(fragment["grams"].to_list()), len(first))
+    part = first["part"].to_numpy()
+    a, b = np.nonzero((100 * both >= percent * (n[:, None] + n - both)) & (part[:, None] != part))
+    keys, root = first["key"].to_numpy(), local_roots(len(first), a, b)
+    hooked = root != np.arange(len(root))
+    return pd.DataFrame({"a": keys[hooked], "b": keys[root[hooked]]})
+
+
 def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, n_shingles and component_id.
@@ -204,15 +251,17 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     links = linked(spokes.where("a != b").where(similar).select("a", "b").distinct()).checkpoint()
     parts = connected_components(links)
 
-    # Groups that still hold several components: all pairs across components.
-    placed = shared.join(parts, F.col("key") == F.col("id"), "left").select(
-        "signature", "key", "n", F.coalesce("component", "key").alias("part"))
-    split = placed.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    open_ = placed.join(split.select("signature"), "signature").checkpoint()
-    other = open_.select("signature", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("other"))
-    across = (open_.withColumnsRenamed({"key": "a", "n": "n_a"}).join(other, "signature")
-              .where("a < b and part != other").where(similar).select("a", "b").distinct())
-    parts = connected_components(links.unionByName(linked(across)).checkpoint())
+    # Members of one hub's groups that are still in several components: all pairs, in blocks.
+    members = (spokes.where("a != b").select(F.col("b").alias("hub"), F.col("a").alias("key")).distinct()
+               .join(parts, F.col("key") == F.col("id"), "left").select("hub", "key", F.coalesce("component", "key").alias("part")))
+    split = (members.groupBy("hub").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("size"))
+             .where("low < high").select("hub", F.ceil(F.col("size") / BLOCK_SETS).alias("blocks")))
+    met = (members.join(split, "hub").withColumn("own", F.pmod(F.xxhash64("key"), "blocks"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+           .select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "key", "part"))
+    more = (met.join(grams, "key").groupBy("hub", "i", "j")
+            .applyInPandas(lambda frame: link_block(frame, percent), "a long, b long"))
+    parts = connected_components(links.unionByName(more).checkpoint())
 
     # From classes back to documents: the smallest id of a component's classes.
     named = classes.join(parts.withColumnRenamed("id", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
