@@ -11,8 +11,8 @@ Backend contracts:
 * recogniser: ``model(samples: int16 ndarray, rate: int, task: str)`` returns
   ``(language, [(start_s, end_s, text), ...])``; ``task`` is ``transcribe``
   or ``translate`` (to English).
-* frame reader: ``reader(body: bytes, indexes: range)`` yields
-  ``(frame_index, rgb ndarray HxWx3 uint8)``; the file is opened once per call.
+* frame reader: ``reader(body: bytes)`` opens a file and returns
+  ``read(frame_index) -> rgb ndarray HxWx3 uint8``; either may raise.
   With ``extract_frames(..., by_path=True)`` it gets the file's path instead.
 * OCR engine: ``engine(bgr ndarray HxWx3 uint8)`` returns a list of
   ``(box [[x, y] x 4], text, confidence)``; an empty list for no text.
@@ -20,6 +20,7 @@ Backend contracts:
 
 from __future__ import annotations
 
+import hashlib
 import threading
 import time
 from collections.abc import Callable, Iterator
@@ -27,6 +28,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.resource import ResourceProfile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,14 +44,23 @@ _MODELS: dict[Any, Any] = {}
 _LOCK = threading.Lock()
 
 
+def model_key(factory: Callable[[], Any]) -> str:
+    """Names a factory by its content.
+
+    Every task unpickles a factory of its own, so operators make the key where
+    the plan is built and tasks of one worker find the same model by it.
+    """
+    return hashlib.sha256(cloudpickle.dumps(factory)).hexdigest()
+
+
 def load_model(factory: Callable[[], Any], retries: int = 5, delay_s: float = 10.0,
-               sleep: Callable[[float], None] = time.sleep) -> Any:
-    """The worker's instance of ``factory()``, loading it on first use.
+               sleep: Callable[[float], None] = time.sleep, key: str | None = None) -> Any:
+    """The worker's instance of ``factory()``, loading it on first use of ``key``.
 
     Loading is tried ``retries`` times, ``delay_s`` seconds apart; the
     last failure is raised and fails the task, so Spark retries it.
     """
-    key = getattr(factory, "cache_key", None) or factory
+    key = key or model_key(factory)
     with _LOCK:
         if key in _MODELS:
             return _MODELS[key]
@@ -80,8 +91,10 @@ def apply_model(df: DataFrame, factory: Callable[[], Callable[[dict], dict]], ou
     arrow_schema = to_arrow_schema(schema)
     out_names = [f.name for f in output.fields]
 
+    key = model_key(factory)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_model(factory, retries, delay_s)
+        model = load_model(factory, retries, delay_s, key=key)
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
@@ -112,8 +125,10 @@ def _recognise(df: DataFrame, factory, task: str, conditioning: Conditioning, re
                delay_s: float, max_seconds: float | None, profile: ResourceProfile | None) -> DataFrame:
     arrow_schema = to_arrow_schema(SEGMENT_SCHEMA)
 
+    key = model_key(factory)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_model(factory, retries, delay_s)
+        model = load_model(factory, retries, delay_s, key=key)
         for batch in batches:
             for path, body in zip(batch.column("speech_path").to_pylist(), batch.column("content").to_pylist()):
                 try:
@@ -190,26 +205,34 @@ FRAME_SCHEMA = T.StructType([
     T.StructField("rgb", T.BinaryType()), T.StructField("error", T.StringType())])
 
 
+# Image bytes and rows that are handed on together.
+FLUSH_BYTES = 32 << 20
+FLUSH_ROWS = 4096
+
+
 def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_frames: int = 4096,
-                   max_blocks: int = 64, retries: int = 5, delay_s: float = 10.0,
+                   body_copies: int = 64, retries: int = 5, delay_s: float = 10.0,
                    by_path: bool = False, profile: ResourceProfile | None = None) -> DataFrame:
-    """Decode the planned frames of each video as raw RGB images.
+    """Decode the planned frames of each video as raw RGB images: one row per planned frame.
 
     ``steps`` holds ``path, step, frame_count, n_planned`` per video.  The
-    plan is cut into at most ``max_blocks`` blocks per video (each at least
-    ``block_frames`` planned frames); each block is one range handed to the
-    reader, which opens the file once for it, and blocks of one long video
-    run in different tasks.  A file the reader cannot open gives one error
-    row per block, not one per planned frame.
-
-    The reader gets the file body, or with ``by_path`` the file's path on
-    storage every executor reaches, so that no body is copied onto the
-    blocks of a long video; that is the form to use for large media.
+    plan is cut into blocks of ``block_frames`` frames; each block opens the
+    file once, and blocks of one long video run in different tasks.  A frame
+    that cannot be read, or any frame of a file that cannot be opened, gives a
+    row with a null image and the error; the frames after it are still read.
+    Images are handed on as they come, so a block may exceed any memory.
+
+    The reader gets the file body, which travels with at most ``body_copies``
+    (then longer) blocks of a video, or with ``by_path`` the file's path on
+    storage every executor reaches; that is the form to use for large media.
     """
-    per_block = F.greatest(F.lit(block_frames), F.ceil(F.col("n_planned") / F.lit(max_blocks))).cast("bigint")
+    per_block = F.lit(block_frames)
+    if not by_path:
+        per_block = F.greatest(per_block, F.ceil(F.col("n_planned") / F.lit(body_copies)))
+    per_block = per_block.cast("bigint")
     n_blocks = F.ceil(F.col("n_planned") / per_block).cast("int")
-    blocks = steps.select("path", "step", "frame_count", per_block.alias("per_block"),
-                          F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"))
+    blocks = steps.where("n_planned > 0").select("path", "step", "frame_count", per_block.alias("per_block"),
+                                                 F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"))
     spark = steps.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     if by_path:
@@ -219,28 +242,39 @@ def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_fra
         # blocks of a long video back into one task.
         work = blocks.join(blobs.select("path", "content"), "path").repartition(n, "path", "block")
     arrow_schema = to_arrow_schema(FRAME_SCHEMA)
+    key = model_key(reader_factory)
+
+    def frames(reader, row: dict) -> Iterator[dict]:
+        first = row["block"] * row["per_block"] * row["step"]
+        stop = min(row["frame_count"], first + row["per_block"] * row["step"])
+        read, unopened = None, None
+        try:
+            read = reader(row["path"] if by_path else row["content"])
+        except Exception as exc:
+            unopened = f"{type(exc).__name__}: {exc}"
+        for index in range(first, stop, row["step"]):
+            out = {"path": row["path"], "frame_index": index, "error": unopened}
+            if read is not None:
+                try:
+                    rgb = np.ascontiguousarray(read(index), dtype=np.uint8)
+                    out.update(height=rgb.shape[0], width=rgb.shape[1], rgb=rgb.tobytes())
+                except Exception as exc:
+                    out["error"] = f"{type(exc).__name__}: {exc}"
+            yield out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = load_model(reader_factory, retries, delay_s)
+        reader = load_model(reader_factory, retries, delay_s, key=key)
+        rows, size = [], 0
         for batch in batches:
             for row in batch.to_pylist():
-                step = row["step"]
-                first = row["block"] * row["per_block"] * step
-                stop = min(row["frame_count"], first + row["per_block"] * step)
-                indexes = range(first, stop, step)
-                rows = []
-                try:
-                    source = row["path"] if by_path else row["content"]
-                    for index, rgb in reader(source, indexes):
-                        rgb = np.ascontiguousarray(rgb, dtype=np.uint8)
-                        rows.append({"path": row["path"], "frame_index": int(index), "height": rgb.shape[0],
-                                     "width": rgb.shape[1], "rgb": rgb.tobytes(), "error": None})
-                except Exception as exc:
-                    failed_at = indexes[len(rows)] if len(rows) < len(indexes) else first
-                    rows.append({"path": row["path"], "frame_index": int(failed_at),
-                                 "error": f"{type(exc).__name__}: {exc}"})
-                for start in range(0, len(rows), 4096):
-                    yield pa.RecordBatch.from_pylist(rows[start:start + 4096], schema=arrow_schema)
+                for frame in frames(reader, row):
+                    rows.append(frame)
+                    size += len(frame.get("rgb") or b"")
+                    if size >= FLUSH_BYTES or len(rows) >= FLUSH_ROWS:
+                        yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+                        rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
     ship_package(work.sparkSession)
     return work.mapInArrow(run, FRAME_SCHEMA, profile=profile)
@@ -267,8 +301,10 @@ def ocr_frames(frames: DataFrame, engine_factory, retries: int = 5, delay_s: flo
     """
     arrow_schema = to_arrow_schema(OCR_SCHEMA)
 
+    key = model_key(engine_factory)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        engine = load_model(engine_factory, retries, delay_s)
+        engine = load_model(engine_factory, retries, delay_s, key=key)
         for batch in batches:
             rows = []
             for fr in batch.to_pylist():

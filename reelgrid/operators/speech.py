@@ -153,7 +153,7 @@ def transcript_defaults(durations: DataFrame, transcripts: DataFrame, max_second
         "path", status.alias("status"),
         F.when(keep, F.col("language")).alias("language"),
         F.when(keep, F.col("transcription")).alias("transcription"),
-        F.when(keep, F.col("transcription_en")).alias("transcription_en"))
+        F.when(keep, F.coalesce("transcription_en", F.lit(""))).alias("transcription_en"))
 
 
 def speech_coverage(segments: DataFrame) -> DataFrame:

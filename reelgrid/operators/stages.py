@@ -117,7 +117,7 @@ def rerun_stages(stage_runs: DataFrame, runner_factory, worker: str = "rerun", r
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    from reelgrid.operators.inference import load_model
+    from reelgrid.operators.inference import load_model, model_key
     from reelgrid.session import ship_package
 
     pending = stage_runs.groupBy("path", "stage").agg(
@@ -125,8 +125,10 @@ def rerun_stages(stage_runs: DataFrame, runner_factory, worker: str = "rerun", r
     schema = T.StructType([f for f in RUN_LOG_SCHEMA.fields if f.name != "run_id"])
     arrow_schema = to_arrow_schema(schema)
 
+    key = model_key(runner_factory)
+
     def run(batches):
-        runner = load_model(runner_factory, retries, delay_s)
+        runner = load_model(runner_factory, retries, delay_s, key=key)
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
@@ -143,7 +145,10 @@ def rerun_stages(stage_runs: DataFrame, runner_factory, worker: str = "rerun", r
                 yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
     ship_package(stage_runs.sparkSession)
-    done = pending.select("path", "stage", "_last").mapInArrow(run, schema)
+    # A short list of long jobs: without an explicit count they would all run in one task.
+    spark = stage_runs.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    done = pending.select("path", "stage", "_last").repartition(n).mapInArrow(run, schema)
     first_id = (stage_runs.agg(F.max("run_id")).first()[0] or 0) + 1
     return done.select((F.lit(first_id) + F.monotonically_increasing_id()).alias("run_id"), *schema.fieldNames())
 

@@ -196,14 +196,46 @@ def _frame_store(n_frames: int) -> bytes:
 def _store_reader_factory():
     import numpy as np
 
-    def reader(source, indexes):
+    def reader(source):
         body = open(source, "rb").read() if isinstance(source, str) else bytes(source)
         frames = np.frombuffer(body, dtype=np.uint8).reshape(-1, 2, 2, 3)
-        for i in indexes:
-            yield i, frames[i]
+        return frames.__getitem__
     return reader
 
 
+def _failing_frame_factory():
+    import numpy as np
+
+    def reader(source):
+        def read(index):
+            if index == 10:
+                raise OSError("bad frame")
+            return np.zeros((2, 2, 3), np.uint8)
+        return read
+    return reader
+
+
+def test_a_bad_frame_does_not_cost_the_frames_after_it(spark):
+    blobs = spark.createDataFrame([("v", bytearray(b"x"))], "path string, content binary")
+    steps = spark.createDataFrame([("v", 1, 300, 300)], "path string, step int, frame_count int, n_planned int")
+    rows = INF.extract_frames(blobs, steps, _failing_frame_factory).collect()
+    assert sorted(r.frame_index for r in rows) == list(range(300))
+    assert [(r.frame_index, r.rgb) for r in rows if r.error] == [(10, None)]
+
+
+def test_equal_factories_share_one_model():
+    import pickle
+
+    from pyspark import cloudpickle
+
+    def closure():
+        return object()
+    again = pickle.loads(cloudpickle.dumps(closure))
+    key = INF.model_key(closure)
+    assert again is not closure
+    assert INF.load_model(closure, key=key) is INF.load_model(again, key=key)
+
+
 def _mean_text_engine_factory():
     def engine(bgr):
         return [([[0, 0], [1, 0], [1, 1], [0, 1]], f"{int(bgr[0, 0, 0])}-{int(bgr[0, 0, 2])}", 0.9)]
@@ -224,14 +256,14 @@ def test_frames_are_read_once_per_plan_and_converted_to_bgr(spark, by_path):
                                   "path string, content binary")
     steps = spark.createDataFrame([(path_of(k), 3, n, (n - 1) // 3 + 1) for k, n in stores.items()],
                                   "path string, step int, frame_count int, n_planned int")
-    frames = INF.extract_frames(blobs, steps, _store_reader_factory, block_frames=50, max_blocks=4,
+    frames = INF.extract_frames(blobs, steps, _store_reader_factory, block_frames=50, body_copies=4,
                                 by_path=by_path)
     ok = frames.filter(F.col("error").isNull())
     got = {path: sorted(r.frame_index for r in ok.filter(F.col("path") == path_of(path)).collect())
            for path in ("long", "short")}
     assert got == {"long": list(range(0, 900, 3)), "short": list(range(0, 40, 3))}
     broken = frames.filter(F.col("path") == path_of("broken")).collect()
-    assert len(broken) == 1 and broken[0].error is not None
+    assert sorted(r.frame_index for r in broken) == [0, 3, 6, 9] and all(r.error and r.rgb is None for r in broken)
     lines = INF.ocr_frames(ok, _mean_text_engine_factory).filter(F.col("frame_index") == 30).collect()
     assert {r.text for r in lines} == {"32-30"}
 
