@@ -37,7 +37,7 @@ _WIDE_GAP = re.compile(f" (?:[{_WHITE}]|\\Z)")
 _CUT = re.compile(f"(?= [^{_WHITE}])")
 
 # Encoded parts that a worker remembers, in each of two generations, and their greatest length.
-CACHED_PARTS = 1 << 18
+CACHED_PARTS = 1 << 19
 CACHED_CHARS = 48
 NO_MERGE = np.int32(2**31 - 1)
 
