@@ -99,17 +99,19 @@ def _cut(hashes: np.ndarray, fragments: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
 
 
-def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
+def signatures(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """Values of which any two sets of at least ``percent`` Jaccard similarity share one.
 
     One value per filled fragment, for the cut of the set's own size class and,
     where a larger partner may lie in the next class, for that one's.  A set
     with no more filled fragments than a pair may differ in is a rare one; it
     adds its first hashes in the order, of which two such sets share one.
+    The number returned with them is how many of its values a set shares with
+    any partner at least: what the permitted differences cannot touch.
     """
-    n, found = len(hashes), []
+    n, found, least = len(hashes), [], []
     if not n:
-        return hashes
+        return hashes, 1
     mixed = _mix(hashes)
     k, top = _class_top(n)
     classes = [(k, top)]
@@ -122,10 +124,13 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
         starts = np.flatnonzero(np.diff(at, prepend=-1))
         salt = np.uint64(k << 40)
         found.append(_mix(np.add.reduceat(mixed, starts) + salt + at[starts].astype(np.uint64)))
+        partner = min(top, 100 * n // percent)
+        least.append(max(1, len(starts) - (n + partner) * (100 - percent) // (100 + percent)))
         if len(starts) <= differing:
+            least.append(1)
             prefix = n - -(-percent * n // 100) + 1
             found.append(_mix(mixed[:prefix] ^ salt ^ np.uint64(1 << 63)))
-    return np.concatenate(found)
+    return np.concatenate(found), min(least)
 
 
 def _keys(sets: list[np.ndarray]) -> np.ndarray:
@@ -199,22 +204,26 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_segments(batches):
             sets = shingle_sets(part.column(1), words)
+            values, least = zip(*[signatures(s, percent) for s in sets])
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(_keys(sets)),
-                 _lists([signatures(s, percent) for s in sets])], names=["id", "n", "key", "signatures"])
+                 pa.array(least, pa.int64()), _lists(list(values))], names=["id", "n", "key", "least", "signatures"])
 
     store = work_path(spark, "signatures")
-    texts.mapInArrow(sign, "id long, n long, key long, signatures array<long>").write.parquet(store)
+    texts.mapInArrow(sign, "id long, n long, key long, least long, signatures array<long>").write.parquet(store)
     signed = spark.read.parquet(store)
-    classes = signed.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
+    classes = signed.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("least").alias("least"))
 
     # Classes that share a fragment with another class.
     entries = signed.select("key", F.explode("signatures").alias("signature"))
     groups = (entries.groupBy("signature").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("size"))
               .where("a < b").select("signature", "size"))
     place = work_path(spark, "shared")
-    entries.join(groups, "signature").distinct().join(classes.select("key", "n"), "key").write.parquet(place)
+    entries.join(groups, "signature").distinct().join(classes.select("key", "n", "least"), "key").write.parquet(place)
     shared = spark.read.parquet(place)
+    # A text that merely quotes another one shares too few fragments with anybody to link.
+    able = shared.groupBy("key").agg(F.count("*").alias("n_shared"), F.first("least").alias("least")).where("n_shared >= least")
+    shared = shared.drop("least").join(able.select("key"), "key").checkpoint()
 
     # Their n-grams, by fragment of the order.
     met = bounded_broadcast(classes.join(shared.select("key").distinct(), "key").select("id").checkpoint())
