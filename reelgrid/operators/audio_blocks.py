@@ -185,7 +185,7 @@ def fingerprint_normalize(z: np.ndarray, peak: int) -> np.ndarray:
 
 def split_audio(blobs: DataFrame, conditioning: Conditioning | None = Conditioning(),
                 zone: ZoneParams = DEFAULT_ZONE, block_frames: int = BLOCK_FRAMES,
-                finish_short: bool = True) -> DataFrame:
+                finish_short: bool = True, condition_steps: int | None = None) -> DataFrame:
     """Per staged body: a facts row, and block rows when the asset is long.
 
     The facts row (``block_idx`` null) has the digest and audio facts.  An
@@ -193,6 +193,8 @@ def split_audio(blobs: DataFrame, conditioning: Conditioning | None = Conditioni
     its facts row also lists its ranked peaks.  A longer asset instead
     gets one row per block with the source samples that block needs.
     With ``finish_short=False`` every asset with audio gets block rows.
+    With ``condition_steps`` the facts row of a one-block asset holds, instead
+    of peaks, its whole signal after so many of the local steps.
     """
     grid = zone.grid
 
@@ -213,6 +215,11 @@ def split_audio(blobs: DataFrame, conditioning: Conditioning | None = Conditioni
         n_frames = grid.n_frames(lengths[-1])
         n_blocks = block_count(n_frames, block_frames)
         facts["spectrum_frames"] = n_frames
+        if n_blocks == 1 and condition_steps is not None:
+            steps, lengths = steps[:condition_steps], lengths[:condition_steps + 1]
+            facts["samples"] = run_steps(steps, lengths, needed_ranges(steps, lengths, 0, lengths[-1]), y)
+            yield facts
+            return
         if n_blocks == 1 and finish_short:
             z = run_steps(steps, lengths, needed_ranges(steps, lengths, 0, lengths[-1]), y)
             x = fingerprint_normalize(z, S.peak_abs(z))
@@ -402,18 +409,32 @@ def fingerprint_tables(blobs: DataFrame, location: str, conditioning: Conditioni
 
 
 def store_blocks(blobs: DataFrame, location: str, conditioning: Conditioning | None = Conditioning(),
-                 zone: ZoneParams = DEFAULT_ZONE, block_frames: int = BLOCK_FRAMES,
-                 finish_short: bool = True) -> DataFrame:
+                 zone: ZoneParams = DEFAULT_ZONE, block_frames: int = BLOCK_FRAMES) -> DataFrame:
     """Write ``split_audio`` spread by ``(path, block_idx)`` at ``location`` and read it back.
 
     Blocks of one long asset leave the task that decoded it: stored spread
     by block, the block passes read them in parallel without a shuffle.
     """
-    spark = blobs.sparkSession
+    write_large_rows(_spread(split_audio(blobs, conditioning, zone, block_frames)), location)
+    return blobs.sparkSession.read.parquet(location)
+
+
+def _spread(blocks: DataFrame) -> DataFrame:
+    spark = blocks.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    split = split_audio(blobs, conditioning, zone, block_frames, finish_short)
-    write_large_rows(split.repartition(n, "path", "block_idx"), location)
-    return spark.read.parquet(location)
+    return blocks.repartition(n, "path", "block_idx")
+
+
+def store_split(split: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``split_audio`` rows where they are made; return them and the blocks of long assets.
+
+    Only the blocks of assets longer than one block are shuffled, into a table
+    of their own: the signals of all others stay in the task that decoded them.
+    """
+    write_large_rows(split, location)
+    stored = split.sparkSession.read.parquet(location)
+    write_large_rows(_spread(stored.where("n_blocks > 1")), f"{location}-long")
+    return stored, split.sparkSession.read.parquet(f"{location}-long")
 
 
 SPECTRA_SCHEMA = T.StructType([
@@ -421,12 +442,12 @@ SPECTRA_SCHEMA = T.StructType([
     T.StructField("n_frames", T.IntegerType()), T.StructField("power", T.ArrayType(T.DoubleType()))])
 
 
-def block_spectra(blocks: DataFrame, levels: DataFrame, zone: ZoneParams = DEFAULT_ZONE,
+def block_spectra(blocks: DataFrame, zone: ZoneParams = DEFAULT_ZONE,
                   block_frames: int = BLOCK_FRAMES, frames_per_batch: int = 32) -> DataFrame:
     """Power spectra of the fingerprint input, one row per (path, frame).
 
-    ``blocks`` comes from ``store_blocks(..., conditioning=None,
-    finish_short=False)`` and ``levels`` from ``block_levels`` over it.
+    ``blocks`` are block rows of ``split_audio(..., conditioning=None,
+    finish_short=False)``, those of long assets with their ``asset_peak``.
     Each block emits its own frames in Arrow batches of
     ``frames_per_batch`` rows, so neither a long asset nor its output is
     held in one task.
@@ -454,16 +475,17 @@ def block_spectra(blocks: DataFrame, levels: DataFrame, zone: ZoneParams = DEFAU
                                           "power": spec[k]} for k in range(hi - lo)], arrow_schema)
 
     ship_package(blocks.sparkSession)
-    return with_asset_peaks(blocks, levels).mapInArrow(run, SPECTRA_SCHEMA)
+    return blocks.mapInArrow(run, SPECTRA_SCHEMA)
 
 
 def spectrogram_table(blobs: DataFrame, location: str, zone: ZoneParams = DEFAULT_ZONE,
                       block_frames: int = BLOCK_FRAMES) -> DataFrame:
     """Spectra of every staged body, block by block; work tables go under ``location``."""
-    blocks = store_blocks(blobs, location, None, zone, block_frames, finish_short=False)
-    block_levels(blocks, None, zone, block_frames).write.mode("overwrite").parquet(f"{location}-levels")
+    stored, long = store_split(split_audio(blobs, None, zone, block_frames, finish_short=False), location)
+    block_levels(long, None, zone, block_frames).write.mode("overwrite").parquet(f"{location}-levels")
     levels = blobs.sparkSession.read.parquet(f"{location}-levels")
-    return block_spectra(blocks, levels, zone, block_frames)
+    return block_spectra(stored.where("n_blocks = 1"), zone, block_frames).unionByName(
+        block_spectra(with_asset_peaks(long, levels), zone, block_frames))
 
 
 OWN_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("block_idx", T.IntegerType()),
@@ -473,14 +495,15 @@ OWN_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField(
 def conditioned_audio(blobs: DataFrame, location: str, conditioning: Conditioning = Conditioning(),
                       zone: ZoneParams = DEFAULT_ZONE, block_frames: int = BLOCK_FRAMES,
                       until: str = "band") -> DataFrame:
-    """The conditioning chain per decodable body, its costly steps run block by block.
+    """The conditioning chain per decodable body; long assets take its costly steps block by block.
 
     ``until`` is ``band`` (the whole chain) or ``resample`` (stop after
-    resampling).  Those steps run per block over the block's own samples
-    and what they need around them; the blocks' own samples partition the
-    signal, so concatenating them in block order gives exactly the
-    per-asset chain.  Only that final concatenation gathers an asset,
-    because the result is one array per asset.  Output: ``path,
+    resampling).  An asset of one block is finished in the task that decodes
+    it and crosses no shuffle.  For longer ones those steps run per block over
+    the block's own samples and what they need around them; the blocks' own
+    samples partition the signal, so concatenating them in block order gives
+    exactly the per-asset chain.  Only that final concatenation gathers an
+    asset, because the result is one array per asset.  Output: ``path,
     sample_rate, n_samples, samples``.  Settings whose output is not at the
     grid's rate fall back to the per-asset pass.
     """
@@ -492,7 +515,7 @@ def conditioned_audio(blobs: DataFrame, location: str, conditioning: Conditionin
         resampled = resample_audio(blobs, conditioning)
         return resampled.select("path", "sample_rate", F.size("samples").cast("long").alias("n_samples"), "samples")
     n_steps = {"resample": 1, "band": 2}[until]
-    blocks = store_blocks(blobs, location, conditioning, zone, block_frames, finish_short=False)
+    stored, long = store_split(split_audio(blobs, conditioning, zone, block_frames, condition_steps=n_steps), location)
     grid = zone.grid
 
     def kernel(row, samples):
@@ -506,11 +529,12 @@ def conditioned_audio(blobs: DataFrame, location: str, conditioning: Conditionin
         yield {"path": row["path"], "block_idx": row["block_idx"],
                "samples": run_steps(steps[:n_steps], lengths[:n_steps + 1], ranges, x)}
 
-    own = _map_blocks(_block_rows(blocks), kernel, OWN_SCHEMA)
+    own = _map_blocks(_block_rows(long), kernel, OWN_SCHEMA)
     parts = own.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("block_idx", "samples"))).alias("_b"))
-    whole = F.flatten(F.transform("_b", lambda b: b["samples"]))
-    return parts.select("path", F.lit(conditioning.target_rate).alias("sample_rate"),
-                        F.size(whole).cast("long").alias("n_samples"), whole.alias("samples"))
+    whole = parts.select("path", F.flatten(F.transform("_b", lambda b: b["samples"])).alias("samples"))
+    short = stored.where("block_idx IS NULL AND samples IS NOT NULL").select("path", "samples")
+    return short.unionByName(whole).select("path", F.lit(conditioning.target_rate).alias("sample_rate"),
+                                           F.size("samples").cast("long").alias("n_samples"), "samples")
 
 
 def export_wavs(conditioned: DataFrame) -> DataFrame:

@@ -95,23 +95,24 @@ def strongest_peaks(peaks: DataFrame, n_cells: Column, key: str = "key", box: in
 def pair_peaks(peaks: DataFrame, key: str = "key", zone: ZoneParams = DEFAULT_ZONE) -> DataFrame:
     """Every (anchor, target) pair of one key's peaks inside the target zone.
 
-    A band join: targets sit in bucket ``t_idx div max_dt``; each anchor
-    probes its own bucket and the next, so the equi-join on (key, bucket)
-    finds every pair exactly once and a long asset spreads over many
-    buckets instead of one join key.  Fan-out is not capped.
+    A band join: targets sit in one bucket of ``max_dt`` frames by ``max_df``
+    bins; each anchor probes its own time bucket and the next, each at its own
+    bins and those above and below.  The equi-join on (key, buckets) finds
+    every pair exactly once, meets few peaks outside the zone, and spreads a
+    long asset over many join keys.  Fan-out is not capped.
     Carries ``rank`` as anchor and target rank when the input has it.
     """
-    width = zone.max_dt
+    time, band = F.floor(F.col("t_idx") / zone.max_dt), F.floor(F.col("f_idx") / max(1, zone.max_df))
     has_rank = "rank" in peaks.columns
     rank = F.col("rank") if has_rank else F.lit(None).cast("int")
     anchors = peaks.select(F.col(key).alias("_k"), F.col("t_idx").alias("t1"), F.col("f_idx").alias("f1"),
                            rank.alias("anchor_rank"),
-                           F.explode(F.array(F.floor(F.col("t_idx") / width),
-                                             F.floor(F.col("t_idx") / width) + 1)).alias("_bucket"))
+                           F.inline(F.array(*[F.struct((time + i).alias("_time"), (band + j).alias("_band"))
+                                              for i in (0, 1) for j in (-1, 0, 1)])))
     targets = peaks.select(F.col(key).alias("_k"), F.col("t_idx").alias("t2"), F.col("f_idx").alias("f2"),
-                           rank.alias("target_rank"), F.floor(F.col("t_idx") / width).alias("_bucket"))
+                           rank.alias("target_rank"), time.alias("_time"), band.alias("_band"))
     dt = F.col("t2") - F.col("t1")
-    joined = anchors.join(targets, ["_k", "_bucket"]).filter(
+    joined = anchors.join(targets, ["_k", "_time", "_band"]).filter(
         dt.between(zone.min_dt, zone.max_dt) & (F.abs(F.col("f2") - F.col("f1")) <= zone.max_df))
     return joined.select(F.col("_k").alias(key), "t1", "f1", "t2", "f2", "anchor_rank", "target_rank")
 
@@ -188,16 +189,6 @@ def fingerprint_audio(blobs: DataFrame, conditioning: Conditioning | None = None
     return landmark_hashes(pairs, "path", zone)
 
 
-def fingerprint_lists(blobs: DataFrame, landmarks: DataFrame) -> DataFrame:
-    """Per staged file: its landmark list (empty without audio) and count."""
-    return collect_fingerprints(landmarks, blobs.select("path"), "path")
-
-
-def budget_for(n_frames: int, zone: ZoneParams = DEFAULT_ZONE) -> int:
-    return S.peak_budget(n_frames, zone.grid.n_bins, zone.box)
-
-
-
 PEAK_STRUCT = T.StructType([T.StructField("t_idx", T.IntegerType()), T.StructField("f_idx", T.IntegerType()),
                             T.StructField("power", T.DoubleType()), T.StructField("rank", T.IntegerType())])
 

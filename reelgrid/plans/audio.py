@@ -93,12 +93,13 @@ def spectrograms(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def fingerprint_audio(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per staged file: its landmark list ``(hash, offset_s)`` and count.
 
-    Fingerprints are taken from the decoded audio (downmixed, resampled,
-    normalised); files without audio get an empty list.  Long files are
+    Fingerprints are taken from the conditioned audio, as in
+    ``fingerprint_creatives`` and the whole analysis, so lists and counts of
+    one file agree; files without audio get an empty list.  Long files are
     fingerprinted block by block across tasks.
     """
     out = out_dir or work_path(spark, "fingerprint-blocks")
-    facts, peaks = AB.fingerprint_tables(blobs_of(spark, data_dir), out, conditioning=None)
+    facts, peaks = AB.fingerprint_tables(blobs_of(spark, data_dir), out)
     landmarks = FP.landmark_hashes(FP.pair_peaks(peaks, "path"), "path")
     return FP.collect_fingerprints(landmarks, facts.select("path"), "path")
 

@@ -116,3 +116,31 @@ def test_blocked_conditioning_equals_the_per_asset_chain(spark):
     resampled = AB.conditioned_audio(blobs, location + "-r", block_frames=4, until="resample")
     assert resampled.select("path", "sample_rate", "samples").exceptAll(AU.resample_audio(blobs)).count() == 0
     assert resampled.count() == 5
+
+
+def test_short_assets_are_conditioned_without_a_shuffle(spark):
+    # Every body here fits in one block, so its signal must come straight from the written table.
+    blobs = spark.createDataFrame(_bodies(), "path string, content binary")
+    location = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "short")
+    stored, long = AB.store_split(AB.split_audio(blobs, block_frames=200, condition_steps=2), location)
+    assert long.count() == 0
+    short = stored.where("samples IS NOT NULL")
+    assert short.count() == 5
+    assert "Exchange" not in short._jdf.queryExecution().executedPlan().toString()
+    # Of the conditioned result only the branch of long assets has an exchange.
+    result = AB.conditioned_audio(blobs, location + "-all", block_frames=200)
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Union") < plan.index("Aggregate") and result.count() == 5
+
+
+def test_landmark_pairs_equal_brute_force(spark):
+    from pyspark.sql import Row
+
+    rng = np.random.default_rng(3)
+    peaks = [(int(k), int(t), int(f)) for k, t, f in
+             {(k, t, f) for k, t, f in zip(rng.integers(0, 2, 300), rng.integers(0, 60, 300), rng.integers(0, 2000, 300))}]
+    peaks += [(5, 0, 0), (5, 10, 400), (5, 10, 401), (5, 11, 0), (5, 0, 3)]  # at and just outside the zone's edges
+    got = FP.pair_peaks(spark.createDataFrame([Row(key=k, t_idx=t, f_idx=f) for k, t, f in peaks]))
+    want = sorted((k, t, f, u, g) for k, t, f in peaks for m, u, g in peaks
+                  if k == m and 1 <= u - t <= 10 and abs(g - f) <= 400)
+    assert sorted(tuple(r)[:5] for r in got.collect()) == want and len(want) > 100
