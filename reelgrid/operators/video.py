@@ -54,7 +54,7 @@ def frame_steps(probes: DataFrame) -> DataFrame:
     video_s = rounded_video_seconds()
     step = F.greatest(F.lit(1), F.when(video_s >= LONG_CLIP_S, F.bround(F.col("fps") / 2, 0))
                       .otherwise(F.bround(F.col("fps") / 10, 0)).cast("int"))
-    with_step = plannable.select("path", "frame_count", step.alias("step"))
+    with_step = plannable.select("path", "fps", "frame_count", step.alias("step"))
     n_planned = ((F.col("frame_count") - 1) / F.col("step")).cast("bigint") + 1
     return with_step.withColumn("n_planned", n_planned.cast("int"))
 
@@ -82,6 +82,21 @@ def plan_frames(probes: DataFrame, block_frames: int = PLAN_BLOCK_FRAMES) -> Dat
     return frames.select("path", "frame_index", "step", "n_planned")
 
 
+def recognised_lines(ocr_lines: DataFrame) -> DataFrame:
+    """The lines that hold text; errors and frames without text have none."""
+    return ocr_lines.filter(F.col("error").isNull() & F.col("line_idx").isNotNull()
+                            & F.col("text").isNotNull() & (F.col("text") != ""))
+
+
+def count_ocr_frames(probes: DataFrame, ocr_lines: DataFrame) -> DataFrame:
+    """Per probed video: rounded duration and how many frames show text (0 for a failed probe)."""
+    counts = recognised_lines(ocr_lines).groupBy("path").agg(F.count_distinct("frame_index").alias("_n"))
+    probed = probes.select("path", rounded_video_seconds().alias("video_s"),
+                           (F.col("error").isNull() & (F.col("frame_count") != 0)).alias("_ok"))
+    shown = F.coalesce(F.when(F.col("_ok"), F.col("_n")), F.lit(0))
+    return probed.join(counts, "path", "left").select("path", "video_s", shown.cast("int").alias("n_ocr_frames"))
+
+
 def collect_ocr(ocr_lines: DataFrame) -> DataFrame:
     """Per path: recognised lines per frame, in frame and line order.
 
@@ -93,9 +108,7 @@ def collect_ocr(ocr_lines: DataFrame) -> DataFrame:
     lines, so no separate ``distinct`` shuffles the table first.
     """
     paths = ocr_lines.select("path").distinct()
-    counting = ocr_lines.filter(F.col("error").isNull() & F.col("line_idx").isNotNull()
-                                & F.col("text").isNotNull() & (F.col("text") != ""))
-    per_frame = counting.groupBy("path", "frame_index").agg(
+    per_frame = recognised_lines(ocr_lines).groupBy("path", "frame_index").agg(
         F.array_sort(F.collect_set(F.struct("line_idx", "text", "box", "confidence"))).alias("_lines"))
     per_path = per_frame.groupBy("path").agg(F.array_sort(F.collect_list(F.struct(
         F.col("frame_index"),
@@ -171,6 +184,33 @@ def ocr_gaps(probes: DataFrame, ocr_lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_failed"), zero).alias("n_failed"))
 
 
+def screen_text_spans(probes: DataFrame, ocr_lines: DataFrame, block_frames: int = PLAN_BLOCK_FRAMES) -> DataFrame:
+    """When each on-screen text appears and disappears: one row per unbroken run of planned frames showing it.
+
+    Runs are first found within blocks of ``block_frames`` planned frames, so
+    a text that stands through a long capture is not sorted in one task; runs
+    that touch at a block's edge are then joined.
+    """
+    text = ustrip("text")
+    shown = (ocr_lines.select("path", "frame_index", text.alias("text")).where("text != ''").distinct()
+             .join(frame_steps(probes), "path")
+             .where("frame_index >= 0 AND frame_index < frame_count AND frame_index % step = 0")
+             .withColumn("at", (F.col("frame_index") / F.col("step")).cast("long")))
+    video = ["path", "text", "fps", "frame_count", "step"]
+    place = F.row_number().over(Window.partitionBy("path", "text", "_block").orderBy("at"))
+    runs = (shown.withColumn("_block", F.floor(F.col("at") / block_frames)).withColumn("_run", F.col("at") - place)
+            .groupBy(*video, "_block", "_run").agg(F.min("at").alias("first"), F.max("at").alias("last")))
+    ordered = Window.partitionBy("path", "text").orderBy("first")
+    begins = F.when(F.col("first") == F.lag("last").over(ordered) + 1, 0).otherwise(1)
+    spans = (runs.withColumn("_begins", begins).withColumn("_span", F.sum("_begins").over(ordered))
+             .groupBy(*video, "_span").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    first_frame, last_frame = F.col("first") * F.col("step"), F.col("last") * F.col("step")
+    return spans.select(
+        "path", "text", first_frame.cast("int").alias("first_frame"), last_frame.cast("int").alias("last_frame"),
+        (F.col("last") - F.col("first") + 1).alias("n_frames"), (first_frame / F.col("fps")).alias("start_s"),
+        (F.least(last_frame + F.col("step"), F.col("frame_count")) / F.col("fps")).alias("end_s"))
+
+
 def stripped_texts(ocr_lines: DataFrame) -> DataFrame:
     """Line texts without surrounding white space; empty and null dropped."""
     text = ustrip("text")

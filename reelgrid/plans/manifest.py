@@ -19,7 +19,11 @@ from reelgrid.sources import manifest as MS
 from reelgrid.sources import media as M
 from reelgrid.sources.asset_store import AssetStore
 from reelgrid.sources.tables import (CREATIVES, MEDIA_BLOBS, PROVIDER_SUBTYPES, read_table,
-                                     table_path)
+                                     save_table, table_path, write_large_rows)
+
+# Catalog tables that hold the latest run.
+ASSETS_TABLE = "creative_assets"
+QUARANTINE_TABLE = "creative_quarantine"
 
 
 def creatives_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,15 +137,14 @@ FROM w LEFT JOIN provider_subtypes s ON lower(w.raw_provider) = s.provider
 def ingest_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the manifest and keep one cleaned asset row per URL.
 
-    Rows with a null or blank URL go to a quarantine table with their
-    reason; the assets are written (overwrite) as the assets table, and
-    the result is read back from it.
+    Rows with a null or blank URL go to the catalog table
+    ``creative_quarantine`` with their reason, the assets to
+    ``creative_assets``; each run replaces both.
     """
     out = out_dir or work_path(spark, "ingest")
     creatives = creatives_of(spark, data_dir)
-    A.quarantine_rows(creatives).write.mode("overwrite").parquet(f"{out}/quarantine")
-    A.ingest_manifest(creatives, subtypes_of(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/assets")
-    return spark.read.parquet(f"{out}/assets")
+    save_table(A.quarantine_rows(creatives), QUARANTINE_TABLE, f"{out}/quarantine")
+    return save_table(A.ingest_manifest(creatives, subtypes_of(spark, data_dir)), ASSETS_TABLE, f"{out}/assets")
 
 
 def assets_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,14 +228,18 @@ def scan_media(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.scan_media(creatives_of(spark, data_dir), blobs_of(spark, data_dir))
 
 
-def fetch_media(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct creative URL resolved once against the staged files.
+def fetch_media(spark: SparkSession, data_dir: str, schemes: tuple[str, ...] = ("https",),
+                timeout_s: float = 10.0) -> DataFrame:
+    """Download each distinct creative URL once into a table and return it.
 
-    Found URLs carry their body; missing ones are kept with
-    ``found = false`` and a reason.  ``reelgrid.sources.media.fetch_urls``
-    is the network form of the same step.
+    URLs that cannot be had are kept with ``found = false`` and a reason.
+    Large bodies are stored as files of their own and reported by location.
     """
-    return M.fetch_from_staging(creatives_of(spark, data_dir), blobs_of(spark, data_dir))
+    out = work_path(spark, "media")
+    fetcher = M.UrlFetcher(schemes, timeout_s, folder=f"{out}-files")
+    urls = creatives_of(spark, data_dir).select(F.col("Url").alias("url"))
+    write_large_rows(M.fetch_urls(urls, fetcher), out)
+    return spark.read.parquet(out)
 
 
 ROUTE_MISSING_SQL = f"""
@@ -279,9 +286,6 @@ def duplicate_creatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ result tables
 
-ASSETS_TABLE = "creative_assets"
-
-
 def write_results(spark: SparkSession, data_dir: str, table: str = ASSETS_TABLE,
                   location: str | None = None) -> DataFrame:
     """Store the assets as a catalog table in overwrite mode, twice.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelgrid.session import work_path
+
 # Input tables of the creative-analysis job.
 CREATIVES = "creatives"
 MEDIA_BLOBS = "media_blobs"
@@ -23,6 +25,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def save_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
+    """Replace the catalog table ``name``, rows and schema, by ``df`` and return the stored table.
+
+    The rows go to ``location``, by default a new folder under the shared work
+    folder, so frames that read the table as it was keep working.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").option("path", location or work_path(spark, name)).saveAsTable(name)
+    return spark.table(name)
+
+
 # Row-group size for tables whose rows hold whole signal blocks (megabytes
 # each).  Parquet's vectorized reader never spans a row group, so small
 # groups bound the memory of a read batch however many rows a file holds.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 import tempfile
@@ -165,6 +166,33 @@ def test_file_fetch_needs_explicit_permission(spark):
     assert [r.found for r in denied] == [False] and "not allowed" in denied[0].error
 
 
+def test_fetch_media_downloads_each_url_once_and_keeps_failures(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, size in (("small.mp4", 10), ("large.mp4", (16 << 20) + 5)):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(b"x" * size)
+    urls = [f"file://{folder}/{n}" for n in ("small.mp4", "small.mp4", "large.mp4", "missing.mp4")]
+    made_up = [(u, "US", "edo", "video/mp4", datetime.datetime(2026, 3, 1)) for u in [*urls, None]]
+    spark.createDataFrame(made_up, "Url string, CountryISO2Code string, Provider string, MimeType string, "
+                                   "submitted_at timestamp").write.parquet(f"{folder}/creatives.parquet")
+    got = {r.url.rsplit("/", 1)[1]: r for r in PM.fetch_media(spark, folder, schemes=("file",)).collect()}
+    assert {n: (r.found, r.length) for n, r in got.items()} == {
+        "small.mp4": (True, 10), "large.mp4": (True, (16 << 20) + 5), "missing.mp4": (False, None)}
+    assert bytes(got["small.mp4"].content) == b"x" * 10 and got["missing.mp4"].error
+    stored = got["large.mp4"]
+    assert stored.content is None
+    assert os.path.getsize(stored.location.removeprefix("file://").removeprefix("file:")) == stored.length
+
+
+def test_missing_creatives_skip_the_joins_on_a_path(spark, sf001):
+    plan = PP.assemble_results(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    by_path = [line for line in plan.splitlines() if "Join LeftOuter" in line and "_hash_path" in line]
+    assert "Union" in plan and len(by_path) == 1
+    # The rows that reach this join come from an inner join with the staged files.
+    left_side = plan[plan.index(by_path[0]):].splitlines()[1:]
+    assert "Join Inner" in next(line for line in left_side if "Join" in line)
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -343,3 +371,15 @@ def test_rerun_after_stop_leaves_the_input_log_alone(spark, data_root):
     assert {(r.path, r.stage) for r in appended} == before and len(appended) == len(before)
     assert left == {p for p in before if p[1] == "ocr"}
     assert {(r.path, r.stage) for r in PT.resume_after_stop(spark, sf01).collect()} == before
+
+
+def test_text_spans_join_across_blocks(spark):
+    # A made-up video of 100 frames, planned at every second frame: one text stands from 4 to 20, then at 24.
+    from reelgrid.operators import video as V
+
+    probes = spark.createDataFrame([("v", 4.0, 100, 8, 8, "", 25.0, None)], "path string, fps double, frame_count int, "
+                                   "width int, height int, audio_codec string, container_s double, error string")
+    lines = spark.createDataFrame([("v", i, " Sale ") for i in [*range(4, 21), 24, 98, 98]], "path string, frame_index int, text string")
+    for block in (1, 3, 1000):
+        assert rows(V.screen_text_spans(probes, lines, block)) == [
+            ("v", "Sale", 4, 20, 9, 1.0, 5.5), ("v", "Sale", 24, 24, 1, 6.0, 6.5), ("v", "Sale", 98, 98, 1, 24.5, 25.0)]
