@@ -182,6 +182,19 @@ def test_licenses(spark):
     assert got == {(1, "MIT"), (2, "MIT"), (6, "CC-BY-NC-4.0")}
 
 
+def test_related_licenses_are_told_apart(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+           "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version. ")
+    gpl2, agpl = gnu.format("program", "General", "2"), gnu.format("program", "Affero General", "3")
+    isc = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"
+    want = {gpl2: {"GPL-2.0"}, agpl: {"AGPL-3.0"}, gpl2 + agpl: {"GPL-2.0", "AGPL-3.0"}, gnu.format("program", "General", "3"): {"GPL-3.0"},
+            gnu.format("library", "Lesser General", "2.1"): {"LGPL-2.1"}, "See the GNU General Public License, version 2.": {"GPL-2.0"},
+            isc + ", provided that the above copyright notice and this permission notice appear in all copies.": {"ISC"},
+            "This book is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA-4.0"}}
+    found = licenses.find_licenses(docs(spark, enumerate(want))).collect()
+    assert {t: {r.license for r in found if r.doc_id == i} for i, t in enumerate(want)} == want
+
+
 def test_line_dedup_equals_brute_force(spark):
     random.seed(7)
     rows = [(i, "\n".join(random.choices(["a", "b b", "c c c", "d", "", "e e"], k=random.randint(0, 12)))) for i in range(40)]
