@@ -23,7 +23,10 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told; null texts and those without a letter go."""
+    """Keep the documents whose language can be told; null texts and those without a letter go.
+
+    Where no document has a language label to learn from, all others stay.
+    """
     return language.keep_identified(docs, language.train(docs))
 
 

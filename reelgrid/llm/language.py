@@ -55,6 +55,11 @@ def _buckets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return codes
 
 
+def _lettered(texts: pa.Array) -> np.ndarray:
+    """Whether each text has a letter."""
+    return np.array([any(map(str.isalpha, t.as_py() or "")) for t in texts], dtype=bool)
+
+
 def family_of(language: str) -> str:
     return next((f for f, members in FAMILIES.items() if language in members), language)
 
@@ -104,7 +109,7 @@ class LanguageModel:
             members, mine = [x for x in self.languages if family_of(x) == name], np.flatnonzero(family == i)
             which, sure = self._winner(members, margins[mine])
             names[mine], score[mine] = np.array(members, dtype=object)[which], score[mine] * sure
-        silent = [not any(map(str.isalpha, t.as_py() or "")) for t in texts]
+        silent = ~_lettered(texts)
         names[silent], score[silent] = UNDETERMINED, 0.0
         return names.tolist(), score
 
@@ -195,13 +200,20 @@ def identify(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The documents whose language can be told, with all their columns; the others go."""
+    """The documents whose language can be told, with all their columns; the others go.
+
+    A model that knows no language can judge none: then every document with a
+    letter stays.
+    """
     ship_package(documents.sparkSession)
     at = documents.columns.index(text_col)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_segments(batches, column=at):
-            names, _ = model.predict(part.column(at))
-            yield part.filter(pa.array([n != UNDETERMINED for n in names]))
+            if model.languages:
+                told = np.array(model.predict(part.column(at))[0], dtype=object) != UNDETERMINED
+            else:
+                told = _lettered(part.column(at))
+            yield part.filter(pa.array(told, pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)

@@ -221,3 +221,11 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf0001):
         assert kept.columns == table.columns
     packed = corpus_pipeline.run(spark, sf0001)
     assert 0 < packed.select("doc_id").distinct().count() <= table.count()
+
+
+def test_pipeline_keeps_unlabelled_documents(spark, sf0001, tmp_path):
+    table = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, table, sf0001)
+    assert kept.count() == table.where(F.col("text").rlike(r"\p{L}")).count() > 0
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
