@@ -33,7 +33,7 @@ FAMILIES = {
 UNDETERMINED = "und"
 
 BUCKETS = 1 << 12
-# Rows per language that training reads, about; every language is sampled alike.
+# Rows per language that training reads at most; every language is sampled alike.
 SAMPLE_PER_LANGUAGE = 500
 _FREQUENCY_SCALE = 50.0
 
@@ -135,20 +135,27 @@ def _svm(x: np.ndarray, y: np.ndarray, epochs: int = 12, penalty: float = 1e-4)
 
 def train(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
           id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fit the machines on about ``sample_per_language`` rows of each language in ``labelled``.
+    """Fit the machines on ``sample_per_language`` rows of each language in ``labelled``, or all if it has fewer.
 
-    Rows are drawn by a hash of their id, so the sample is stable.  Rows with
-    a null text or language are not used.  Without any usable row the model
-    knows no language and every prediction is undetermined.
+    Rows are drawn by a hash of id and text, so the sample is stable, null or
+    shared ids do not matter, and a repeated row counts once.  Rows with a null
+    text or language are not used.  Without any usable row the model knows no
+    language and every prediction is undetermined.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
-        (F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 20)) / (1 << 20)).alias("draw"))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row per language
+        F.xxhash64(F.col(id_col).cast("string"), F.col(text_col)).alias("draw"))
+    draws = rows.select("lang", "draw").distinct().checkpoint()
+    counts = {r["lang"]: r["count"] for r in draws.groupBy("lang").count().collect()}  # one row per language
     if not counts:
         return LanguageModel((), (), np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
-    share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, sample_per_language / n)])
+    # Of about twice as many of the lowest draws as are wanted, exactly the lowest are taken.
+    share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, 2 * sample_per_language / n)])
+    lowest = F.slice(F.sort_array(F.collect_list("draw")), 1, sample_per_language)
+    last = (draws.where(F.col("draw") / F.lit(2.0 ** 64) + 0.5 < share[F.col("lang")])
+            .groupBy("lang").agg(F.array_max(lowest).alias("last")).collect())
+    limit = F.create_map(*[c for r in last for c in (F.lit(r["lang"]), F.lit(r["last"]).cast("long"))])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_segments(batches):
@@ -156,10 +163,10 @@ def train(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
             codes = _buckets(data, offsets)
             counts = [np.bincount(codes[a:b], minlength=BUCKETS) for a, b in zip(offsets[:-1], offsets[1:])]
             shares = [(c * (_FREQUENCY_SCALE / max(c[1:].sum(), 1))).astype(np.float32).tobytes() for c in counts]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(shares, pa.binary())], names=["lang", "shares"])
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(shares, pa.binary())], names=["lang", "draw", "shares"])
 
-    sample = rows.where(F.col("draw") < share[F.col("lang")]).select("lang", "text").mapInArrow(
-        count, "lang string, shares binary").toPandas()
+    sample = (rows.where(F.col("draw") <= limit[F.col("lang")]).dropDuplicates(["lang", "draw"])
+              .mapInArrow(count, "lang string, draw long, shares binary").toPandas().sort_values(["lang", "draw"]))
     x = np.stack([np.frombuffer(s, np.float32) for s in sample["shares"]]) if len(sample) else np.zeros((0, BUCKETS))
     x[:, :1] = 0
     languages = tuple(sorted(set(sample["lang"])))

@@ -229,3 +229,11 @@ def test_pipeline_keeps_unlabelled_documents(spark, sf0001, tmp_path):
     assert kept.count() == table.where(F.col("text").rlike(r"\p{L}")).count() > 0
     table.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+
+def test_language_sample_is_bounded_whatever_the_ids(spark, monkeypatch):
+    read, fit = [], language._svm
+    monkeypatch.setattr(language, "_svm", lambda x, y: read.append(len(y)) or fit(x, y))
+    rows = [(None if i % 3 else 7, f"{w} {i}", w) for i in range(900) for w in ("the", "der")] + [(8, "the same", "the")] * 900
+    language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_per_language=50)
+    assert read == [100]
