@@ -231,18 +231,24 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     def fragments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_segments(batches):
             sets = shingle_sets(part.column(1), words)
-            keys = np.repeat(_keys(sets), COUNTED_FRAGMENTS)
+            keys, copies = (np.repeat(x, COUNTED_FRAGMENTS) for x in (_keys(sets), part.column(2).to_numpy()))
             pieces = [s[a:b] for s in sets for cut in [np.searchsorted(_cut(s, COUNTED_FRAGMENTS), np.arange(COUNTED_FRAGMENTS + 1))]
                       for a, b in zip(cut[:-1], cut[1:])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(np.tile(np.arange(COUNTED_FRAGMENTS, dtype=np.int32), len(sets))),
+                [pa.array(keys), pa.array(copies), pa.array(np.tile(np.arange(COUNTED_FRAGMENTS, dtype=np.int32), len(sets))),
                  pa.array(np.repeat([len(s) for s in sets], COUNTED_FRAGMENTS)), _lists(pieces)],
-                names=["key", "fragment", "n", "grams"])
+                names=["key", "copy", "fragment", "n", "grams"])
 
     place = work_path(spark, "fragments")
-    (texts.join(met, "id", "left_semi")
-     .mapInArrow(fragments, "key long, fragment int, n long, grams array<long>").write.parquet(place))
+    (texts.join(met, "id", "left_semi").withColumn("copy", F.monotonically_increasing_id())
+     .mapInArrow(fragments, "key long, copy long, fragment int, n long, grams array<long>").write.parquet(place))
     grams = spark.read.parquet(place)
+    # Rows that share an id bring a set more than once; its n-grams count once.
+    repeated = (grams.where("fragment = 0").groupBy("key").agg(F.min("copy").alias("first"), F.max("copy").alias("last"))
+                .where("first < last").select("key", "first").checkpoint())
+    if not repeated.isEmpty():
+        grams = grams.join(bounded_broadcast(repeated), "key", "left").where("first is null or copy = first").drop("first")
+    grams = grams.drop("copy")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of ``pairs`` (a, b) that reach the threshold: partial overlaps, summed per pair."""

@@ -237,3 +237,14 @@ def test_language_sample_is_bounded_whatever_the_ids(spark, monkeypatch):
     rows = [(None if i % 3 else 7, f"{w} {i}", w) for i in range(900) for w in ("the", "der")] + [(8, "the same", "the")] * 900
     language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_per_language=50)
     assert read == [100]
+
+
+def test_repeated_rows_do_not_link_other_documents(spark):
+    random.seed(8)
+    rows = []
+    for i in range(0, 120, 2):
+        words = [f"w{random.randrange(10 ** 6)}" for _ in range(100)]  # 97 runs of four words
+        other = [w + "x" if k in (30, 60) else w for k, w in enumerate(words)]  # 89 of them: a similarity of 0.848
+        rows += [(i, " ".join(words)), (i + 1, " ".join(other))]
+    found = ngram_join.jaccard_components(docs(spark, rows + rows), 4, 85).collect()
+    assert len(found) == 240 and all(r.component_id == r.doc_id for r in found)
