@@ -10,8 +10,9 @@ removing: each line gets the name of the run that begins with it and reaches
 an interval of suffixes with that common prefix; those that overlap make up
 the maximal repeated passages.  All copies but the first are removed.
 
-Names are built inside documents.  One aggregate finds the first copy of each
-name, so a passage in a third of all documents costs one row per task.
+Names are built inside documents; every row of the table is one.  One
+aggregate finds the first copy of each name, so a passage in a third of all
+documents costs one row per task.
 """
 
 from __future__ import annotations
@@ -31,58 +32,60 @@ def _name(*parts: Column) -> Column:
     return F.struct(F.xxhash64(*parts).alias("x"), F.xxhash64(F.lit(7), *parts).alias("y"))
 
 
-def _passages(documents: DataFrame, min_words: int, id_col: str, text_col: str) -> DataFrame:
-    """``id``, first and last line number, and name of every shortest run of at least ``min_words`` words."""
-    lines = (documents.where(F.length(text_col) > 0)
-             .select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
-             .select("id", "at", F.regexp_count("line", F.lit(r"\S+")).cast("long").alias("words"), _name(F.col("line")).alias("n0"))
+def _passages(documents: DataFrame, min_words: int) -> DataFrame:
+    """``id``, ``key``, first and last line number, and name of every shortest run of at least ``min_words`` words."""
+    lines = (documents.where(F.length("text") > 0)
+             .select("id", "key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+             .select("id", "key", "at", F.regexp_count("line", F.lit(r"\S+")).cast("long").alias("words"), _name(F.col("line")).alias("n0"))
              .where("words > 0"))
-    document = Window.partitionBy("id").orderBy("at")
+    document = Window.partitionBy("key").orderBy("at")
     lines = lines.withColumn("until", F.sum("words").over(document))
     levels = min_words.bit_length()  # every line has a word, so a run has at most min_words lines
     for k in range(1, levels):
         lines = lines.withColumn(f"n{k}", _name(F.col(f"n{k - 1}"), F.lead(f"n{k - 1}", 1 << k - 1).over(document)))
     begun = F.array(*[f"n{k}" for k in range(levels)])
     ended = F.array(*[F.lag(f"n{k}", (1 << k) - 1).over(document) for k in range(levels)])
-    lines = lines.select("id", "at", "words", "until", (F.col("until") - F.col("words")).alias("before"),
+    lines = lines.select("id", "key", "at", "words", "until", (F.col("until") - F.col("words")).alias("before"),
                          begun.alias("begun"), ended.alias("ended"))
-    forward = Window.partitionBy("id").orderBy("before").rangeBetween(0, min_words - 1)
-    backward = Window.partitionBy("id").orderBy("until").rangeBetween(1 - min_words, 0)
+    forward = Window.partitionBy("key").orderBy("before").rangeBetween(0, min_words - 1)
+    backward = Window.partitionBy("key").orderBy("until").rangeBetween(1 - min_words, 0)
     here = F.struct("at", "begun", "ended")
     runs = lines.select(
-        "id",
+        "id", "key",
         F.struct(here.alias("first"), F.last(here).over(forward).alias("last"),
                  F.count("*").over(forward).alias("n"), F.sum("words").over(forward).alias("words")).alias("ahead"),
         F.struct(F.first(here).over(backward).alias("first"), here.alias("last"),
                  F.count("*").over(backward).alias("n"), F.sum("words").over(backward).alias("words")).alias("behind"),
-    ).select("id", F.explode(F.array("ahead", "behind")).alias("run"))
+    ).select("id", "key", F.explode(F.array("ahead", "behind")).alias("run"))
     level = F.length(F.bin("run.n")) - 1
     return runs.where(F.col("run.words") >= min_words).select(
-        "id", F.col("run.first.at").alias("first"), F.col("run.last.at").alias("last"),
+        "id", "key", F.col("run.first.at").alias("first"), F.col("run.last.at").alias("last"),
         _name(F.col("run.n"), F.get("run.first.begun", level), F.get("run.last.ended", level)).alias("name"))
 
 
-def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """``id``, ``first`` and ``last``: the line ranges (from 0) that repeat an earlier passage, at their full length.
+def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``key``, ``first`` and ``last``: the line ranges (from 0) that repeat an earlier passage, at their full length.
 
-    Earlier means in a document of smaller id or further up in the same one.
-    Only lines with a word are compared; blank ones inside a passage belong
-    to it.  Null and empty texts have no passage.
+    ``documents`` has ``id``, ``text`` and ``key``, which is different in every
+    row.  Earlier means in a document of smaller id, with null the smallest; of
+    equal id and smaller key; or further up in the same one.  Only lines with a
+    word are compared; blank ones inside a passage belong to it.  Null and
+    empty texts have no passage.
     """
-    passages = _passages(documents, min_words, id_col, text_col)
-    first = (passages.groupBy("name").agg(F.min(F.struct("id", "first", "last")).alias("source"), F.count("*").alias("n"))
+    passages = _passages(documents, min_words)
+    first = (passages.groupBy("name").agg(F.min(F.struct("id", "key", "first", "last")).alias("source"), F.count("*").alias("n"))
              .where("n > 1").select("name", "source"))
-    same = F.col("id") == F.col("source.id")
+    # With the id, which the key implies, both sides of the join read the same columns, so the lines are dealt out once.
+    same = (F.col("key") == F.col("source.key")) & F.col("id").eqNullSafe(F.col("source.id"))
     # Where a passage overlaps its own first copy, that copy stays whole.
     copies = (passages.join(first, "name").where(~same | (F.col("first") > F.col("source.first")))
-              .select("id", F.when(same, F.greatest("first", F.col("source.last") + 1)).otherwise(F.col("first")).alias("first"), "last")
+              .select("key", F.when(same, F.greatest("first", F.col("source.last") + 1)).otherwise(F.col("first")).alias("first"), "last")
               .where(F.col("first") <= F.col("last")).distinct())
-    ordered = Window.partitionBy("id").orderBy("first", "last")
+    ordered = Window.partitionBy("key").orderBy("first", "last")
     reach = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     return (copies.withColumn("new", F.coalesce((F.col("first") > reach + 1).cast("int"), F.lit(1)))
             .withColumn("passage", F.sum("new").over(ordered))
-            .groupBy("id", "passage").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("passage"))
+            .groupBy("key", "passage").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("passage"))
 
 
 def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
@@ -90,15 +93,18 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, id_
     """The documents with every later copy of a passage cut out of ``text_col``; all rows and columns stay.
 
     A document that consists of later copies alone is left with an empty text.
+    Every row is a document of its own, also where ids repeat or are null.
     """
     spark = documents.sparkSession
+    store = work_path(spark, "rows")
+    documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")).write.parquet(store)
+    rows = spark.read.parquet(store)  # written, so that the keys stay
     store = work_path(spark, "passages")
-    (repeated_passages(documents, min_words, id_col, text_col)
-     .groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("cuts")).write.parquet(store))
+    (repeated_passages(rows.select("key", F.col(f"row.{id_col}").alias("id"), F.col(f"row.{text_col}").alias("text")), min_words)
+     .groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("cuts")).write.parquet(store))
     cuts = bounded_broadcast(spark.read.parquet(store))
-    rows = documents.select(F.struct("*").alias("row"))
     kept = F.filter(F.split(F.col(f"row.{text_col}"), "\n"),
                     lambda line, i: ~F.exists("cuts", lambda c: i.between(c["first"], c["last"])))
     text = F.when(F.col("cuts").isNull(), F.col(f"row.{text_col}")).otherwise(F.array_join(kept, "\n"))
-    return (rows.join(cuts, F.col(f"row.{id_col}") == F.col("id"), "left")
+    return (rows.join(cuts, "key", "left")
             .select(F.col("row").withField(text_col, text).alias("row")).select("row.*"))

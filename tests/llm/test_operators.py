@@ -248,3 +248,10 @@ def test_repeated_rows_do_not_link_other_documents(spark):
         rows += [(i, " ".join(words)), (i + 1, " ".join(other))]
     found = ngram_join.jaccard_components(docs(spark, rows + rows), 4, 85).collect()
     assert len(found) == 240 and all(r.component_id == r.doc_id for r in found)
+
+
+def test_line_dedup_takes_every_row_as_a_document(spark):
+    passage = "a b c\nd e f\ng h i"
+    rows = [(None, passage + "\ny"), (None, "z\n" + passage), (1, passage), (1, passage), (2, "x\n" + passage)]
+    got = line_dedup.drop_repeated_passages(docs(spark, rows), 7).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, passage + "\ny"), (0, "z"), (1, ""), (1, ""), (2, "x")]
