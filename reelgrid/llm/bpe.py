@@ -6,7 +6,9 @@ still earlier one further right, and so on; the merge list therefore fixes how
 far such a chain can reach.  ``MergeTable.lookahead`` is that reach in bytes.
 The encoder holds a window of a few times the lookahead, emits every token
 that ends before it, and never looks back, so a word of any length takes
-constant memory.  Decoding feeds the tokens' bytes to an incremental UTF-8
+constant memory.  Long parts of a text and those with an apostrophe or wide
+white space go this way; ordinary words are merged whole, many at a time,
+which gives the same ids in less time.  Decoding feeds the tokens' bytes to an incremental UTF-8
 decoder.  Both give the ids and texts of the ``tokenizers`` library.
 """
 
