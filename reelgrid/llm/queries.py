@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgrid.llm import (bpe, embedding_dups, language, licenses, line_dedup, ngram_join, packing,
-                          secret_scan, top_k, url_filter)
+from reelgrid.llm import (bpe, centroids, embedding_dups, fill_in_middle, language, licenses, line_dedup, ngram_join,
+                          packing, secret_scan, top_k, url_filter, web_archives)
+from reelgrid.session import work_path
 from reelgrid.sources.tables import read_table
 
 # Host and path lists as an acceptance policy would hold them; the longest fitting rule decides.
@@ -98,3 +99,27 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the later copies of repeated passages."""
     return line_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents")).select("doc_id", "text")
+
+
+def rearrange_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: how it was cut, and digests of the new text and of the one rebuilt from it."""
+    moved = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"), seed=7)
+    text, form = F.col("transformed"), F.col("form")
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(text, 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restore(text, form), 256).alias("restored_sha256"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives, and what the archives then hold of each."""
+    pages = read_table(spark, data_dir, "pages")
+    records = web_archives.read_records(web_archives.write_pages(pages, work_path(spark, "archives")), payloads=False)
+    page = lambda name: web_archives.page_id(F.col(name)).cast(pages.schema["page_id"].dataType)
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          page("refers_to").alias("refers_to"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors in 40 clusters, with a digest of each one's centroid."""
+    clustered = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"), clusters=40, passes=5)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
