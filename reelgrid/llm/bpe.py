@@ -38,9 +38,11 @@ _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WIDE_GAP = re.compile(f" (?:[{_WHITE}]|\\Z)")
 _CUT = re.compile(f"(?= [^{_WHITE}])")
 
-# Encoded parts that a worker remembers, in each of two generations, and their greatest length.
-CACHED_PARTS = 1 << 19
+# Memory for the encoded parts that a worker remembers, in each of two generations, and their greatest length.
+CACHE_BYTES = 40 << 20
 CACHED_CHARS = 48
+# What Python keeps for a remembered part besides its characters and ids.
+PART_BYTES = 180
 NO_MERGE = np.int32(2**31 - 1)
 
 
@@ -196,23 +198,25 @@ class MergeTable:
 class PartCache:
     """Packed 32-bit ids of the parts that texts are cut into; parts seen lately are remembered.
 
-    ``encode_parts`` gets the unknown parts of many texts at once.
+    ``encode_parts`` gets the unknown parts of many texts at once.  Two
+    generations of at most ``cache_bytes`` each are held.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], list[bytes]]):
-        self._encode_parts = encode_parts
+    def __init__(self, encode_parts: Callable[[list[str]], list[bytes]], cache_bytes: int = CACHE_BYTES):
+        self._encode_parts, self._most, self._size = encode_parts, cache_bytes, 0
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[list[str]]) -> list[bytes]:
-        if len(self._known) > CACHED_PARTS:
-            self._known, self._older = {}, self._known
+        if self._size > self._most:
+            self._known, self._older, self._size = {}, self._known, 0
         known, older = self._known, self._older
         unknown = set().union(*texts) - known.keys()
         back = unknown & older.keys()
         known.update((part, older[part]) for part in back)
         fresh = list(unknown - back)
         known.update(zip(fresh, self._encode_parts(fresh)))
+        self._size += sum(PART_BYTES + len(part) + len(known[part]) for part in unknown if len(part) <= CACHED_CHARS)
         ids = [b"".join(map(known.__getitem__, parts)) for parts in texts]
         for part in fresh:
             if len(part) > CACHED_CHARS:
@@ -318,9 +322,13 @@ def decode_ids(table: MergeTable, ids: np.ndarray, step: int = 1 << 14) -> str:
     return "".join([*texts, decoder.decode(b"", final=True)])
 
 
-def encode(documents: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(documents: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
+           decoded: bool = False) -> DataFrame:
     """One row per document: ``id_col`` and ``tokens``, the ids of its whole text.
 
+    With ``decoded`` the same pass decodes them again, into a column of that
+    name, so that a check of the round trip needs no second set of workers.
+
     ``definition`` is the content of the tokenizer's JSON file, so workers need
     no copy of the file.  A null text is encoded as an empty one: no tokens.
     """
@@ -332,10 +340,14 @@ def encode(documents: DataFrame, definition: str, id_col: str = "doc_id", text_c
             ids = encoder.encode([t or "" for t in part.column(1).to_pylist()])
             offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-            yield pa.RecordBatch.from_arrays([part.column(0), tokens], names=[id_col, "tokens"])
+            columns = {id_col: part.column(0), "tokens": tokens}
+            if decoded:
+                columns["decoded"] = pa.array([decode_ids(encoder.table, np.frombuffer(x, np.int32)) for x in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
     source = documents.select(F.col(id_col), F.col(text_col).cast("string").alias(text_col))
-    return source.mapInArrow(run, f"`{id_col}` {source.schema[id_col].dataType.simpleString()}, tokens array<int>")
+    kind = source.schema[id_col].dataType.simpleString()
+    return source.mapInArrow(run, f"`{id_col}` {kind}, tokens array<int>" + ", decoded string" * decoded)
 
 
 def decode(encoded: DataFrame, definition: str, tokens_col: str = "tokens", text_col: str = "decoded") -> DataFrame:

@@ -19,8 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgrid.functions.joins import bounded_broadcast
 from reelgrid.llm.components import connected_components, local_roots
-from reelgrid.session import ship_package
+from reelgrid.session import ship_package, work_path
 
 # Vectors per packed group, and rows of one group compared at a time.
 GROUP_ROWS = 4096
@@ -69,13 +70,20 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_
     ``cosine``.  ``component_id`` is the smallest id reachable by links and
     ``kept`` marks the vector that has it.  A vector that is null, empty,
     zero or holds a null or non-finite component links with nothing; one of
-    another length only with its like.
+    another length only with its like.  Every row is a vector of its own, also
+    where ids repeat or are null; where no vector of a group has an id,
+    ``component_id`` is null and one of them is kept.
     """
-    ship_package(vectors.sparkSession)
+    spark = vectors.sparkSession
+    ship_package(spark)
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     v = F.col(vector_col).cast("array<double>")
     usable = F.coalesce(F.forall(v, finite) & F.exists(v, lambda x: x != 0), F.lit(False))
-    valid = vectors.where(usable).select(F.col(id_col).alias("id"), F.col(vector_col).alias("v"))
+    store = work_path(spark, "vectors")
+    vectors.select(F.col(id_col).alias("name"), F.monotonically_increasing_id().alias("id"),
+                   F.when(usable, F.col(vector_col)).alias("v")).write.parquet(store)
+    rows = spark.read.parquet(store)  # written, so that the row numbers stay
+    valid = rows.where("v IS NOT NULL").select("id", "v")
     single = vectors.schema[vector_col].dataType.elementType.simpleString() == "float"
     kind = "f4" if single else "f8"
     n = max(1, -(-valid.count() // GROUP_ROWS))
@@ -116,7 +124,15 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_
     found = (meetings.groupBy("i", "j", "dims").applyInPandas(compare, "id long, links long, root long").checkpoint())
     links = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     member = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    return (vectors.select(F.col(id_col).alias("id")).join(links, "id", "left").join(member, "id", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component", "id").alias("component_id"))
-            .withColumn("kept", F.col(id_col) == F.col("component_id")))
+    named = (rows.select("id", "name").join(links, "id", "left").join(member, "id", "left")
+             .withColumn("component", F.coalesce("component", "id")))
+    # Written first: Spark can split a hot component in a join of plain tables, not in one with an aggregate.
+    store = work_path(spark, "components")
+    (member.join(rows.select("id", "name"), "id").groupBy("component").agg(F.min("name").alias("first")).write.parquet(store))
+    joined = named.join(bounded_broadcast(spark.read.parquet(store)), "component", "left")
+    linked = F.col("n_links").isNotNull()
+    return joined.select(
+        F.col("name").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.when(linked, F.col("first")).otherwise(F.col("name")).alias("component_id"),
+        F.coalesce(F.col("name") == F.when(linked, F.col("first")).otherwise(F.col("name")),
+                   F.col("first").isNull() & (F.col("id") == F.col("component"))).alias("kept"))

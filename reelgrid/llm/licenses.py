@@ -106,7 +106,8 @@ def find_licenses(documents: DataFrame, templates: Sequence[tuple[str, str]] = T
     to the notice begins; ``containment`` is the greatest share of a notice's
     word shingles found there.  Words that fit several templates count for the
     best one only.  Case and punctuation do not count.  Null and empty texts
-    hold no license.  A template has at least five words.
+    hold no license.  Rows that share an id, or have none, are documents of
+    their own.  A template has at least five words.
     """
     notices = documents.sparkSession.createDataFrame(list(templates), "license string, notice string").select(
         "license", _words(F.col("notice")).alias("words"))
@@ -116,7 +117,8 @@ def find_licenses(documents: DataFrame, templates: Sequence[tuple[str, str]] = T
     values = known.agg(*[F.collect_set(b).alias(b) for b in [*bands, "head"]]).first()  # a few hundred hashes
     reach = max(len(notice.split()) for _, notice in templates) * 2
 
-    texts = documents.where(F.length(text_col) > 0).select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words"))
+    texts = documents.where(F.length(text_col) > 0).select(
+        F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row")).alias("id"), _words(F.col(text_col)).alias("words"))
     # Common words alone can fill a band; a notice also has a shingle in common with its template.
     hits = (_windows(texts, STEP).where(reduce(or_, [F.col(b).isin(values[b]) for b in bands]))
             .where(F.col("head").isin(values["head"]) | F.col("tail").isin(values["head"])))
@@ -138,4 +140,4 @@ def find_licenses(documents: DataFrame, templates: Sequence[tuple[str, str]] = T
     return (near.join(F.broadcast(rivals), "head").select("id", "at", best.alias("best")).where(F.col("best").isNotNull())
             .groupBy("id", F.col("best.license").alias("license"))
             .agg(F.min("at").alias("first_word"), F.max("best.share").alias("containment"))
-            .withColumnRenamed("id", id_col))
+            .select(F.col("id.id").alias(id_col), "license", "first_word", "containment"))

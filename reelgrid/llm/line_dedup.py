@@ -3,16 +3,16 @@
 The corpus is read as sequences of line ids, one sequence per document.
 Prefix doubling names the runs of 1, 2, 4, ... lines that start at each
 position from two names of half the length, as in the construction of a
-suffix array; two overlapping names then identify a run of any length.
-Suffixes need telling apart only as deep as the shortest passage worth
-removing: each line gets the name of the run that begins with it and reaches
-``min_words`` words, and of the one that ends with it.  Runs of one name are
-an interval of suffixes with that common prefix; those that overlap make up
-the maximal repeated passages.  All copies but the first are removed.
-
-Names are built inside documents; every row of the table is one.  One
-aggregate finds the first copy of each name, so a passage in a third of all
-documents costs one row per task.
+suffix array.  Suffixes need telling apart only as deep as the shortest
+passage worth removing: from each line the names are put together to the run
+that begins there and reaches ``min_words`` words, and to the one that ends
+there.  Runs of one name are an interval of suffixes with that common prefix;
+those that overlap make up the maximal repeated passages.  All copies but the
+first are removed.
+
+Names are built inside each document's row, so lines are never shuffled.  One
+aggregate finds the first copy of each name; Spark splits a passage that a
+third of all documents hold over many tasks of the join that follows.
 """
 
 from __future__ import annotations
@@ -27,40 +27,46 @@ from reelgrid.session import work_path
 MIN_WORDS = 50
 
 
-def _name(*parts: Column) -> Column:
-    """One name for a sequence of names: two independent 64-bit hashes."""
-    return F.struct(F.xxhash64(*parts).alias("x"), F.xxhash64(F.lit(7), *parts).alias("y"))
+def _joined(a: Column, b: Column) -> list[Column]:
+    """Name (two independent 64-bit hashes) and words of a run followed by another."""
+    return [(a["w"] + F.coalesce(b["w"], F.lit(0))).alias("w"), F.xxhash64(a["x"], b["x"]).alias("x"), F.xxhash64(a["y"], F.lit(7), b["y"]).alias("y")]
 
 
 def _passages(documents: DataFrame, min_words: int) -> DataFrame:
-    """``id``, ``key``, first and last line number, and name of every shortest run of at least ``min_words`` words."""
-    lines = (documents.where(F.length("text") > 0)
-             .select("id", "key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .select("id", "key", "at", F.regexp_count("line", F.lit(r"\S+")).cast("long").alias("words"), _name(F.col("line")).alias("n0"))
-             .where("words > 0"))
-    document = Window.partitionBy("key").orderBy("at")
-    lines = lines.withColumn("until", F.sum("words").over(document))
+    """``id``, ``key``, first and last line number, and name (x, y) of every shortest run of at least ``min_words`` words."""
+    line = lambda text, at: F.struct(F.regexp_count(text, F.lit(r"\S+")).alias("w"), F.xxhash64(text).alias("x"),
+                                     F.xxhash64(F.lit(7), text).alias("y"), at.alias("at"))
+    rows = (documents.where(F.length("text") >= 2 * min_words - 1)
+            .select("id", "key", F.filter(F.transform(F.split("text", "\n"), line), lambda s: s["w"] > 0).alias("n0")))
     levels = min_words.bit_length()  # every line has a word, so a run has at most min_words lines
     for k in range(1, levels):
-        lines = lines.withColumn(f"n{k}", _name(F.col(f"n{k - 1}"), F.lead(f"n{k - 1}", 1 << k - 1).over(document)))
-    begun = F.array(*[f"n{k}" for k in range(levels)])
-    ended = F.array(*[F.lag(f"n{k}", (1 << k) - 1).over(document) for k in range(levels)])
-    lines = lines.select("id", "key", "at", "words", "until", (F.col("until") - F.col("words")).alias("before"),
-                         begun.alias("begun"), ended.alias("ended"))
-    forward = Window.partitionBy("key").orderBy("before").rangeBetween(0, min_words - 1)
-    backward = Window.partitionBy("key").orderBy("until").rangeBetween(1 - min_words, 0)
-    here = F.struct("at", "begun", "ended")
-    runs = lines.select(
-        "id", "key",
-        F.struct(here.alias("first"), F.last(here).over(forward).alias("last"),
-                 F.count("*").over(forward).alias("n"), F.sum("words").over(forward).alias("words")).alias("ahead"),
-        F.struct(F.first(here).over(backward).alias("first"), here.alias("last"),
-                 F.count("*").over(backward).alias("n"), F.sum("words").over(backward).alias("words")).alias("behind"),
-    ).select("id", "key", F.explode(F.array("ahead", "behind")).alias("run"))
-    level = F.length(F.bin("run.n")) - 1
-    return runs.where(F.col("run.words") >= min_words).select(
-        "id", "key", F.col("run.first.at").alias("first"), F.col("run.last.at").alias("last"),
-        _name(F.col("run.n"), F.get("run.first.begun", level), F.get("run.last.ended", level)).alias("name"))
+        half = f"n{k - 1}"
+        rows = rows.withColumn(f"n{k}", F.transform(half, lambda s, i: F.struct(*_joined(s, F.get(half, i + (1 << k - 1))))))
+
+    # From each line, the longest runs that stay below min_words, put together from the longest names down.
+    none = F.struct(F.lit(0).alias("w"), F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y"), F.lit(0).alias("n"))
+    rows = rows.withColumns({"ahead": F.transform("n0", lambda _: none), "behind": F.transform("n0", lambda _: none)})
+    for k in reversed(range(levels)):
+        def grown(run: Column, more: Column) -> Column:
+            longer = F.struct(*_joined(run, more), (run["n"] + (1 << k)).alias("n"))
+            return F.when(more.isNotNull() & (run["w"] + more["w"] < min_words), longer).otherwise(run)
+
+        rows = rows.withColumns({
+            "ahead": F.transform("ahead", lambda run, i: grown(run, F.get(f"n{k}", i + run["n"]))),
+            "behind": F.transform("behind", lambda run, i: grown(run, F.get(f"n{k}", i - run["n"] - (1 << k) + 1)))})
+
+    def closed(runs: str, step: int) -> Column:
+        """The runs with the one line more that takes them to min_words; without such a line, ``at`` is null."""
+        def close(run: Column, i: Column) -> Column:
+            here, end = F.get("n0", i), F.get("n0", i + step * run["n"])
+            first, last = (here, end) if step > 0 else (end, here)
+            _, x, y = _joined(run, end)
+            # When every line on that side is used up, there is no such run.
+            return F.struct(first["at"].alias("first"), last["at"].alias("last"), F.xxhash64(F.lit(step), x).alias("x"), F.xxhash64(F.lit(step), y).alias("y"))
+        return F.transform(runs, close)
+
+    runs = F.filter(F.concat(closed("ahead", 1), closed("behind", -1)), lambda r: r["first"].isNotNull() & r["last"].isNotNull())
+    return rows.select("id", "key", F.inline(runs))
 
 
 def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -72,13 +78,18 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     word are compared; blank ones inside a passage belong to it.  Null and
     empty texts have no passage.
     """
-    passages = _passages(documents, min_words)
-    first = (passages.groupBy("name").agg(F.min(F.struct("id", "key", "first", "last")).alias("source"), F.count("*").alias("n"))
-             .where("n > 1").select("name", "source"))
-    # With the id, which the key implies, both sides of the join read the same columns, so the lines are dealt out once.
-    same = (F.col("key") == F.col("source.key")) & F.col("id").eqNullSafe(F.col("source.id"))
+    spark = documents.sparkSession
+    store = work_path(spark, "runs")
+    _passages(documents, min_words).write.parquet(store)
+    passages = spark.read.parquet(store)
+    # Written as well: Spark can split a hot name in a join of plain tables, not in one with an aggregate.
+    store = work_path(spark, "first-copies")
+    (passages.groupBy("x", "y").agg(F.min(F.struct("id", "key", "first", "last")).alias("source"), F.count("*").alias("n"))
+     .where("n > 1").select("x", "y", "source").write.parquet(store))
+    first = bounded_broadcast(spark.read.parquet(store))
+    same = F.col("key") == F.col("source.key")
     # Where a passage overlaps its own first copy, that copy stays whole.
-    copies = (passages.join(first, "name").where(~same | (F.col("first") > F.col("source.first")))
+    copies = (passages.join(first, ["x", "y"]).where(~same | (F.col("first") > F.col("source.first")))
               .select("key", F.when(same, F.greatest("first", F.col("source.last") + 1)).otherwise(F.col("first")).alias("first"), "last")
               .where(F.col("first") <= F.col("last")).distinct())
     ordered = Window.partitionBy("key").orderBy("first", "last")
@@ -101,10 +112,15 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, id_
     rows = spark.read.parquet(store)  # written, so that the keys stay
     store = work_path(spark, "passages")
     (repeated_passages(rows.select("key", F.col(f"row.{id_col}").alias("id"), F.col(f"row.{text_col}").alias("text")), min_words)
-     .groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("cuts")).write.parquet(store))
-    cuts = bounded_broadcast(spark.read.parquet(store))
-    kept = F.filter(F.split(F.col(f"row.{text_col}"), "\n"),
-                    lambda line, i: ~F.exists("cuts", lambda c: i.between(c["first"], c["last"])))
+     .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("cuts")).write.parquet(store))
+    cuts, lines = bounded_broadcast(spark.read.parquet(store)), F.split(F.col(f"row.{text_col}"), "\n")
+
+    def between(i: Column) -> Column:
+        """The lines between one cut and the next."""
+        begin = F.coalesce(F.get("cuts", i - 1)["last"] + 1, F.lit(0))
+        return F.slice("lines", begin + 1, F.coalesce(F.get("cuts", i)["first"], F.size("lines")) - begin)
+
+    kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size("cuts")), between))
     text = F.when(F.col("cuts").isNull(), F.col(f"row.{text_col}")).otherwise(F.array_join(kept, "\n"))
-    return (rows.join(cuts, "key", "left")
+    return (rows.join(cuts, "key", "left").withColumn("lines", F.when(F.col("cuts").isNotNull(), lines))
             .select(F.col("row").withField(text_col, text).alias("row")).select("row.*"))

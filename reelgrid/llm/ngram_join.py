@@ -193,26 +193,29 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
 
     Two documents link when their distinct ``words``-word runs have a Jaccard
     similarity of at least ``percent`` hundredths.  ``component_id`` is the
-    smallest id reachable by links, the document's own included.  Null, empty
-    and blank texts have no runs and link with nothing.  Sets are compared by
-    64-bit hashes.
+    smallest id reachable by links, the document's own included; null ids count
+    only for their links, so it is null where no document of a group has an id.
+    Null, empty and blank texts have no runs and link with nothing.  Sets are
+    compared by 64-bit hashes.
     """
     spark = documents.sparkSession
     ship_package(spark)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = texts.withColumn("mark", F.xxhash64("text"))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_segments(batches):
             sets = shingle_sets(part.column(1), words)
             values, least = zip(*[signatures(s, percent) for s in sets])
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(_keys(sets)),
-                 pa.array(least, pa.int64()), _lists(list(values))], names=["id", "n", "key", "least", "signatures"])
+                [part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(_keys(sets)),
+                 pa.array(least, pa.int64()), _lists(list(values))], names=["id", "mark", "n", "key", "least", "signatures"])
 
     store = work_path(spark, "signatures")
-    texts.mapInArrow(sign, "id long, n long, key long, least long, signatures array<long>").write.parquet(store)
+    texts.mapInArrow(sign, "id long, mark long, n long, key long, least long, signatures array<long>").write.parquet(store)
     signed = spark.read.parquet(store)
-    classes = signed.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("least").alias("least"))
+    classes = signed.where("n > 0").groupBy("key").agg(
+        F.min("id").alias("id"), F.min(F.struct("id", "mark")).alias("one"), F.first("n").alias("n"), F.first("least").alias("least"))
 
     # Classes that share a fragment with another class.
     entries = signed.select("key", F.explode("signatures").alias("signature"))
@@ -226,12 +229,12 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     shared = shared.drop("least").join(able.select("key"), "key").checkpoint()
 
     # Their n-grams, by fragment of the order.
-    met = bounded_broadcast(classes.join(shared.select("key").distinct(), "key").select("id").checkpoint())
+    met = bounded_broadcast(classes.join(shared.select("key").distinct(), "key").select("one.*").checkpoint())
 
     def fragments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_segments(batches):
             sets = shingle_sets(part.column(1), words)
-            keys, copies = (np.repeat(x, COUNTED_FRAGMENTS) for x in (_keys(sets), part.column(2).to_numpy()))
+            keys, copies = (np.repeat(x, COUNTED_FRAGMENTS) for x in (_keys(sets), part.column(3).to_numpy()))
             pieces = [s[a:b] for s in sets for cut in [np.searchsorted(_cut(s, COUNTED_FRAGMENTS), np.arange(COUNTED_FRAGMENTS + 1))]
                       for a, b in zip(cut[:-1], cut[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -240,10 +243,10 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
                 names=["key", "copy", "fragment", "n", "grams"])
 
     place = work_path(spark, "fragments")
-    (texts.join(met, "id", "left_semi").withColumn("copy", F.monotonically_increasing_id())
+    (texts.join(met, texts["id"].eqNullSafe(met["id"]) & (texts["mark"] == met["mark"]), "left_semi").withColumn("copy", F.monotonically_increasing_id())
      .mapInArrow(fragments, "key long, copy long, fragment int, n long, grams array<long>").write.parquet(place))
     grams = spark.read.parquet(place)
-    # Rows that share an id bring a set more than once; its n-grams count once.
+    # Repeated rows bring a set more than once; its n-grams count once.
     repeated = (grams.where("fragment = 0").groupBy("key").agg(F.min("copy").alias("first"), F.max("copy").alias("last"))
                 .where("first < last").select("key", "first").checkpoint())
     if not repeated.isEmpty():
@@ -283,4 +286,4 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     of_key = named.join(smallest, "component").select("key", "component_id")
     return (signed.select("id", "n", "key").join(of_key, "key", "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
+            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))

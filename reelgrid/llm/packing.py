@@ -21,7 +21,6 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -33,6 +32,10 @@ from reelgrid.session import ship_package, work_path
 
 SHARD_PIECES = 2048
 ISLANDS = 3
+# Islands that one task solves, one after another: most take a few hundredths of a second.
+TASK_ISLANDS = 16
+# Each of the two generations of encoded words that a worker remembers.
+CACHE_BYTES = 100 << 20
 EPOCHS = 2
 POPULATION = 6
 GENERATIONS = 10
@@ -59,15 +62,17 @@ class WordEncoder:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._cache = PartCache(self._encode_parts)
+        self._cache = PartCache(self._encode_parts, CACHE_BYTES)
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        joined = " ".join(parts)
+        odd = {i for i, part in enumerate(parts) if "<|" in part or _SEPARATORS.search(part)}
+        joined = " ".join("" if i in odd else part for i, part in enumerate(parts))
         # Lower case as the library has it, without a special form of sigma at word ends.
         plain = unicodedata.normalize("NFC", joined).replace("\u03a3", "\u03c3").lower().split(" ")
-        if "<|" not in joined and not _SEPARATORS.search(joined):
-            return encode_parts(self.table, plain, WORDS, number=1)
-        return [np.array(self._library.encode(p, add_special_tokens=False).ids, np.int32).tobytes() for p in parts]
+        ids = encode_parts(self.table, plain, WORDS, number=1) if parts else []
+        for i in odd:
+            ids[i] = np.array(self._library.encode(parts[i], add_special_tokens=False).ids, np.int32).tobytes()
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of each text."""
@@ -175,17 +180,18 @@ def _solve(pieces: DataFrame, capacity: int, first_sequence: int) -> DataFrame:
     shards = (pieces.groupBy(F.pmod(F.xxhash64("item"), F.lit(n)).alias("shard")).agg(items.alias("items"))
               .withColumn("elites", F.array().cast("array<array<int>>")))
     for epoch in range(EPOCHS):
-        def run(frames: Iterable[pd.DataFrame], epoch: int = epoch) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                packed = [evolve(np.asarray(lengths, np.int64), capacity, [np.asarray(e) for e in elites],
-                                 (shard * ISLANDS + island) * EPOCHS + epoch)
-                          for lengths, elites, shard, island in zip(frame["lengths"], frame["elites"], frame["shard"], frame["island"])]
-                yield pd.DataFrame({"shard": frame["shard"], "items": frame["items"], "packing": packed})
+        def run(batches: Iterable[pa.RecordBatch], epoch: int = epoch) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                packed = [evolve(np.array(lengths.as_py(), np.int64), capacity, [np.array(e) for e in elites.as_py()],
+                                 (shard.as_py() * ISLANDS + island.as_py()) * EPOCHS + epoch)
+                          for lengths, elites, shard, island in zip(*(batch.column(c) for c in ("lengths", "elites", "shard", "island")))]
+                yield pa.RecordBatch.from_arrays([batch.column("shard"), batch.column("items"), pa.array(packed, pa.list_(pa.int32()))],
+                                                 names=["shard", "items", "packing"])
 
         kind = pieces.schema["item"].dataType.simpleString()
         shards = (shards.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))))
-                  .withColumn("lengths", F.col("items.length")).repartition(min(n * ISLANDS, 10_000), "shard", "island")
-                  .mapInPandas(run, f"shard long, items array<{kind}>, packing array<int>")
+                  .withColumn("lengths", F.col("items.length")).repartition(-(-n * ISLANDS // TASK_ISLANDS), "shard", "island")
+                  .mapInArrow(run, f"shard long, items array<{kind}>, packing array<int>")
                   .groupBy("shard").agg(F.first("items").alias("items"), F.array_sort(F.collect_list("packing")).alias("elites")))
     best = F.array_sort(F.transform("elites", lambda e: F.struct(F.array_max(e).alias("last"), e.alias("packing"))))[0]["packing"]
     placed = (shards.select("shard", F.explode(F.arrays_zip("items", best.alias("bin"))).alias("x"))
@@ -205,7 +211,8 @@ def pack(documents: DataFrame, definition: str, capacity: int = 4096, end_id: in
 
     Every document is closed by ``end_id``; only one longer than ``capacity``
     tokens is cut.  Sequences hold at most ``capacity`` tokens without gaps.
-    A null text is an empty document; an empty table gives no rows.
+    A null text is an empty document; an empty table gives no rows.  Rows that
+    share an id, or have none, are documents of their own.
     """
     spark = documents.sparkSession
     store = work_path(spark, "pieces")

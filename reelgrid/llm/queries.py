@@ -83,12 +83,10 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    definition = tokenizer_definition("byte_bpe_50k.json")
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), definition)
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer_definition("byte_bpe_50k.json"), decoded=True)
     ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
-    encoded = encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), "tokens")
-    return bpe.decode(encoded, definition).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

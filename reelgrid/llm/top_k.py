@@ -28,11 +28,12 @@ BLOCK_QUERIES = 256
 def quantise(vectors: DataFrame, scale: int = 64, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``id`` and ``v``: each component x as floor(scale * x).
 
-    Vectors that are null, empty or hold a null or non-finite component are left out.
+    Vectors that are null, empty or hold a null or non-finite component are
+    left out, as are those without an id, which no result could name.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     v = F.col(vector_col).cast("array<double>")
-    return (vectors.where(F.coalesce(F.forall(v, finite), F.lit(False)) & (F.size(v) > 0))
+    return (vectors.where(F.coalesce(F.forall(v, finite), F.lit(False)) & (F.size(v) > 0) & F.col(id_col).isNotNull())
             .select(F.col(id_col).cast("long").alias("id"),
                     F.transform(v, lambda x: F.floor(x * scale)).alias("v")))
 

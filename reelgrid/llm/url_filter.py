@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgrid.functions.joins import bounded_broadcast
 from reelgrid.session import ship_package, work_root
 
 # A filter is sent to every task; a list that needs more than this is refused, not cut.
@@ -138,6 +139,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
     its own; the longest fitting rule decides and is returned as host and path
     in one string.  Where none fits, ``rule`` is null and the verdict is
     ``default``.  A null url, or one without ``://``, has an empty host and path.
+    Rows that share an id, or have none, are judged one by one.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -154,7 +156,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
     cascades = {}
     for verdict in ("allow", "block"):
         mine = listed.where(F.col("verdict") == verdict).select("h1", "h2")
-        rest = universe.unionByName(listed.select("h1", "h2")).distinct().join(F.broadcast(mine), ["h1", "h2"], "left_anti")
+        rest = universe.unionByName(listed.select("h1", "h2")).distinct().join(bounded_broadcast(mine), ["h1", "h2"], "left_anti")
         cascades[verdict] = build_cascade(mine, rest)
 
     def decide(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,6 +174,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
             yield out
 
     hashes = [F.transform("keys", _h1).alias("h1"), F.transform("keys", _h2).alias("h2")]
-    kind = located.schema[id_col].dataType.simpleString()
-    return (located.withColumn("keys", keys).select("*", *hashes)
-            .mapInPandas(decide, f"`{id_col}` {kind}, host string, path string, rule string, verdict string"))
+    # pandas would turn whole numbers beside a null into floating-point ones.
+    named = located.withColumn(id_col, F.col(id_col).cast("string")).withColumn("keys", keys).select("*", *hashes)
+    judged = named.mapInPandas(decide, f"`{id_col}` string, host string, path string, rule string, verdict string")
+    return judged.withColumn(id_col, F.col(id_col).cast(located.schema[id_col].dataType))

@@ -255,3 +255,57 @@ def test_line_dedup_takes_every_row_as_a_document(spark):
     rows = [(None, passage + "\ny"), (None, "z\n" + passage), (1, passage), (1, passage), (2, "x\n" + passage)]
     got = line_dedup.drop_repeated_passages(docs(spark, rows), 7).collect()
     assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, passage + "\ny"), (0, "z"), (1, ""), (1, ""), (2, "x")]
+
+
+# Rows without an id, rows that share one, and an id that no floating-point number holds.
+ODD_IDS = [None, None, 7, 7, 2**53 + 1]
+
+
+def test_embedding_groups_take_every_row_as_a_vector(spark):
+    a, b = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [*zip(ODD_IDS, [a, b, a, a, b]), (None, None), (5, [0.0, 0.0, 1.0]), (None, [0.0, 0.0, -1.0])]
+    found = embedding_dups.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    big = 2**53 + 1
+    assert sorted(map(tuple, found), key=repr) == sorted([
+        (None, 2, 7, False), (7, 2, 7, True), (7, 2, 7, True), (None, 1, big, False), (big, 1, big, True),
+        (None, 0, None, True), (5, 0, 5, True), (None, 0, None, True)], key=repr)
+    nameless = embedding_dups.near_duplicates(spark.createDataFrame([(None, a), (None, a)], "vec_id long, embedding array<double>"))
+    assert sorted((r.n_links, r.component_id, r.kept) for r in nameless.collect()) == [(1, None, False), (1, None, True)]
+    assert embedding_dups.near_duplicates(nameless.selectExpr("vec_id", "array(1D) embedding").where("false")).count() == 0
+
+
+def test_ids_stay_as_they_are(spark):
+    rules = spark.createDataFrame(list(queries.URL_RULES), "verdict string, host string, path string")
+    pages = spark.createDataFrame([(i, "http://a.com/") for i in ODD_IDS], "page_id long, url string")
+    assert sorted((r.page_id or 0 for r in url_filter.judge_urls(pages, rules).collect())) == [0, 0, 7, 7, 2**53 + 1]
+    packed = packing.pack(docs(spark, [(i, "a b") for i in ODD_IDS]), queries.tokenizer_definition("word_bpe_49k.json")).collect()
+    assert sorted(r.doc_id or 0 for r in packed) == [0, 0, 7, 7, 2**53 + 1] and {r.offset for r in packed} == {0, 3, 6, 9, 12}
+    vectors = top_k.quantise(spark.createDataFrame([(i, [1.0]) for i in [*ODD_IDS, 2**53]], "vec_id long, embedding array<double>"))
+    assert {r.id for r in top_k.top_k(vectors.where("id = 7"), vectors).collect()} == {2**53, 2**53 + 1}
+    notice = "Released under the MIT License"
+    found = licenses.find_licenses(docs(spark, [(i, notice) for i in ODD_IDS])).collect()
+    assert sorted(r.doc_id or 0 for r in found) == [0, 0, 7, 7, 2**53 + 1]
+    assert licenses.find_licenses(docs(spark, [(1, notice)]).where("false")).count() == 0
+
+
+def test_document_groups_link_through_nameless_documents(spark):
+    words = [f"w{i}" for i in range(60)]
+    chain = [" ".join([*words[:k], *words[k + 1:]]) for k in (59, 0)]  # both near the whole text, not near each other
+    rows = [(4, chain[0]), (None, " ".join(words)), (9, chain[1]), (None, "alone and nameless"), (9, "another text"), (None, None)]
+    found = ngram_join.jaccard_components(docs(spark, rows), 4, 98).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (0, 4), (4, 4), (9, 4), (9, 9)]
+
+
+def test_near_duplicate_stage_keeps_other_texts_of_a_shared_id(spark, sf0001):
+    a, b = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs(spark, [(5, a), (1, a), (5, b), (None, a), (None, b + " end")]), sf0001)
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, a), (5, b)]
+    assert corpus_pipeline.drop_near_duplicates(spark, kept.where("false"), sf0001).count() == 0
+
+
+def test_a_passage_in_a_third_of_all_documents(spark):
+    passage = "\n".join(f"line {i} of what many repeat" for i in range(12))
+    rows = [(i, f"own words {i}\n{passage}\nlast {i}" if i % 3 == 0 else f"own words {i}") for i in range(600)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(docs(spark, rows)).collect()}
+    assert got == {i: t if i == 0 else t.replace(f"\n{passage}", "") for i, t in rows}
+    assert line_dedup.drop_repeated_passages(docs(spark, rows).where("false")).count() == 0
