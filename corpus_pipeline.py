@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgrid.functions.joins import bounded_broadcast
 from reelgrid.llm import language, line_dedup, ngram_join, packing, queries, secret_scan
 from reelgrid.session import work_path
 from reelgrid.sources.tables import read_table
@@ -36,10 +37,19 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id."""
-    groups = ngram_join.jaccard_components(docs, words=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate group, the one with the smallest id.
+
+    Every row is a document of its own, so others that share an id with a copy stay.
+    """
+    store = work_path(spark, "near-duplicate-rows")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(store)
+    rows = spark.read.parquet(store)  # written, so that the row numbers stay
+    groups = ngram_join.jaccard_components(rows.select("row", "doc.text"), words=5, percent=80, id_col="row")
+    first = (rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row"))
+    store = work_path(spark, "near-duplicates")
+    rows.select("row").join(first, "row", "left_anti").write.parquet(store)
+    return rows.join(bounded_broadcast(spark.read.parquet(store)), "row", "left_anti").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
