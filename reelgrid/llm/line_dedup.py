@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgrid.functions.joins import bounded_broadcast
+from reelgrid.llm.row_keys import keyed_rows
 from reelgrid.session import work_path
 
 # Passages of fewer words are left alone, however often they occur.
@@ -107,10 +108,7 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS, id_
     Every row is a document of its own, also where ids repeat or are null.
     """
     spark = documents.sparkSession
-    store = work_path(spark, "rows")
-    documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")).write.parquet(store)
-    rows = spark.read.parquet(store)  # written, so that the keys stay
-    store = work_path(spark, "passages")
+    rows, store = keyed_rows(documents), work_path(spark, "passages")
     (repeated_passages(rows.select("key", F.col(f"row.{id_col}").alias("id"), F.col(f"row.{text_col}").alias("text")), min_words)
      .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("cuts")).write.parquet(store))
     cuts, lines = bounded_broadcast(spark.read.parquet(store)), F.split(F.col(f"row.{text_col}"), "\n")

@@ -200,7 +200,7 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     """
     spark = documents.sparkSession
     ship_package(spark)
-    texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = texts.withColumn("mark", F.xxhash64("text"))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,8 +211,8 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
                 [part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(_keys(sets)),
                  pa.array(least, pa.int64()), _lists(list(values))], names=["id", "mark", "n", "key", "least", "signatures"])
 
-    store = work_path(spark, "signatures")
-    texts.mapInArrow(sign, "id long, mark long, n long, key long, least long, signatures array<long>").write.parquet(store)
+    store, kind = work_path(spark, "signatures"), texts.schema["id"].dataType.simpleString()
+    texts.mapInArrow(sign, f"id {kind}, mark long, n long, key long, least long, signatures array<long>").write.parquet(store)
     signed = spark.read.parquet(store)
     classes = signed.where("n > 0").groupBy("key").agg(
         F.min("id").alias("id"), F.min(F.struct("id", "mark")).alias("one"), F.first("n").alias("n"), F.first("least").alias("least"))

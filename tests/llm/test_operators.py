@@ -19,6 +19,7 @@ import corpus_pipeline
 from reelgrid.llm import (bpe, embedding_dups, language, licenses, line_dedup, ngram_join, packing, queries,
                           secret_scan, top_k, url_filter)
 from reelgrid.llm.components import connected_components
+from reelgrid.llm.row_keys import keyed_rows
 
 DOCS = "doc_id long, text string, kind string, secrets int"  # the last two only clash with inner names
 
@@ -309,3 +310,15 @@ def test_a_passage_in_a_third_of_all_documents(spark):
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(docs(spark, rows)).collect()}
     assert got == {i: t if i == 0 else t.replace(f"\n{passage}", "") for i, t in rows}
     assert line_dedup.drop_repeated_passages(docs(spark, rows).where("false")).count() == 0
+
+
+def test_row_keys_are_unique_and_lasting(spark, sf0001):
+    table = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
+    for rows in (keyed_rows(table), keyed_rows(table.unionByName(table))):
+        first = {tuple(r.key): r.doc_id for r in rows.select("key", "row.doc_id").collect()}
+        assert len(first) == rows.count()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+        try:
+            assert {tuple(r.key): r.doc_id for r in rows.select("key", "row.doc_id").collect()} == first
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
