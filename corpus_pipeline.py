@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelgrid.functions.joins import bounded_broadcast
 from reelgrid.llm import language, line_dedup, ngram_join, packing, queries, secret_scan
+from reelgrid.llm.row_keys import keyed_rows
 from reelgrid.session import work_path
 from reelgrid.sources.tables import read_table
 
@@ -41,15 +42,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Every row is a document of its own, so others that share an id with a copy stay.
     """
-    store = work_path(spark, "near-duplicate-rows")
-    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(store)
-    rows = spark.read.parquet(store)  # written, so that the row numbers stay
-    groups = ngram_join.jaccard_components(rows.select("row", "doc.text"), words=5, percent=80, id_col="row")
-    first = (rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id")
-             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row"))
+    rows = keyed_rows(docs)
+    # Ordered by id, then key; documents without an id come last.
+    name = F.struct(F.col("row.doc_id").isNull().alias("nameless"), F.col("row.doc_id").alias("doc_id"), "key").alias("name")
+    groups = ngram_join.jaccard_components(rows.select(name, "row.text"), words=5, percent=80, id_col="name")
     store = work_path(spark, "near-duplicates")
-    rows.select("row").join(first, "row", "left_anti").write.parquet(store)
-    return rows.join(bounded_broadcast(spark.read.parquet(store)), "row", "left_anti").select("doc.*")
+    groups.where("name != component_id").select("name.key").write.parquet(store)
+    return rows.join(bounded_broadcast(spark.read.parquet(store)), "key", "left_anti").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
