@@ -86,13 +86,16 @@ class Audio:
 
 
 Kernel = Callable[[str, "Audio | None", "str | None"], Iterable[dict]]
+# Takes a file body, returns its layout and interleaved 16-bit samples, or raises NoAudio.
+Decoder = Callable[[bytes], "tuple[S.WavHeader, np.ndarray]"]
 
 
 def map_audio(blobs: DataFrame, kernel: Kernel, schema: T.StructType, header_only: bool = False,
-              with_body: bool = False, rows_per_batch: int | None = None) -> DataFrame:
+              with_body: bool = False, rows_per_batch: int | None = None, decoder: Decoder = S.decode_wav) -> DataFrame:
     """Run ``kernel(path, audio_or_None, error)`` over each staged body.
 
-    With ``header_only`` the samples are not decoded: ``audio.samples`` is
+    ``decoder`` reads the bodies' format.
+    With ``header_only`` the samples of a WAV body are not decoded: ``audio.samples`` is
     an empty array and only the header fields and ``n_frames`` are real.
     With ``with_body`` the kernel also receives the raw body.  An asset's
     rows leave as one Arrow batch, or in batches of ``rows_per_batch``
@@ -116,7 +119,7 @@ def map_audio(blobs: DataFrame, kernel: Kernel, schema: T.StructType, header_onl
                         audio = _HeaderAudio(h.sample_rate, h.channels, h.sample_bits,
                                              np.zeros(0, np.int16), h.n_frames)
                     else:
-                        h, samples = S.decode_wav(body)
+                        h, samples = decoder(body)
                         audio = Audio(h.sample_rate, h.channels, h.sample_bits, samples)
                 except S.NoAudio as exc:
                     error = str(exc)
@@ -238,8 +241,8 @@ SPECTRA_SCHEMA = _schema(("path", T.StringType()), ("t_idx", T.IntegerType()),
 # ---------------------------------------------------------- operators
 
 
-def extract_audio_tracks(blobs: DataFrame) -> DataFrame:
-    """Decode every staged body; undecodable bodies give a row with empty audio."""
+def extract_audio_tracks(blobs: DataFrame, decoder: Decoder = S.decode_wav) -> DataFrame:
+    """Decode every staged body with ``decoder``; undecodable bodies give a row with empty audio."""
     def kernel(path, audio, error):
         if audio is None:
             yield {"path": path, "n_frames": 0, "samples": np.zeros(0, np.int16), "error": error}
@@ -247,7 +250,7 @@ def extract_audio_tracks(blobs: DataFrame) -> DataFrame:
             yield {"path": path, "sample_rate": audio.sample_rate, "channels": audio.channels,
                    "sample_bits": audio.sample_bits, "n_frames": audio.n_frames,
                    "samples": audio.samples, "error": None}
-    return map_audio(blobs, kernel, TRACK_SCHEMA)
+    return map_audio(blobs, kernel, TRACK_SCHEMA, decoder=decoder)
 
 
 def audio_durations(blobs: DataFrame) -> DataFrame:

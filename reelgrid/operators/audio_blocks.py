@@ -33,6 +33,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +41,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelgrid.functions import signal as S
 from reelgrid.functions.hashing import blake2b_hex_bytes
-from reelgrid.operators.audio import (Conditioning, ensure_parallelism, map_audio, rows_to_batch,
+from reelgrid.operators.audio import (Conditioning, Decoder, ensure_parallelism, map_audio, rows_to_batch,
                                       run_chain)
 from reelgrid.operators.fingerprint import DEFAULT_ZONE, ZoneParams
 from reelgrid.session import ship_package
@@ -185,7 +186,8 @@ def fingerprint_normalize(z: np.ndarray, peak: int) -> np.ndarray:
 
 def split_audio(blobs: DataFrame, conditioning: Conditioning | None = Conditioning(),
                 zone: ZoneParams = DEFAULT_ZONE, block_frames: int = BLOCK_FRAMES,
-                finish_short: bool = True, condition_steps: int | None = None) -> DataFrame:
+                finish_short: bool = True, condition_steps: int | None = None,
+                decoder: Decoder = S.decode_wav) -> DataFrame:
     """Per staged body: a facts row, and block rows when the asset is long.
 
     The facts row (``block_idx`` null) has the digest and audio facts.  An
@@ -235,7 +237,7 @@ def split_audio(blobs: DataFrame, conditioning: Conditioning | None = Conditioni
             yield {"path": path, "block_idx": k, "n_blocks": n_blocks, "seg_start": lo, "samples": y[lo:hi],
                    "sample_rate": audio.sample_rate, "n_frames": audio.n_frames, "spectrum_frames": n_frames}
 
-    return map_audio(blobs, kernel, BLOCK_SCHEMA, with_body=True, rows_per_batch=1)
+    return map_audio(blobs, kernel, BLOCK_SCHEMA, with_body=True, rows_per_batch=1, decoder=decoder)
 
 
 def _block_rows(blocks: DataFrame, *extra: str) -> DataFrame:
@@ -494,7 +496,7 @@ OWN_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField(
 
 def conditioned_audio(blobs: DataFrame, location: str, conditioning: Conditioning = Conditioning(),
                       zone: ZoneParams = DEFAULT_ZONE, block_frames: int = BLOCK_FRAMES,
-                      until: str = "band") -> DataFrame:
+                      until: str = "band", decoder: Decoder | None = None) -> DataFrame:
     """The conditioning chain per decodable body; long assets take its costly steps block by block.
 
     ``until`` is ``band`` (the whole chain) or ``resample`` (stop after
@@ -506,16 +508,23 @@ def conditioned_audio(blobs: DataFrame, location: str, conditioning: Conditionin
     asset, because the result is one array per asset.  Output: ``path,
     sample_rate, n_samples, samples``.  Settings whose output is not at the
     grid's rate fall back to the per-asset pass.
+
+    With a ``decoder`` of its own for other formats than WAV, the output has
+    every body, also those without audio, and more columns: ``source_rate,
+    channels, n_frames, error``.
     """
     from reelgrid.operators.audio import condition_audio, resample_audio
 
     if not conditioning.normalize or conditioning.target_rate != zone.grid.rate:
+        if decoder is not None:
+            raise ValueError("with a decoder of its own, audio is normalised and resampled to the grid's rate")
         if until == "band":
             return condition_audio(blobs, conditioning)
         resampled = resample_audio(blobs, conditioning)
         return resampled.select("path", "sample_rate", F.size("samples").cast("long").alias("n_samples"), "samples")
     n_steps = {"resample": 1, "band": 2}[until]
-    stored, long = store_split(split_audio(blobs, conditioning, zone, block_frames, condition_steps=n_steps), location)
+    split = split_audio(blobs, conditioning, zone, block_frames, condition_steps=n_steps, decoder=decoder or S.decode_wav)
+    stored, long = store_split(split, location)
     grid = zone.grid
 
     def kernel(row, samples):
@@ -532,11 +541,28 @@ def conditioned_audio(blobs: DataFrame, location: str, conditioning: Conditionin
     own = _map_blocks(_block_rows(long), kernel, OWN_SCHEMA)
     parts = own.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("block_idx", "samples"))).alias("_b"))
     whole = parts.select("path", F.flatten(F.transform("_b", lambda b: b["samples"])).alias("samples"))
+    if decoder is not None:
+        facts = stored.where("block_idx IS NULL").select(
+            "path", F.col("sample_rate").alias("source_rate"), "channels", "n_frames", "error", "samples")
+        # Only the facts of long assets meet their samples in a join.
+        is_long = F.col("error").isNull() & F.col("samples").isNull()
+        return (facts.where(~is_long).unionByName(facts.where(is_long).drop("samples").join(whole, "path"))
+                .select("path", F.lit(conditioning.target_rate).alias("sample_rate"),
+                        F.coalesce(F.size("samples"), F.lit(0)).cast("long").alias("n_samples"), "samples",
+                        "source_rate", "channels", "n_frames", "error"))
     short = stored.where("block_idx IS NULL AND samples IS NOT NULL").select("path", "samples")
     return short.unionByName(whole).select("path", F.lit(conditioning.target_rate).alias("sample_rate"),
                                            F.size("samples").cast("long").alias("n_samples"), "samples")
 
 
+def wav_body(samples: Column, rate: Column) -> Column:
+    """A 16-bit mono WAV body of the samples; null where there are none."""
+    def encode(samples: pa.Array, rates: pa.Array) -> pa.Array:
+        return pa.array([S.encode_wav(x.values.to_numpy(zero_copy_only=False), r.as_py()) if x.is_valid else None
+                         for x, r in zip(samples, rates)], pa.binary())
+    return F.arrow_udf(encode, "binary")(samples, rate)
+
+
 def export_wavs(conditioned: DataFrame) -> DataFrame:
     """16-bit mono WAV bodies of conditioned audio (``path, sample_rate, samples``), keyed by ``.wav`` path."""
     from reelgrid.operators.audio import EXPORT_SCHEMA, wav_path_of

@@ -212,7 +212,8 @@ FLUSH_ROWS = 4096
 
 def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_frames: int = 4096,
                    body_copies: int = 64, retries: int = 5, delay_s: float = 10.0,
-                   by_path: bool = False, profile: ResourceProfile | None = None) -> DataFrame:
+                   by_path: bool = False, profile: ResourceProfile | None = None,
+                   measure: Callable[[np.ndarray], int | None] | None = None) -> DataFrame:
     """Decode the planned frames of each video as raw RGB images: one row per planned frame.
 
     ``steps`` holds ``path, step, frame_count, n_planned`` per video.  The
@@ -225,6 +226,8 @@ def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_fra
     The reader gets the file body, which travels with at most ``body_copies``
     (then longer) blocks of a video, or with ``by_path`` the file's path on
     storage every executor reaches; that is the form to use for large media.
+    With ``measure`` the rows have its whole number for each image, in the
+    column ``measured``, instead of the image.
     """
     per_block = F.lit(block_frames)
     if not by_path:
@@ -241,7 +244,10 @@ def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_fra
         # The explicit count keeps adaptive execution from coalescing the
         # blocks of a long video back into one task.
         work = blocks.join(blobs.select("path", "content"), "path").repartition(n, "path", "block")
-    arrow_schema = to_arrow_schema(FRAME_SCHEMA)
+    schema = FRAME_SCHEMA
+    if measure is not None:
+        schema = T.StructType([T.StructField("measured", T.LongType()) if f.name == "rgb" else f for f in FRAME_SCHEMA])
+    arrow_schema = to_arrow_schema(schema)
     key = model_key(reader_factory)
 
     def frames(reader, row: dict) -> Iterator[dict]:
@@ -257,7 +263,8 @@ def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_fra
             if read is not None:
                 try:
                     rgb = np.ascontiguousarray(read(index), dtype=np.uint8)
-                    out.update(height=rgb.shape[0], width=rgb.shape[1], rgb=rgb.tobytes())
+                    out.update(height=rgb.shape[0], width=rgb.shape[1])
+                    out.update(rgb=rgb.tobytes()) if measure is None else out.update(measured=measure(rgb))
                 except Exception as exc:
                     out["error"] = f"{type(exc).__name__}: {exc}"
             yield out
@@ -277,7 +284,7 @@ def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_fra
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
     ship_package(work.sparkSession)
-    return work.mapInArrow(run, FRAME_SCHEMA, profile=profile)
+    return work.mapInArrow(run, schema, profile=profile)
 
 
 OCR_SCHEMA = T.StructType([

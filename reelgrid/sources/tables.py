@@ -14,6 +14,7 @@ OCR_LINES = "ocr_lines"
 SPEECH_SEGMENTS = "speech_segments"
 STAGE_RUNS = "stage_runs"
 PROVIDER_SUBTYPES = "provider_subtypes"
+VIDEO_FILES = "video_files"
 
 
 def table_path(data_dir: str, name: str) -> str:
