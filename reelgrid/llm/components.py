@@ -1,12 +1,8 @@
-"""Connected components of a link table, without gathering any component in one place."""
+"""Connected components within one block of links."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from reelgrid.session import work_root
 
 
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -20,30 +16,3 @@ def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = root[root]
         if (root == before).all():
             return root
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """``id`` and ``component`` (its smallest reachable id) for every id in the links' columns ``a`` and ``b``.
-
-    Alternates the large-star and small-star steps, which hook every vertex
-    to the smallest neighbour it knows until only stars are left.  The number
-    of passes grows with the logarithm of the longest chain of links.
-    """
-    work_root(links.sparkSession)  # names the shared checkpoint folder
-    edges = (links.where(F.col("a") != F.col("b"))
-             .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint())
-    state = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
-        edges = small.checkpoint()
-        before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-    roots = edges.select(F.col("v").alias("id")).distinct()
-    return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
-        roots.withColumn("component", F.col("id")))

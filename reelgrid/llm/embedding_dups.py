@@ -19,8 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgrid.functions.graphs import connected_components
 from reelgrid.functions.joins import bounded_broadcast
-from reelgrid.llm.components import connected_components, local_roots
+from reelgrid.llm.components import local_roots
 from reelgrid.session import ship_package, work_path
 
 # Vectors per packed group, and rows of one group compared at a time.

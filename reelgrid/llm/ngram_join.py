@@ -23,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgrid.functions.graphs import connected_components
 from reelgrid.functions.joins import bounded_broadcast
 from reelgrid.llm.arrow_text import text_segments, utf8
-from reelgrid.llm.components import connected_components, local_roots
-from reelgrid.session import ship_package, work_path
+from reelgrid.llm.components import local_roots
+from reelgrid.session import ship_package, shuffles_removed, work_path
 
 # Fragments in which the overlap of a pair is counted.
 COUNTED_FRAGMENTS = 8
@@ -219,10 +220,13 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
 
     # Classes that share a fragment with another class.
     entries = signed.select("key", F.explode("signatures").alias("signature"))
-    groups = (entries.groupBy("signature").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("size"))
-              .where("a < b").select("signature", "size"))
-    place = work_path(spark, "shared")
-    entries.join(groups, "signature").distinct().join(classes.select("key", "n", "least"), "key").write.parquet(place)
+    place = work_path(spark, "groups")
+    with shuffles_removed(spark):  # the two largest shuffles, one after the other
+        (entries.groupBy("signature").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("size"))
+         .where("a < b").select("signature", "size").write.parquet(place))
+    groups, place = spark.read.parquet(place), work_path(spark, "shared")
+    with shuffles_removed(spark):
+        entries.join(groups, "signature").distinct().join(classes.select("key", "n", "least"), "key").write.parquet(place)
     shared = spark.read.parquet(place)
     # A text that merely quotes another one shares too few fragments with anybody to link.
     able = shared.groupBy("key").agg(F.count("*").alias("n_shared"), F.first("least").alias("least")).where("n_shared >= least")
