@@ -170,13 +170,18 @@ LEAST_COMMON = 2
 SHIFT_S = 0.5
 
 
-def soundtrack_signals(files: DataFrame, decoder: Decoder = quicktime.decode_sound) -> DataFrame:
-    """The comparable signal and the landmarks of every soundtrack that is not silent."""
+def soundtrack_signals(files: DataFrame, decoder: Decoder = quicktime.decode_sound, every_file: bool = False) -> DataFrame:
+    """The comparable signal and the landmarks of every soundtrack that is not silent.
+
+    With ``every_file`` the others have a row too, with nothing but their path.
+    """
     def kernel(path, audio, error):
-        if audio is None:
+        if audio is None or not audio.samples.any():
+            if every_file:
+                yield {"path": path}
             return
         x, start_s = S.comparable(audio.samples, audio.channels, audio.sample_rate)
-        if len(x):
+        if len(x) or every_file:
             hashes, times = S.landmarks(x)
             yield {"path": path, "start_s": start_s, "samples": x, "hashes": hashes, "times": times}
     return map_audio(files, kernel, SIGNAL_SCHEMA, decoder=decoder)

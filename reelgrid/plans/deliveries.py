@@ -10,6 +10,7 @@ from reelgrid.operators import audio_blocks as AB
 from reelgrid.operators import deliveries as D
 from reelgrid.operators.audio import Decoder, ensure_parallelism, wav_path_of
 from reelgrid.session import work_path
+from reelgrid.sources.soundtrack_store import SoundtrackStore
 from reelgrid.sources.tables import VIDEO_FILES, read_table, write_large_rows
 
 
@@ -68,3 +69,21 @@ def match_soundtracks(spark: SparkSession, data_dir: str, out_dir: str | None =
     landmarks = spark.read.parquet(f"{out}-landmarks")
     pairs = D.common_landmarks(landmarks, landmarks).where("path_a < path_b")
     return D.correlated(pairs, signals, signals)
+
+
+def recognize_deliveries(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                         second_batch: str = "2026-05-01T00:00:00Z") -> DataFrame:
+    """Which delivered files carry a soundtrack that an earlier delivery had.
+
+    Files up to ``second_batch`` are the first delivery, the rest the second.
+    Speech recognition needs to run on those with status ``new`` only.
+    """
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    store = SoundtrackStore(spark, store_dir or work_path(spark, "soundtrack-store"), buckets)
+    late = F.col("modificationTime") >= F.lit(second_batch).cast("timestamp")
+    files = read_table(spark, data_dir, VIDEO_FILES)
+    found = f"{store.root}/recognized"
+    for batch, delivered in ((1, files.where(~late)), (2, files.where(late))):
+        store.add(delivered, batch)
+        store.recognize(batch).write.mode("overwrite").parquet(f"{found}/{batch}")
+    return spark.read.parquet(f"{found}/1", f"{found}/2")

@@ -18,6 +18,7 @@ from reelgrid.functions import soundtracks as M
 from reelgrid.operators import audio as AU
 from reelgrid.operators import deliveries as D
 from reelgrid.plans import deliveries as P
+from reelgrid.sources.soundtrack_store import SoundtrackStore
 
 
 @pytest.fixture(scope="module")
@@ -182,3 +183,53 @@ def test_soundtrack_matches_equal_brute_force_correlation(spark, films, bodies):
     same = {pair for pair, (score, _) in want.items() if score >= 0.9}
     assert same and len(same & got.keys()) >= 0.8 * len(same)
     assert all(want[pair][0] >= 0.5 and n >= 1 and abs(want[pair][1] - offset) < 0.3 for pair, (n, offset) in got.items())
+
+
+def test_later_deliveries_are_recognised(spark, films, bodies, tmp_path):
+    store = str(tmp_path / "store")
+    got = {r.path: r for r in P.recognize_deliveries(spark, films, store).collect()}
+    assert got.keys() == bodies.keys()
+    late = {r.path for r in P.files_of(spark, films).where("modificationTime >= '2026-05-01T00:00:00Z'").select("path").collect()}
+    signals = {}
+    for path, body in bodies.items():
+        assert got[path].batch == 1 + (path in late)
+        try:
+            header, samples = Q.decode_sound(body)
+        except S.NoAudio:
+            samples = np.zeros(0)
+        assert (got[path].status == "no_sound") == (not samples.any())
+        if samples.any():
+            signals[path] = M.comparable(samples, header.channels, header.sample_rate)
+
+    def compare(a, b):
+        score, shift = M.correlation(signals[a][0], signals[b][0])
+        return score, shift + signals[b][1] - signals[a][1]
+
+    due = [b for b in late & signals.keys() if any(compare(a, b)[0] >= 0.9 for a in signals.keys() - late)]
+    assert due and sum(got[b].status == "known" for b in due) >= 0.8 * len(due)
+    for path, r in got.items():
+        assert (r.status == "known") == (r.known_path is not None) == (r.offset_s is not None)
+        if r.status == "known":
+            score, offset = compare(r.known_path, path)
+            assert path in late and r.known_path not in late and score >= 0.5 and abs(offset - r.offset_s) < 0.3
+    again = SoundtrackStore(spark, store, buckets=8)  # opened anew; the second batch is sent again
+    n = again.landmarks().count()
+    again.add(P.files_of(spark, films).where(F.col("path").isin(*late)), 2)
+    assert n and again.landmarks().count() == n
+    assert {r.path: r for r in again.recognize(2).collect()} == {p: got[p] for p in late}
+
+
+def test_stored_landmarks_are_not_shuffled(spark, tmp_path):
+    store = SoundtrackStore(spark, str(tmp_path / "store"), buckets=8, table="landmarks_for_plan")
+    tone = lambda hz: (8000 * np.sin(np.arange(24000) * 2 * np.pi * hz / 8000 * (1 + np.arange(24000) / 24000))).astype(np.int16)
+    film = lambda hz: bytearray(S.encode_wav(tone(hz), 8000))
+    for batch, hz in ((1, 300), (2, 500)):
+        store.add(spark.createDataFrame([(f"{batch}", film(hz))], "path string, content binary"), batch, S.decode_wav)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, "-1")
+    try:
+        plan = store.candidates(2)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(limit)
+    join = plan[plan.index("SortMergeJoin"):]
+    assert "Exchange" not in join and join.count("Bucketed: true") == 2
