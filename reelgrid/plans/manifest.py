@@ -18,6 +18,7 @@ from reelgrid.session import work_path
 from reelgrid.sources import manifest as MS
 from reelgrid.sources import media as M
 from reelgrid.sources.asset_store import AssetStore
+from reelgrid.sources.batch_log import BatchLog
 from reelgrid.sources.tables import (CREATIVES, MEDIA_BLOBS, PROVIDER_SUBTYPES, read_table,
                                      save_table, table_path, write_large_rows)
 
@@ -339,3 +340,38 @@ FROM (
   FROM creatives WHERE Url IS NOT NULL AND {Q.strip('Url')} <> ''
 ) WHERE rn = 1
 """
+
+
+def manifest_log(spark: SparkSession, root: str) -> BatchLog:
+    """The stored log of manifest rows, compacted by UTC month of submission."""
+    return BatchLog(spark, root, MS.SUBMISSION_SCHEMA, F.substring(A.unix_day("submitted_at").cast("string"), 1, 7))
+
+
+def compact_manifest_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Log the manifest as one batch per UTC day, compact the log, and report what each month takes to read.
+
+    A day is logged whole: once it is in the log, sending it again changes nothing.
+    """
+    log = manifest_log(spark, log_dir or work_path(spark, "manifest-log"))
+    by_day = work_path(spark, "manifest-days")  # so that a batch reads its own day only
+    creatives_of(spark, data_dir).withColumn("day", A.unix_day("submitted_at")).write.partitionBy("day").parquet(by_day)
+    days = spark.read.parquet(by_day)
+    for (number,) in days.select(F.unix_date("day").alias("n")).distinct().orderBy("n").collect():
+        log.append(days.where(F.unix_date("day") == number), number)
+    log.compact()
+    return monthly_log_report(log.read())
+
+
+def monthly_log_report(rows: DataFrame) -> DataFrame:
+    """Rows, distinct URLs, days and data files of each UTC month in a log."""
+    rows = rows.select("Url", A.unix_day("submitted_at").alias("day"), F.col("_metadata.file_path").alias("file"))
+    return rows.groupBy(F.trunc("day", "month").alias("month")).agg(
+        F.count("*").alias("n_rows"), F.count_distinct("Url").alias("n_urls"),
+        F.count_distinct("day").alias("n_batches"), F.count_distinct("file").alias("n_files"))
+
+
+COMPACT_MANIFEST_LOG_SQL = f"""
+SELECT CAST(date_trunc('month', {Q.utc_day('submitted_at')}) AS DATE) AS month, count(*) AS n_rows, count(DISTINCT Url) AS n_urls,
+       count(DISTINCT {Q.utc_day('submitted_at')}) AS n_batches, 1 AS n_files
+FROM creatives GROUP BY 1
+"""

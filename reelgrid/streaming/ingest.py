@@ -8,16 +8,14 @@ and are restored from the checkpoint after a stop, so the work per
 micro-batch is proportional to the batch, not to every URL ever seen.
 
 In update mode each micro-batch yields only the URLs it touched, with their
-current totals.  ``FirstSeenStore.commit`` writes them to a folder named by
-the batch id, overwriting it, so a replayed batch rewrites its own output
-and nothing is duplicated.  ``state()`` merges that change log: per URL,
-the row of its latest batch (current totals), one grouped aggregate; a
-compaction that rewrites ``state()`` as a single batch keeps the log short.
+current totals.  ``FirstSeenStore.commit`` appends them to a log under the
+batch id, so a replayed batch changes nothing.  ``state()`` merges that log:
+per URL, the row of its latest batch (current totals), one grouped aggregate.
+``compact()`` keeps only these rows, while readers go on.
 
 A second query over the same files drops repeated URLs with the state
 store (``dropDuplicates``) and appends each URL the first time it is seen
-to the assets table (``assets()``), again one overwritten folder per
-batch.  Both results are the same for any split of the input into
+to the assets log (``assets()``), again under its batch id.  Both results are the same for any split of the input into
 batches and across restarts: no URL is lost or appended twice.
 """
 
@@ -26,9 +24,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from reelgrid.functions.text import is_blank
+from reelgrid.sources.batch_log import BatchLog
 from reelgrid.sources.manifest import SUBMISSION_SCHEMA
 
 STATE_SCHEMA = T.StructType([T.StructField("url", T.StringType()),
@@ -38,43 +36,45 @@ ASSET_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("batch_id", T.L
 NEW_URL_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
+# Batches of new URLs that are compacted into one part of their log.
+BATCHES_PER_PART = 1000
+
+
+def latest_totals(changes: DataFrame) -> DataFrame:
+    """Per URL, the totals of the latest batch that changed them."""
+    latest = F.max_by(F.struct("first_submitted_at", "n_rows", "batch_id"), "batch_id")
+    return changes.groupBy("url").agg(latest.alias("p")).select("url", "p.*")
+
+
 class FirstSeenStore:
     """Per-URL first submission time and row count, as a log of batch changes."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        root = root.rstrip("/")
+        self.changes = BatchLog(spark, f"{root}/changes", ASSET_SCHEMA, F.lit("all"), latest_totals)
+        self.new_urls = BatchLog(spark, f"{root}/assets", NEW_URL_SCHEMA,
+                                 F.floor(F.col("batch_id") / BATCHES_PER_PART).cast("string"))
 
     def commit(self, updates: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's changed URLs; replaying a batch overwrites it."""
-        rows = updates.select("url", "first_submitted_at", "n_rows", F.lit(batch_id).cast("long").alias("batch_id"))
-        rows.write.mode("overwrite").parquet(f"{self.root}/changes/batch-{batch_id:012d}")
-
-    def _changes(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(ASSET_SCHEMA).parquet(f"{self.root}/changes/batch-*")
-        except AnalysisException:
-            return None
+        """Store one micro-batch's changed URLs."""
+        self.changes.append(updates.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     def state(self) -> DataFrame:
         """Current totals per URL."""
-        changes = self._changes()
-        if changes is None:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        latest = F.max_by(F.struct("first_submitted_at", "n_rows"), "batch_id")
-        return changes.groupBy("url").agg(latest.alias("p")).select("url", "p.first_submitted_at", "p.n_rows")
+        return latest_totals(self.changes.read()).drop("batch_id")
 
     def append_new(self, new_urls: DataFrame, batch_id: int) -> None:
-        """Append one micro-batch's first-seen URLs; replaying a batch overwrites it."""
-        rows = new_urls.select("url", F.lit(batch_id).cast("long").alias("batch_id"))
-        rows.write.mode("overwrite").parquet(f"{self.root}/assets/batch-{batch_id:012d}")
+        """Append one micro-batch's first-seen URLs."""
+        self.new_urls.append(new_urls.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     def assets(self) -> DataFrame:
         """Each URL once, with the batch that first saw it."""
-        try:
-            return self.spark.read.schema(NEW_URL_SCHEMA).parquet(f"{self.root}/assets/batch-*")
-        except AnalysisException:
-            return self.spark.createDataFrame([], NEW_URL_SCHEMA)
+        return self.new_urls.read()
+
+    def compact(self) -> None:
+        """Merge the small files of past batches; frames that were read before stay valid."""
+        self.changes.compact()
+        self.new_urls.compact()
 
 
 def first_seen_totals(manifest: DataFrame) -> DataFrame:
