@@ -36,17 +36,21 @@ def _is(task: str) -> Column:
     return F.col("task") == task
 
 
-def _ordered_text(task: str) -> Column:
-    """Segment texts of ``task`` joined in ``seg_idx`` order with no separator.
+def _ordered_segments(task: str) -> Column:
+    """The segments of ``task`` in ``seg_idx`` order.
 
     The segments are collected as a set of whole rows, so a row repeated by
     a retry counts once while distinct segments with equal text are kept.
     """
-    segs = F.array_sort(F.collect_set(F.when(
+    return F.array_sort(F.collect_set(F.when(
         _is(task) & F.col("seg_idx").isNotNull(),
         F.struct(F.col("seg_idx"), F.coalesce(F.col("text"), F.lit("")).alias("text"), F.col("text").alias("raw"),
                  "start_s", "end_s", "language", "error", "audio_s"))))
-    return F.array_join(F.transform(segs, lambda s: s["text"]), "")
+
+
+def _ordered_text(task: str) -> Column:
+    """Segment texts of ``task`` joined in ``seg_idx`` order with no separator."""
+    return F.array_join(F.transform(_ordered_segments(task), lambda s: s["text"]), "")
 
 
 def _music_segment() -> Column:
@@ -73,6 +77,14 @@ def fold_segments(segments: DataFrame) -> DataFrame:
         F.max("audio_s").alias("audio_s"))
 
 
+def recognised_speech(segments: DataFrame) -> DataFrame:
+    """``path`` and its ordered ``segments`` where transcription succeeded and heard more than music."""
+    rows = segments.where(_is(TRANSCRIBE)).groupBy("path").agg(
+        F.count("error").alias("n_errors"), F.coalesce(F.bool_or(_music_segment()), F.lit(False)).alias("is_music"),
+        _ordered_segments(TRANSCRIBE).alias("segments"))
+    return rows.where("n_errors = 0 AND NOT is_music").select("path", "segments")
+
+
 def transcribe_creatives(segments: DataFrame) -> DataFrame:
     """Language, transcript and English translation per audio file.
 
