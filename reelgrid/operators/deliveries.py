@@ -12,7 +12,7 @@ from math import gcd
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -64,6 +64,17 @@ GRID = 8
 DIFFERING_BITS = 4
 
 
+def block_sums(rgb: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+    """R + G + B summed over each of 8 by 8 blocks, and the blocks' areas; None under 8 pixels a side."""
+    height, width = rgb.shape[:2]
+    if min(height, width) < GRID:
+        return None
+    rows, columns = ([i * side // GRID for i in range(GRID + 1)] for side in (height, width))
+    light = rgb.sum(axis=2, dtype=np.int64)
+    sums = np.add.reduceat(np.add.reduceat(light, rows[:-1], axis=0), columns[:-1], axis=1)
+    return sums, np.outer(np.diff(rows), np.diff(columns))
+
+
 def picture_hash(rgb: np.ndarray) -> int | None:
     """One bit for each of 8 by 8 blocks: whether it is brighter than the blocks are on average.
 
@@ -71,13 +82,9 @@ def picture_hash(rgb: np.ndarray) -> int | None:
     brighter copy has the same hash.  A picture of equal blocks, or of under 8
     pixels a side, has none.
     """
-    height, width = rgb.shape[:2]
-    if min(height, width) < GRID:
+    if (summed := block_sums(rgb)) is None:
         return None
-    rows, columns = ([i * side // GRID for i in range(GRID + 1)] for side in (height, width))
-    light = rgb.sum(axis=2, dtype=np.int64)
-    sums = np.add.reduceat(np.add.reduceat(light, rows[:-1], axis=0), columns[:-1], axis=1)
-    areas = np.outer(np.diff(rows), np.diff(columns))
+    sums, areas = summed
     common = 1
     for area in set(areas.ravel().tolist()):
         common = common * area // gcd(common, area)
@@ -160,6 +167,53 @@ def ad_versions(files: DataFrame, frames: DataFrame, share: float = 0.5) -> Data
             .select("path", "n_hashed", "ad_id", "n_versions"))
 
 
+# -------------------------------------------------------------------- shots
+
+# A shot begins where the blocks' light changes by more than this on average, of at most 765.
+SHOT_DISTANCE = 30.0
+# Frames of one film that are compared in one task.
+FRAMES_PER_BLOCK = 4096
+
+
+def block_means(rgb: np.ndarray) -> list[float] | None:
+    summed = block_sums(rgb)
+    return None if summed is None else (summed[0] / summed[1]).ravel().tolist()
+
+
+def frame_light(files: DataFrame, probes: DataFrame, reader: Callable = quicktime.frame_reader) -> DataFrame:
+    """``path``, ``frame_index`` and ``light``, the mean light of 8 by 8 blocks, of every frame that can be decoded."""
+    every = probes.where("error IS NULL AND frame_count > 0").select("path", F.lit(1).alias("step"), "frame_count", F.col("frame_count").alias("n_planned"))
+    frames = extract_frames(files, every, reader, measure=block_means, measured=T.ArrayType(T.DoubleType()))
+    return frames.where("measured IS NOT NULL").select("path", "frame_index", F.col("measured").alias("light"))
+
+
+def shots(light: DataFrame, probes: DataFrame) -> DataFrame:
+    """The shots of every film, from a stored table of ``frame_light``.
+
+    A long film is compared in blocks of frames.  The first frame of a block
+    is compared with the last one of the block before, of which only that
+    frame is kept.
+    """
+    frames = light.select("path", F.floor(F.col("frame_index") / FRAMES_PER_BLOCK).alias("block"), F.struct("frame_index", "light").alias("frame"))
+    ends = frames.groupBy("path", "block").agg(F.max_by("frame", "frame.frame_index").alias("last"))
+    by_path = Window.partitionBy("path")
+    ends = ends.select("path", "block", "last", F.lag("last").over(by_path.orderBy("block")).alias("carried"))
+    within = F.lag("frame").over(Window.partitionBy("path", "block").orderBy("frame.frame_index"))
+    steps = frames.withColumn("within", within).join(ends.drop("last"), ["path", "block"]).withColumn("before", F.coalesce("within", "carried"))
+    changes = F.zip_with("frame.light", "before.light", lambda a, b: F.abs(a - b))
+    distance = F.aggregate(changes, F.lit(0.0), lambda total, x: total + x) / GRID ** 2
+    begins = (steps.where(F.col("before").isNull() | (distance > SHOT_DISTANCE))
+              .select("path", F.col("frame.frame_index").alias("first_frame"), F.col("before.frame_index").alias("before")))
+    order = by_path.orderBy("first_frame")
+    films = (ends.groupBy("path").agg(F.max("last.frame_index").alias("final"))
+             .join(probes.select("path", "fps", "frame_count"), "path"))
+    cut = begins.select("path", (F.row_number().over(order) - 1).alias("shot"), "first_frame",
+                        F.lead("before").over(order).alias("last_frame"), F.lead("first_frame").over(order).alias("next"))
+    return cut.join(films, "path").select(
+        "path", "shot", "first_frame", F.coalesce("last_frame", "final").alias("last_frame"),
+        (F.col("first_frame") / F.col("fps")).alias("start_s"), (F.coalesce("next", "frame_count") / F.col("fps")).alias("end_s"))
+
+
 # -------------------------------------------------------------------- sound
 
 SIGNAL_SCHEMA = T.StructType([

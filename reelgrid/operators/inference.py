@@ -213,7 +213,8 @@ FLUSH_ROWS = 4096
 def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_frames: int = 4096,
                    body_copies: int = 64, retries: int = 5, delay_s: float = 10.0,
                    by_path: bool = False, profile: ResourceProfile | None = None,
-                   measure: Callable[[np.ndarray], int | None] | None = None) -> DataFrame:
+                   measure: Callable[[np.ndarray], object] | None = None,
+                   measured: T.DataType = T.LongType()) -> DataFrame:
     """Decode the planned frames of each video as raw RGB images: one row per planned frame.
 
     ``steps`` holds ``path, step, frame_count, n_planned`` per video.  The
@@ -226,8 +227,8 @@ def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_fra
     The reader gets the file body, which travels with at most ``body_copies``
     (then longer) blocks of a video, or with ``by_path`` the file's path on
     storage every executor reaches; that is the form to use for large media.
-    With ``measure`` the rows have its whole number for each image, in the
-    column ``measured``, instead of the image.
+    With ``measure`` the rows have its result for each image, of the type
+    ``measured``, in a column of that name instead of the image.
     """
     per_block = F.lit(block_frames)
     if not by_path:
@@ -246,7 +247,7 @@ def extract_frames(blobs: DataFrame, steps: DataFrame, reader_factory, block_fra
         work = blocks.join(blobs.select("path", "content"), "path").repartition(n, "path", "block")
     schema = FRAME_SCHEMA
     if measure is not None:
-        schema = T.StructType([T.StructField("measured", T.LongType()) if f.name == "rgb" else f for f in FRAME_SCHEMA])
+        schema = T.StructType([T.StructField("measured", measured) if f.name == "rgb" else f for f in FRAME_SCHEMA])
     arrow_schema = to_arrow_schema(schema)
     key = model_key(reader_factory)
 

@@ -38,6 +38,15 @@ def export_soundtracks(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(out)
 
 
+def list_shots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The shots of every delivered file, so that text recognition can read one picture of each."""
+    out, files = out_dir or work_path(spark, "frame-light"), read_table(spark, data_dir, VIDEO_FILES)
+    D.probe_files(ensure_parallelism(files)).write.mode("overwrite").parquet(f"{out}-probes")
+    probes = spark.read.parquet(f"{out}-probes")
+    D.frame_light(files, probes).write.mode("overwrite").parquet(out)
+    return D.shots(spark.read.parquet(out), probes)
+
+
 def frame_hashes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hashes of the planned frames of every delivered file, written to a table and read back."""
     out, files = out_dir or work_path(spark, "frame-hashes"), read_table(spark, data_dir, VIDEO_FILES)

@@ -185,6 +185,38 @@ def test_soundtrack_matches_equal_brute_force_correlation(spark, films, bodies):
     assert all(want[pair][0] >= 0.5 and n >= 1 and abs(want[pair][1] - offset) < 0.3 for pair, (n, offset) in got.items())
 
 
+def test_shots_equal_a_frame_by_frame_comparison(spark, films, bodies, monkeypatch):
+    want = {}
+    for path, body in bodies.items():
+        try:
+            probe, read = Q.probe(body), Q.frame_reader()(body)
+        except ValueError:
+            continue
+        last, cuts = None, []
+        for i in range(probe["frame_count"]):
+            light = read(i).sum(axis=2).astype(float)
+            rows, columns = (np.arange(9) * n // 8 for n in light.shape)
+            means = np.array([[light[a:b, c:d].mean() for c, d in zip(columns, columns[1:])] for a, b in zip(rows, rows[1:])])
+            if last is None or np.abs(means - last).mean() > 30:
+                cuts.append(i)
+            last = means
+        ends = [*cuts[1:], probe["frame_count"]]
+        for shot, (a, b) in enumerate(zip(cuts, ends)):
+            want[path, shot] = a, b - 1, round(a / probe["fps"], 6), round(b / probe["fps"], 6)
+    assert max(shot for _, shot in want) > 0
+    for block in (4096, 7):
+        monkeypatch.setattr(D, "FRAMES_PER_BLOCK", block)
+        got = P.list_shots(spark, films).collect()
+        assert {(r.path, r.shot): (r.first_frame, r.last_frame, round(r.start_s, 6), round(r.end_s, 6)) for r in got} == want
+
+
+def test_shots_pass_over_frames_that_cannot_be_decoded(spark, tmp_path):
+    light = [("a", i, [float(v)] * 64) for i, v in ((2, 0), (3, 30), (5, 61), (9, 61))]  # frames 0, 1, 4 and 6 to 8 are missing
+    spark.createDataFrame(light, "path string, frame_index int, light array<double>").write.parquet(str(tmp_path / "light"))
+    probes = spark.createDataFrame([("a", 2.0, 12), ("b", 2.0, 3)], "path string, fps double, frame_count int")
+    assert sorted(map(tuple, D.shots(spark.read.parquet(str(tmp_path / "light")), probes).collect())) == [("a", 0, 2, 3, 1.0, 2.5), ("a", 1, 5, 9, 2.5, 6.0)]
+
+
 def test_later_deliveries_are_recognised(spark, films, bodies, tmp_path):
     store = str(tmp_path / "store")
     got = {r.path: r for r in P.recognize_deliveries(spark, films, store).collect()}
