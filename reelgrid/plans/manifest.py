@@ -19,6 +19,7 @@ from reelgrid.sources import manifest as MS
 from reelgrid.sources import media as M
 from reelgrid.sources.asset_store import AssetStore
 from reelgrid.sources.batch_log import BatchLog
+from reelgrid.sources.media_facts import MediaFacts, media_results
 from reelgrid.sources.tables import (CREATIVES, MEDIA_BLOBS, PROVIDER_SUBTYPES, read_table,
                                      save_table, table_path, write_large_rows)
 
@@ -375,3 +376,24 @@ SELECT CAST(date_trunc('month', {Q.utc_day('submitted_at')}) AS DATE) AS month,
        count(DISTINCT {Q.utc_day('submitted_at')}) AS n_batches, 1 AS n_files
 FROM creatives GROUP BY 1
 """
+
+
+# Catalog table with one row per creative, kept current by ``refresh_results``.
+MEDIA_RESULTS_TABLE = "creative_media_results"
+
+
+def refresh_results(spark: SparkSession, data_dir: str, facts_dir: str | None = None,
+                    second_run: str = "2026-05-01T00:00:00Z") -> DataFrame:
+    """Keep one stored result per creative current in two runs, the first over what had come before ``second_run``.
+
+    Metadata always follows the latest submission; a file's body is read by
+    the first run that has both the file and a creative that names it.
+    """
+    facts = MediaFacts(spark, facts_dir or work_path(spark, "media-facts"))
+    creatives, blobs, before = creatives_of(spark, data_dir), blobs_of(spark, data_dir), F.lit(second_run).cast("timestamp")
+    seen = [(creatives.where(F.col("submitted_at") < before), blobs.where(F.col("modificationTime") < before)), (creatives, blobs)]
+    for run, (rows, files) in enumerate(seen, 1):
+        facts.refresh(rows, files, run)
+        assets = A.ingest_manifest(rows, subtypes_of(spark, data_dir))
+        results = save_table(media_results(assets, M.scan_media(rows, files), facts.read()), MEDIA_RESULTS_TABLE)
+    return results
