@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from reelgrid.functions.signal import NoAudio, WavHeader
+from reelgrid.functions.signal import NoAudio, WavHeader, read_fields
 
 # Sample formats of uncompressed sound.
 SOUND_FORMATS = {"sowt": "<i2", "twos": ">i2", "raw": "u1"}
@@ -59,7 +59,7 @@ def _find(body: bytes, box: Box, path: str) -> Box | None:
 def _duration(body: bytes, box: Box) -> tuple[int, int]:
     """Time units a second, and duration in them, of a movie or media header."""
     layout, at = (">IQ", 20) if body[box.start] == 1 else (">II", 12)
-    return struct.unpack_from(layout, body, box.start + at)
+    return read_fields(layout, body, box.start + at)
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ class Movie:
         units, length = _duration(body, _find(body, track, "mdia/mdhd"))
         handler = _find(body, track, "mdia/hdlr")
         entry = next(boxes(body, (d := _find(body, tables, "stsd")).start + 8, d.end), None)
-        count, = struct.unpack_from(">I", body, _find(body, tables, "stsz").start + 8)
+        count, = read_fields(">I", body, _find(body, tables, "stsz").start + 8)
         return Track(bytes(body[handler.start + 8:handler.start + 12]).decode("latin-1"), entry.kind.decode("latin-1").rstrip() if entry else "",
                      units, length, count, entry, tables)
 
@@ -119,7 +119,7 @@ class Movie:
     def pictures(self, track: Track) -> tuple[np.ndarray, np.ndarray]:
         """Start and length of every picture."""
         offsets, held = self.chunks(track)
-        every, = struct.unpack_from(">I", self.body, _find(self.body, track.tables, "stsz").start + 4)
+        every, = read_fields(">I", self.body, _find(self.body, track.tables, "stsz").start + 4)
         sizes = np.full(track.count, every) if every else self._numbers(track, "stsz", ">u4", 12)[:track.count]
         chunk = np.repeat(np.arange(len(offsets)), held)[:track.count]
         before = np.cumsum(sizes) - sizes
@@ -133,7 +133,7 @@ def probe(body: bytes | None) -> dict:
     video, sound = movie.first("vide"), movie.first("soun")
     if video is None:
         raise NotAMovie("no video track")
-    width, height = struct.unpack_from(">HH", movie.body, video.entry.start + 24) if video.entry else (None, None)
+    width, height = read_fields(">HH", movie.body, video.entry.start + 24) if video.entry else (None, None)
     codec = sound.codec if sound else ""
     return {"fps": video.count * video.units / video.length if video.count and video.length else None, "frame_count": video.count, "width": width,
             "height": height, "audio_codec": "aac" if codec == "mp4a" else codec, "container_s": movie.seconds}
@@ -148,8 +148,8 @@ def decode_sound(body: bytes | None) -> tuple[WavHeader, np.ndarray]:
             raise NoAudio("no sound track")
         if track.codec not in SOUND_FORMATS:
             raise NoAudio(f"unknown sound codec {track.codec}")
-        channels, = struct.unpack_from(">H", movie.body, track.entry.start + 16)
-        rate, = struct.unpack_from(">I", movie.body, track.entry.start + 24)  # 16.16 fixed point
+        channels, = read_fields(">H", movie.body, track.entry.start + 16)
+        rate, = read_fields(">I", movie.body, track.entry.start + 24)  # 16.16 fixed point
         kind = np.dtype(SOUND_FORMATS[track.codec])
         width = kind.itemsize * channels
         parts = [movie.body[at:at + n * width] for at, n in zip(*(c.tolist() for c in movie.chunks(track)))]

@@ -43,6 +43,11 @@ _PCM = 1
 _EXTENSIBLE = 0xFFFE
 
 
+def read_fields(layout: str, body: bytes, at: int) -> tuple:
+    """The numbers that ``body``, or anything sliced like it, holds from ``at`` on."""
+    return struct.unpack(layout, body[at:at + struct.calcsize(layout)])
+
+
 def read_wav_header(body: bytes | None) -> WavHeader:
     """Parse a RIFF/WAVE PCM header; a truncated data chunk keeps its whole frames."""
     if body is None or len(body) == 0:
@@ -60,9 +65,9 @@ def read_wav_header(body: bytes | None) -> WavHeader:
         if chunk_id == b"fmt ":
             if size < 16 or start + 16 > n:
                 raise NoAudio("short fmt chunk")
-            tag, channels, rate, _, _, bits = struct.unpack_from("<HHIIHH", body, start)
+            tag, channels, rate, _, _, bits = read_fields("<HHIIHH", body, start)
             if tag == _EXTENSIBLE and size >= 40 and start + 26 <= n:
-                tag = struct.unpack_from("<H", body, start + 24)[0]
+                tag = read_fields("<H", body, start + 24)[0]
             fmt = (tag, channels, rate, bits)
         elif chunk_id == b"data":
             data = (start, min(start + size, n))

@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelgrid.functions import signal as S
 from reelgrid.session import ship_package
+from reelgrid.sources.ranges import StoredBody
 
 # ----------------------------------------------------------- plumbing
 
@@ -47,6 +48,15 @@ def ensure_parallelism(df: DataFrame, *keys: str) -> DataFrame:
     return df
 
 
+def spread_paths(paths: DataFrame) -> DataFrame:
+    """Deal paths whose files tasks open themselves over an explicit count of partitions.
+
+    Paths are few bytes, so a listing of many files would otherwise sit in few tasks.
+    """
+    spark = paths.sparkSession
+    return paths.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))
+
+
 def _arrow_column(values: list, arrow_type: pa.DataType) -> pa.Array:
     if pa.types.is_list(arrow_type) and not pa.types.is_nested(arrow_type.value_type):
         value_type = arrow_type.value_type
@@ -91,30 +101,40 @@ Decoder = Callable[[bytes], "tuple[S.WavHeader, np.ndarray]"]
 
 
 def map_audio(blobs: DataFrame, kernel: Kernel, schema: T.StructType, header_only: bool = False,
-              with_body: bool = False, rows_per_batch: int | None = None, decoder: Decoder = S.decode_wav) -> DataFrame:
+              with_body: bool = False, rows_per_batch: int | None = None, decoder: Decoder = S.decode_wav,
+              by_path: bool = False) -> DataFrame:
     """Run ``kernel(path, audio_or_None, error)`` over each staged body.
 
     ``decoder`` reads the bodies' format.
     With ``header_only`` the samples of a WAV body are not decoded: ``audio.samples`` is
     an empty array and only the header fields and ``n_frames`` are real.
+    With ``by_path`` too, ``blobs`` needs no ``content``: the header is read from the file at ``path``.
     With ``with_body`` the kernel also receives the raw body.  An asset's
     rows leave as one Arrow batch, or in batches of ``rows_per_batch``
     rows when each row is large.
     """
+    if by_path and not header_only:
+        raise ValueError("only headers are read by path")
     arrow_schema = to_arrow_schema(schema)
     header_fields = header_only
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = batch.column("path")
-            bodies = batch.column("content")
+            bodies = None if by_path else batch.column("content")
             for i in range(batch.num_rows):
                 path = paths[i].as_py()
-                cell = bodies[i]
-                body = memoryview(cell.as_buffer()) if cell.is_valid else None
+                body = None
+                if bodies is not None and bodies[i].is_valid:
+                    body = memoryview(bodies[i].as_buffer())
                 audio, error = None, None
                 try:
-                    if header_fields:
+                    if by_path:
+                        with StoredBody(path) as stored:
+                            h = S.read_wav_header(stored)
+                        audio = _HeaderAudio(h.sample_rate, h.channels, h.sample_bits,
+                                             np.zeros(0, np.int16), h.n_frames)
+                    elif header_fields:
                         h = S.read_wav_header(body)
                         audio = _HeaderAudio(h.sample_rate, h.channels, h.sample_bits,
                                              np.zeros(0, np.int16), h.n_frames)
@@ -133,6 +153,8 @@ def map_audio(blobs: DataFrame, kernel: Kernel, schema: T.StructType, header_onl
                     yield rows_to_batch(rows, arrow_schema)
 
     ship_package(blobs.sparkSession)
+    if by_path:
+        return spread_paths(blobs.select("path")).mapInArrow(run, schema)
     return ensure_parallelism(blobs.select("path", "content")).mapInArrow(run, schema)
 
 
@@ -253,15 +275,19 @@ def extract_audio_tracks(blobs: DataFrame, decoder: Decoder = S.decode_wav) -> D
     return map_audio(blobs, kernel, TRACK_SCHEMA, decoder=decoder)
 
 
-def audio_durations(blobs: DataFrame) -> DataFrame:
-    """Duration of every staged body from its WAV header alone (0 without audio)."""
+def audio_durations(blobs: DataFrame, by_path: bool = False) -> DataFrame:
+    """Duration of every staged body from its WAV header alone (0 without audio).
+
+    With ``by_path`` only the headers are read, from the files at ``path``, as ``read_staged_files``
+    lists them; that is the form for large media.
+    """
     def kernel(path, audio, error):
         if audio is None:
             yield {"path": path, "has_audio": False, "n_frames": 0, "audio_s": 0.0}
         else:
             yield {"path": path, "has_audio": True, "sample_rate": audio.sample_rate,
                    "n_frames": audio.n_frames, "audio_s": audio.n_frames / audio.sample_rate}
-    return map_audio(blobs, kernel, DURATION_SCHEMA, header_only=True)
+    return map_audio(blobs, kernel, DURATION_SCHEMA, header_only=True, by_path=by_path)
 
 
 def audio_levels(blobs: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ band filter, spectra and 2-D local maxima) runs per block, in parallel:
 3. ``block_candidates``: per block, the normalised spectra of its frames
    plus 15 frames of context before and 14 after, and the local maxima of
    its own frames, cut to the asset's peak budget.
-4. ``rank_candidates``: a per-asset ``row_number`` keeps the strongest
-   ``cells // 1125`` peaks.
+4. ``rank_candidates``: each asset keeps its strongest ``cells // 1125``
+   peaks, ranked by slices of power.
 
 The same blocks serve ``spectrogram_table`` (spectra of each block's own
 frames) and ``conditioned_audio`` (each block's own conditioned samples,
@@ -43,7 +43,7 @@ from reelgrid.functions import signal as S
 from reelgrid.functions.hashing import blake2b_hex_bytes
 from reelgrid.operators.audio import (Conditioning, Decoder, ensure_parallelism, map_audio, rows_to_batch,
                                       run_chain)
-from reelgrid.operators.fingerprint import DEFAULT_ZONE, ZoneParams
+from reelgrid.operators.fingerprint import DEFAULT_ZONE, ZoneParams, keep_strongest
 from reelgrid.session import ship_package
 from reelgrid.sources.tables import write_large_rows
 
@@ -363,11 +363,12 @@ def peak_budget_col(spectrum_frames: Column | str, zone: ZoneParams = DEFAULT_ZO
 
 
 def rank_candidates(candidates: DataFrame, zone: ZoneParams = DEFAULT_ZONE) -> DataFrame:
-    """Each asset's strongest peaks within its budget: power desc, then bin, then frame."""
-    w = Window.partitionBy("path").orderBy(F.col("power").desc(), F.col("f_idx"), F.col("t_idx"))
-    ranked = candidates.withColumn("rank", F.row_number().over(w))
-    return ranked.filter(F.col("rank") <= peak_budget_col("spectrum_frames", zone)).select(
-        "path", "t_idx", "f_idx", "power", F.col("rank").cast("int").alias("rank"))
+    """Each asset's strongest peaks within its budget: power desc, then bin, then frame.
+
+    Reads ``candidates`` twice, so a costly plan is stored first.
+    """
+    ranked = keep_strongest(candidates, peak_budget_col("spectrum_frames", zone), "path")
+    return ranked.select("path", "t_idx", "f_idx", "power", "rank")
 
 
 def audio_facts(blocks: DataFrame) -> DataFrame:
@@ -382,14 +383,17 @@ def ranked_peaks(blocks: DataFrame, conditioning: Conditioning | None = Conditio
                  levels_location: str | None = None) -> DataFrame:
     """Ranked strongest peaks of every asset, from its stored block table.
 
-    With ``levels_location`` the small level table is written there and
-    read back, so the level pass runs once.
+    With ``levels_location`` the small level table and, beside it, the long
+    assets' candidate peaks are written and read back, so each pass runs once.
     """
     levels = block_levels(blocks, conditioning, zone, block_frames)
     if levels_location is not None:
         levels.write.mode("overwrite").parquet(levels_location)
         levels = blocks.sparkSession.read.parquet(levels_location)
     candidates = block_candidates(blocks, levels, conditioning, zone, block_frames)
+    if levels_location is not None:
+        candidates.write.mode("overwrite").parquet(f"{levels_location}-candidates")
+        candidates = blocks.sparkSession.read.parquet(f"{levels_location}-candidates")
     inline = blocks.filter(F.col("block_idx").isNull()).select("path", F.explode("peaks").alias("p")).select(
         "path", "p.t_idx", "p.f_idx", "p.power", "p.rank")
     return inline.unionByName(rank_candidates(candidates, zone))

@@ -21,10 +21,11 @@ from reelgrid.functions import quicktime
 from reelgrid.functions import soundtracks as S
 from reelgrid.functions.graphs import connected_components
 from reelgrid.functions.joins import bounded_broadcast
-from reelgrid.operators.audio import Decoder, map_audio
+from reelgrid.operators.audio import Decoder, map_audio, spread_paths
 from reelgrid.operators.inference import extract_frames
 from reelgrid.operators.video import frame_steps
 from reelgrid.session import ship_package, work_path
+from reelgrid.sources.ranges import StoredBody
 
 # ------------------------------------------------------------------ probing
 
@@ -34,31 +35,46 @@ PROBE_SCHEMA = T.StructType([
     T.StructField("container_s", T.DoubleType()), T.StructField("error", T.StringType())])
 
 
-def probe_files(files: DataFrame, probe: Callable[[bytes], dict] = quicktime.probe) -> DataFrame:
+def probe_files(files: DataFrame, probe: Callable[[bytes], dict] = quicktime.probe, by_path: bool = False) -> DataFrame:
     """One row per file with the columns that frame plans read; an unreadable file has an error and nothing else.
 
     ``probe`` reads the format: it returns these columns for a file body or raises ValueError.
+    With ``by_path`` it gets a ``StoredBody`` of the file at ``path``, of which it reads the slices it takes.
     """
     schema = to_arrow_schema(PROBE_SCHEMA)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for path, body in zip(*batch.columns):
-                row = {"path": path.as_py()}
+            for i, path in enumerate(batch.column("path").to_pylist()):
+                row = {"path": path}
                 try:
-                    row |= probe(memoryview(body.as_buffer()) if body.is_valid else None)
+                    if by_path:
+                        with StoredBody(path) as stored:
+                            row |= probe(stored)
+                    else:
+                        body = batch.column("content")[i]
+                        row |= probe(memoryview(body.as_buffer()) if body.is_valid else None)
                 except ValueError as fault:
                     row["error"] = str(fault)
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     ship_package(files.sparkSession)
+    if by_path:
+        return spread_paths(files.select("path")).mapInArrow(run, PROBE_SCHEMA)
     return files.select("path", "content").mapInArrow(run, PROBE_SCHEMA)
 
 
 # ----------------------------------------------------------------- pictures
 
+
+def stored_frame_reader() -> Callable[[str], Callable[[int], np.ndarray]]:
+    """For ``extract_frames(..., by_path=True)``: reads a movie's index and the asked pictures, not its body."""
+    open_movie = quicktime.frame_reader()
+    return lambda path: open_movie(StoredBody(path))
+
+
 GRID = 8
 # Frames match when their hashes differ in at most this many bits; with one band more, a pair shares a band.
 DIFFERING_BITS = 4

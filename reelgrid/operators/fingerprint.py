@@ -81,6 +81,29 @@ def rank_peaks(peaks: DataFrame, key: str = "key") -> DataFrame:
     return peaks.withColumn("rank", F.row_number().over(w))
 
 
+# Slices of peak power to each doubling, for ranking a long asset's peaks in many tasks.
+POWER_SLICES = 64
+
+
+def keep_strongest(peaks: DataFrame, budget: Column, key: str = "key") -> DataFrame:
+    """The ``budget`` strongest peaks of each key with their ``rank``, ordered as by ``rank_peaks``.
+
+    ``budget`` is the same for all peaks of a key.  Peaks are counted by slices of power; a slice begins
+    at the rank that the stronger ones leave, and those beyond the budget are dropped before any
+    sort.  So an asset with millions of peaks is ranked slice by slice in many tasks; only peaks of
+    nearly equal power share one.  ``peaks`` is read twice: store it first where it is costly to make.
+    """
+    power_slice = F.coalesce(F.floor(F.log2("power") * POWER_SLICES), F.lit(-1 << 40))  # no power: last
+    sliced = peaks.withColumn("_slice", F.struct(F.col(key).alias("key"), power_slice.alias("level")))
+    sizes = sliced.groupBy("_slice").agg(F.count("*").alias("n"), F.first(budget).alias("_budget"))
+    stronger = Window.partitionBy("_slice.key").orderBy(F.desc("_slice.level")).rowsBetween(Window.unboundedPreceding, -1)
+    begins = sizes.select("_slice", "_budget", F.coalesce(F.sum("n").over(stronger), F.lit(0)).alias("_before"))
+    kept = sliced.join(begins.where("_before < _budget"), "_slice")
+    order = Window.partitionBy("_slice").orderBy(F.desc("power"), "f_idx", "t_idx")
+    ranked = kept.withColumn("rank", (F.col("_before") + F.row_number().over(order)).cast("int"))
+    return ranked.where("rank <= _budget").drop("_slice", "_budget", "_before")
+
+
 def strongest_peaks(peaks: DataFrame, n_cells: Column, key: str = "key", box: int = 30,
                     efficiency: float = 0.8) -> DataFrame:
     """Each key's strongest peaks, up to ``int(n_cells / box^2 * efficiency)``."""
@@ -88,8 +111,7 @@ def strongest_peaks(peaks: DataFrame, n_cells: Column, key: str = "key", box: in
         budget = F.floor(n_cells / F.lit(1125))
     else:
         budget = F.floor(n_cells / F.lit(box * box) * F.lit(efficiency))
-    ranked = rank_peaks(peaks.withColumn("_budget", budget), key)
-    return ranked.filter(F.col("rank") <= F.col("_budget")).select(key, "rank", "t_idx", "f_idx", "power")
+    return keep_strongest(peaks, budget, key).select(key, "rank", "t_idx", "f_idx", "power")
 
 
 def pair_peaks(peaks: DataFrame, key: str = "key", zone: ZoneParams = DEFAULT_ZONE) -> DataFrame:

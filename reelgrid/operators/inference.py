@@ -10,7 +10,9 @@ Backend contracts:
 
 * recogniser: ``model(samples: int16 ndarray, rate: int, task: str)`` returns
   ``(language, [(start_s, end_s, text), ...])``; ``task`` is ``transcribe``
-  or ``translate`` (to English).
+  or ``translate`` (to English).  With ``batching`` it gets assets of similar
+  length together: ``model(samples: int16 ndarray n x longest, padded with
+  zeros, lengths: int ndarray, rate: int, task: str)`` returns n such results.
 * frame reader: ``reader(body: bytes)`` opens a file and returns
   ``read(frame_index) -> rgb ndarray HxWx3 uint8``; either may raise.
   With ``extract_frames(..., by_path=True)`` it gets the file's path instead.
@@ -23,7 +25,8 @@ from __future__ import annotations
 import hashlib
 import threading
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
@@ -121,14 +124,85 @@ SEGMENT_SCHEMA = T.StructType([
     T.StructField("audio_s", T.DoubleType())])
 
 
-def _recognise(df: DataFrame, factory, task: str, conditioning: Conditioning, retries: int,
-               delay_s: float, max_seconds: float | None, profile: ResourceProfile | None) -> DataFrame:
+@dataclass(frozen=True)
+class Batching:
+    """How many assets a recogniser hears at once, and how many samples they may fill, padding included.
+
+    A task gathers ``gathered_samples`` before it sorts them by length, which bounds its memory.
+    """
+
+    max_assets: int = 16
+    max_samples: int = 32 << 20
+    gathered_samples: int = 64 << 20
+
+
+@dataclass(frozen=True)
+class Heard:
+    """One asset's conditioned audio and the fields that all its output rows share."""
+
+    row: dict
+    samples: np.ndarray
+    rate: int
+
+
+def similar_lengths(heard: Iterable[Heard], limits: Batching) -> Iterator[list[Heard]]:
+    """Batches of one sample rate and similar length within the limits; an asset beyond them comes alone."""
+    def cut(gathered: list[Heard]) -> Iterator[list[Heard]]:
+        batch: list[Heard] = []
+        for asset in sorted(gathered, key=lambda h: (h.rate, h.samples.size)):  # the longest of a batch comes last
+            full = len(batch) == limits.max_assets or (len(batch) + 1) * asset.samples.size > limits.max_samples
+            if batch and (full or asset.rate != batch[0].rate):
+                yield batch
+                batch = []
+            batch.append(asset)
+        if batch:
+            yield batch
+
+    gathered, size = [], 0
+    for asset in heard:
+        gathered.append(asset)
+        size += asset.samples.size
+        if size >= limits.gathered_samples:
+            yield from cut(gathered)
+            gathered, size = [], 0
+    yield from cut(gathered)
+
+
+def _segment_rows(asset: Heard, recognise: Callable[[], tuple]) -> list[dict]:
+    """A row per segment, a marker row without segments, or an error row if ``recognise`` raises."""
+    try:
+        language, segments = recognise()
+        rows = [dict(asset.row, language=language, seg_idx=i, start_s=float(s), end_s=float(e), text=t)
+                for i, (s, e, t) in enumerate(segments)]
+    except Exception as exc:
+        return [dict(asset.row, error=f"{type(exc).__name__}: {exc}")]
+    return rows or [dict(asset.row, language=language)]
+
+
+def _hear_together(model: Callable, batch: list[Heard], task: str) -> list[list[dict]]:
+    """The rows of each asset of a batch; if the batch fails, each asset is tried alone."""
+    lengths = np.array([h.samples.size for h in batch])
+    padded = np.zeros((len(batch), lengths.max()), np.int16)
+    for line, asset in zip(padded, batch):
+        line[:asset.samples.size] = asset.samples
+    try:
+        results = list(model(padded, lengths, batch[0].rate, task))
+        if len(results) != len(batch):
+            raise ValueError(f"{len(results)} results for {len(batch)} assets")
+    except Exception as exc:
+        if len(batch) > 1:
+            return [rows for asset in batch for rows in _hear_together(model, [asset], task)]
+        return [[dict(batch[0].row, error=f"{type(exc).__name__}: {exc}")]]
+    return [_segment_rows(asset, lambda: result) for asset, result in zip(batch, results)]
+
+
+def _recognise(df: DataFrame, factory, task: str, conditioning: Conditioning, retries: int, delay_s: float,
+               max_seconds: float | None, profile: ResourceProfile | None, batching: Batching | None) -> DataFrame:
     arrow_schema = to_arrow_schema(SEGMENT_SCHEMA)
 
     key = model_key(factory)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_model(factory, retries, delay_s, key=key)
+    def hear(batches: Iterator[pa.RecordBatch]) -> Iterator[Heard]:
         for batch in batches:
             for path, body in zip(batch.column("speech_path").to_pylist(), batch.column("content").to_pylist()):
                 try:
@@ -140,19 +214,17 @@ def _recognise(df: DataFrame, factory, task: str, conditioning: Conditioning, re
                     continue
                 audio = Audio(h.sample_rate, h.channels, h.sample_bits, samples)
                 st = run_chain(audio, "band", conditioning)
-                audio_s = st.samples.size / st.rate
-                base = {"path": path, "task": task, "audio_s": audio_s}
-                try:
-                    language, segments = model(st.samples, st.rate, task)
-                    segments = list(segments)
-                except Exception as exc:
-                    rows = [dict(base, error=f"{type(exc).__name__}: {exc}")]
-                else:
-                    rows = [dict(base, language=language, seg_idx=i, start_s=float(s), end_s=float(e), text=t)
-                            for i, (s, e, t) in enumerate(segments)]
-                    if not rows:
-                        rows = [dict(base, language=language)]
-                yield rows_to_batch(rows, arrow_schema)
+                yield Heard({"path": path, "task": task, "audio_s": st.samples.size / st.rate}, st.samples, st.rate)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load_model(factory, retries, delay_s, key=key)
+        if batching is None:
+            for asset in hear(batches):
+                yield rows_to_batch(_segment_rows(asset, lambda: model(asset.samples, asset.rate, task)), arrow_schema)
+        else:
+            for group in similar_lengths(hear(batches), batching):
+                for rows in _hear_together(model, group, task):
+                    yield rows_to_batch(rows, arrow_schema)
 
     ship_package(df.sparkSession)
     return df.mapInArrow(run, SEGMENT_SCHEMA, profile=profile)
@@ -160,7 +232,8 @@ def _recognise(df: DataFrame, factory, task: str, conditioning: Conditioning, re
 
 def transcribe_audio(blobs: DataFrame, durations: DataFrame | None, factory, max_seconds: float = 300.0,
                      conditioning: Conditioning = Conditioning(), retries: int = 5,
-                     delay_s: float = 10.0, profile: ResourceProfile | None = None) -> DataFrame:
+                     delay_s: float = 10.0, profile: ResourceProfile | None = None,
+                     batching: Batching | None = None) -> DataFrame:
     """Speech recognition on conditioned audio of assets up to ``max_seconds``.
 
     The duration gate is read from each body's WAV header inside the task,
@@ -170,6 +243,7 @@ def transcribe_audio(blobs: DataFrame, durations: DataFrame | None, factory, max
     eligible paths are broadcast when a size check allows, else joined.
     Output rows have the raw segment shape (one per segment, a marker row
     when none, an error row on failure), keyed by the asset's ``.wav`` path.
+    ``batching`` hands the model several assets at once.
     """
     from reelgrid.operators.audio import wav_path_of
 
@@ -179,12 +253,13 @@ def transcribe_audio(blobs: DataFrame, durations: DataFrame | None, factory, max
         bodies = bodies.join(bounded_broadcast(eligible), "path", "left_semi")
     keyed = ensure_parallelism(bodies.select(wav_path_of("path").alias("speech_path"), "content"),
                                "speech_path")
-    return _recognise(keyed, factory, "transcribe", conditioning, retries, delay_s, max_seconds, profile)
+    return _recognise(keyed, factory, "transcribe", conditioning, retries, delay_s, max_seconds, profile, batching)
 
 
 def translate_audio(blobs: DataFrame, gate: DataFrame, factory,
                     conditioning: Conditioning = Conditioning(), retries: int = 5,
-                    delay_s: float = 10.0, profile: ResourceProfile | None = None) -> DataFrame:
+                    delay_s: float = 10.0, profile: ResourceProfile | None = None,
+                    batching: Batching | None = None) -> DataFrame:
     """Run the recogniser again with ``task='translate'`` on gated assets' audio.
 
     ``gate`` lists speech paths (``path``) whose transcript needs English;
@@ -196,7 +271,7 @@ def translate_audio(blobs: DataFrame, gate: DataFrame, factory,
     wanted = bounded_broadcast(gate.select(F.col("path").alias("speech_path")).distinct())
     chosen = keyed.join(wanted, "speech_path", "left_semi")
     return _recognise(ensure_parallelism(chosen, "speech_path"), factory, "translate", conditioning,
-                      retries, delay_s, None, profile)
+                      retries, delay_s, None, profile, batching)
 
 
 FRAME_SCHEMA = T.StructType([

@@ -9,6 +9,7 @@ from reelgrid.operators import audio as AU
 from reelgrid.operators import audio_blocks as AB
 from reelgrid.operators import fingerprint as FP
 from reelgrid.session import work_path
+from reelgrid.sources.media_facts import stored_durations
 from reelgrid.sources.tables import MEDIA_BLOBS, read_table, write_large_rows
 
 
@@ -69,12 +70,12 @@ def export_audio(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def audio_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header duration of every staged body."""
-    return AU.audio_durations(blobs_of(spark, data_dir))
+    return stored_durations(spark, data_dir)
 
 
 def duration_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which decodable assets are short enough for speech recognition."""
-    return AU.duration_gate(AU.audio_durations(blobs_of(spark, data_dir)))
+    return AU.duration_gate(stored_durations(spark, data_dir))
 
 
 def audio_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

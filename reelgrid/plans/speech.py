@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgrid.operators import audio as AU
 from reelgrid.operators import speech as SP
 from reelgrid.plans import manifest as PM
 from reelgrid.plans import sql as Q
 from reelgrid.sources import media as M
-from reelgrid.sources.tables import MEDIA_BLOBS, SPEECH_SEGMENTS, read_table
+from reelgrid.sources.media_facts import stored_durations
+from reelgrid.sources.tables import SPEECH_SEGMENTS, read_table
 
 
 def segments_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +111,7 @@ def translation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcript_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """A speech status for every staged asset, defaults only where recognition succeeded."""
-    durations = AU.audio_durations(read_table(spark, data_dir, MEDIA_BLOBS))
-    return SP.transcript_defaults(durations, SP.transcribe_creatives(segments_of(spark, data_dir)))
+    return SP.transcript_defaults(stored_durations(spark, data_dir), SP.transcribe_creatives(segments_of(spark, data_dir)))
 
 
 SPEECH_COVERAGE_SQL = """

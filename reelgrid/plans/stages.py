@@ -7,7 +7,8 @@ from pyspark.sql.utils import AnalysisException
 
 from reelgrid.operators import stages as ST
 from reelgrid.plans import sql as Q
-from reelgrid.sources.tables import MEDIA_BLOBS, STAGE_RUNS, read_table
+from reelgrid.sources.media_facts import stored_durations
+from reelgrid.sources.tables import STAGE_RUNS, read_table
 
 
 def runs_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +99,4 @@ def rerun_after_stop(spark: SparkSession, data_dir: str, runner_factory, log_dir
 
 def stage_cost_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful stage time per stage and audio-duration bucket, for sizing work on long captures."""
-    from reelgrid.operators.audio import audio_durations
-
-    return ST.stage_cost_by_duration(runs_of(spark, data_dir), audio_durations(read_table(spark, data_dir, MEDIA_BLOBS)))
+    return ST.stage_cost_by_duration(runs_of(spark, data_dir), stored_durations(spark, data_dir))
