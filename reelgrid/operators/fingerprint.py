@@ -114,25 +114,32 @@ def strongest_peaks(peaks: DataFrame, n_cells: Column, key: str = "key", box: in
     return keep_strongest(peaks, budget, key).select(key, "rank", "t_idx", "f_idx", "power")
 
 
+# Width of a join bucket in target zones: wide ones copy an anchor into fewer buckets, narrow ones meet fewer peaks.
+ZONES_PER_BUCKET = {"time": 2, "band": 4}
+
+
 def pair_peaks(peaks: DataFrame, key: str = "key", zone: ZoneParams = DEFAULT_ZONE) -> DataFrame:
     """Every (anchor, target) pair of one key's peaks inside the target zone.
 
-    A band join: targets sit in one bucket of ``max_dt`` frames by ``max_df``
-    bins; each anchor probes its own time bucket and the next, each at its own
-    bins and those above and below.  The equi-join on (key, buckets) finds
-    every pair exactly once, meets few peaks outside the zone, and spreads a
-    long asset over many join keys.  Fan-out is not capped.
+    A band join: targets sit in one bucket of frames and bins; an anchor probes
+    those that its zone touches, 1 to 4.  The equi-join on (key, buckets) finds
+    every pair exactly once and spreads a long asset over many join keys.
+    Fan-out is not capped.
     Carries ``rank`` as anchor and target rank when the input has it.
     """
-    time, band = F.floor(F.col("t_idx") / zone.max_dt), F.floor(F.col("f_idx") / max(1, zone.max_df))
+    frames, bins = zone.max_dt * ZONES_PER_BUCKET["time"], max(1, zone.max_df * ZONES_PER_BUCKET["band"])
+
+    def touched(first: Column, last: Column, width: int) -> Column:
+        return F.explode(F.sequence(F.floor(first / width), F.floor(last / width)))
+
     has_rank = "rank" in peaks.columns
     rank = F.col("rank") if has_rank else F.lit(None).cast("int")
-    anchors = peaks.select(F.col(key).alias("_k"), F.col("t_idx").alias("t1"), F.col("f_idx").alias("f1"),
-                           rank.alias("anchor_rank"),
-                           F.inline(F.array(*[F.struct((time + i).alias("_time"), (band + j).alias("_band"))
-                                              for i in (0, 1) for j in (-1, 0, 1)])))
-    targets = peaks.select(F.col(key).alias("_k"), F.col("t_idx").alias("t2"), F.col("f_idx").alias("f2"),
-                           rank.alias("target_rank"), time.alias("_time"), band.alias("_band"))
+    t, f = F.col("t_idx"), F.col("f_idx")
+    anchors = peaks.select(F.col(key).alias("_k"), t.alias("t1"), f.alias("f1"), rank.alias("anchor_rank"),
+                           touched(t + zone.min_dt, t + zone.max_dt, frames).alias("_time"))
+    anchors = anchors.select("*", touched(F.col("f1") - zone.max_df, F.col("f1") + zone.max_df, bins).alias("_band"))
+    targets = peaks.select(F.col(key).alias("_k"), t.alias("t2"), f.alias("f2"), rank.alias("target_rank"),
+                           F.floor(t / frames).alias("_time"), F.floor(f / bins).alias("_band"))
     dt = F.col("t2") - F.col("t1")
     joined = anchors.join(targets, ["_k", "_time", "_band"]).filter(
         dt.between(zone.min_dt, zone.max_dt) & (F.abs(F.col("f2") - F.col("f1")) <= zone.max_df))

@@ -154,6 +154,10 @@ def video_text(probes: DataFrame, ocr_lines: DataFrame, durations: DataFrame) ->
                          "error")
 
 
+# Frames of a video that are checked against its plan together.
+GAP_BLOCK_FRAMES = 1 << 20
+
+
 def ocr_gaps(probes: DataFrame, ocr_lines: DataFrame) -> DataFrame:
     """Planned frames never read, and frames read outside the plan, per path.
 
@@ -164,15 +168,20 @@ def ocr_gaps(probes: DataFrame, ocr_lines: DataFrame) -> DataFrame:
     steps = frame_steps(probes).select("path", "step", "frame_count", "n_planned")
     frames = ocr_lines.groupBy("path", "frame_index").agg(
         F.bool_and(F.col("error").isNotNull()).alias("_all_failed"))
-    with_steps = frames.join(steps, "path", "left")
+    # Frames meet their video's plan, and are counted, by block: one capture may hold a tenth of them.
+    block = F.coalesce(F.floor(F.col("frame_index") / GAP_BLOCK_FRAMES), F.lit(0)).alias("_block")
+    last_block = F.coalesce(F.floor(F.col("frame_count") / GAP_BLOCK_FRAMES), F.lit(0))
+    blocks = steps.select("path", "step", "frame_count", F.explode(F.sequence(F.lit(0).cast("bigint"), last_block)).alias("_block"))
+    with_steps = frames.select("*", block).join(blocks, ["path", "_block"], "left")
     planned = (F.col("step").isNotNull() & (F.col("frame_index") >= 0)
                & (F.col("frame_index") < F.col("frame_count"))
                & (F.col("frame_index") % F.col("step") == 0))
-    read = with_steps.groupBy("path").agg(
+    per_block = with_steps.groupBy("path", "_block").agg(
         F.count(F.lit(1)).alias("n_read"),
         F.count(F.when(planned, 1)).alias("_n_read_planned"),
         F.count(F.when(~planned, 1)).alias("n_unplanned"),
         F.count(F.when(planned & F.col("_all_failed"), 1)).alias("n_failed"))
+    read = per_block.groupBy("path").agg(*[F.sum(c).alias(c) for c in ("n_read", "_n_read_planned", "n_unplanned", "n_failed")])
     joined = steps.select("path", "n_planned").join(read, "path", "full")
     n_planned = F.coalesce(F.col("n_planned"), F.lit(0)).cast("bigint")
     zero = F.lit(0).cast("bigint")
