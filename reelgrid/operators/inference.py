@@ -43,7 +43,9 @@ from reelgrid.functions.joins import bounded_broadcast
 from reelgrid.operators.audio import Audio, Conditioning, ensure_parallelism, rows_to_batch, run_chain
 from reelgrid.session import ship_package
 
+# A worker's models, the last used one at the end; those beyond the limit are let go.
 _MODELS: dict[Any, Any] = {}
+MAX_MODELS = 3
 _LOCK = threading.Lock()
 
 
@@ -66,6 +68,7 @@ def load_model(factory: Callable[[], Any], retries: int = 5, delay_s: float = 10
     key = key or model_key(factory)
     with _LOCK:
         if key in _MODELS:
+            _MODELS[key] = _MODELS.pop(key)
             return _MODELS[key]
         for attempt in range(1, retries + 1):
             try:
@@ -76,6 +79,8 @@ def load_model(factory: Callable[[], Any], retries: int = 5, delay_s: float = 10
                     raise
                 sleep(delay_s)
         _MODELS[key] = model
+        while len(_MODELS) > MAX_MODELS:
+            del _MODELS[next(iter(_MODELS))]
         return model
 
 

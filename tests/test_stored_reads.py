@@ -157,3 +157,14 @@ def test_batches_hold_similar_lengths():
         assert len({h.rate for h in batch}) == 1 and len(batch) <= 8 and (len(batch) == 1 or len(batch) * longest <= 4000)
     padding = sum(len(b) * max(h.samples.size for h in b) for b in batches) / sum(h.samples.size for h in heard)
     assert padding < 1.1
+
+
+def test_a_worker_lets_go_of_models_it_no_longer_uses():
+    loaded = []
+    load = lambda key: INF.load_model(lambda: loaded.append(key) or object(), key=key)
+    first = load("a")
+    for key in "bcadea":
+        load(key)
+    assert load("a") is first and loaded == ["a", "b", "c", "d", "e"]
+    load("b")
+    assert loaded[-1] == "b" and len(INF._MODELS) == INF.MAX_MODELS
