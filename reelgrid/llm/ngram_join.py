@@ -188,6 +188,10 @@ def link_block(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": keys[hooked], "b": keys[root[hooked]]})
 
 
+# The least similarity whose partners all lie in the same or the next class of sizes.
+MIN_PERCENT = 67
+
+
 def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, n_shingles and component_id.
@@ -198,7 +202,12 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     only for their links, so it is null where no document of a group has an id.
     Null, empty and blank texts have no runs and link with nothing.  Sets are
     compared by 64-bit hashes.
+
+    Sets less similar than 67 percent may lie further apart in size than the
+    search looks, so such a ``percent`` raises ``ValueError``.
     """
+    if not MIN_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be from {MIN_PERCENT} to 100, not {percent}")
     spark = documents.sparkSession
     ship_package(spark)
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))

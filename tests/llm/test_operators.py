@@ -322,3 +322,9 @@ def test_row_keys_are_unique_and_lasting(spark, sf0001):
             assert {tuple(r.key): r.doc_id for r in rows.select("key", "row.doc_id").collect()} == first
         finally:
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("percent", [0, 50, 66, 101])
+def test_similarities_that_the_join_cannot_find_are_refused(spark, percent):
+    with pytest.raises(ValueError, match="percent"):
+        ngram_join.jaccard_components(spark.createDataFrame([(1, "a b c")], "doc_id long, text string"), percent=percent)
