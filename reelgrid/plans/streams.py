@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgrid.plans import sql as Q
 from reelgrid.session import work_path
-from reelgrid.sources.tables import CREATIVES, STAGE_RUNS
+from reelgrid.sources.tables import CREATIVES, STAGE_RUNS, table_pattern
 from reelgrid.streaming.ingest import ingest_stream
 from reelgrid.streaming.monitor import monitor_stage_outcomes
 
@@ -18,9 +18,8 @@ def stream_new_creatives(spark: SparkSession, data_dir: str, store_root: str | N
     Returns the ingested state: per URL its earliest submission and row
     count.  Re-running with the same store and checkpoint resumes.
     """
-    store = ingest_stream(spark, data_dir, store_root or work_path(spark, "first-seen"),
-                          checkpoint or work_path(spark, "first-seen-checkpoint"),
-                          glob=f"{CREATIVES}.parquet")
+    store = ingest_stream(spark, table_pattern(data_dir, CREATIVES), store_root or work_path(spark, "first-seen"),
+                          checkpoint or work_path(spark, "first-seen-checkpoint"))
     return store.state()
 
 
@@ -34,9 +33,8 @@ GROUP BY Url
 def stream_stage_failures(spark: SparkSession, data_dir: str, output: str | None = None,
                           checkpoint: str | None = None) -> DataFrame:
     """Outcome counts per stage and UTC hour, kept current as the log streams in."""
-    return monitor_stage_outcomes(spark, data_dir, output or work_path(spark, "stage-outcomes"),
-                                  checkpoint or work_path(spark, "stage-outcomes-checkpoint"),
-                                  glob=f"{STAGE_RUNS}.parquet")
+    return monitor_stage_outcomes(spark, table_pattern(data_dir, STAGE_RUNS), output or work_path(spark, "stage-outcomes"),
+                                  checkpoint or work_path(spark, "stage-outcomes-checkpoint"))
 
 
 STREAM_STAGE_FAILURES_SQL = """

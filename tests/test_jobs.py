@@ -75,6 +75,14 @@ def test_stage_monitor_survives_restart(spark, sf001):
     assert rows(monitor_stage_outcomes(spark, staging, out, checkpoint, max_files_per_trigger=1)) == whole
 
 
+def test_streams_read_tables_stored_as_folders(spark, sf001):
+    stored = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("creatives", "stage_runs"):
+        shutil.copytree(split_table(os.path.join(sf001, f"{name}.parquet"), 3), os.path.join(stored, f"{name}.parquet"))
+    for job in (PSt.stream_new_creatives, PSt.stream_stage_failures):
+        assert rows(job(spark, stored)) == rows(job(spark, sf001)) != []
+
+
 def test_merging_a_batch_twice_changes_nothing(spark, sf001):
     store = AssetStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     creatives = PM.creatives_of(spark, sf001)
