@@ -9,8 +9,10 @@ from reelgrid.functions import signal as S
 # Samples a second at which soundtracks are compared.
 RATE = 8000
 WINDOW, HOP = 1024, 256
-# Frames between the three moments that make up a landmark: 0.4 s each.
+# Frames between the three moments that make up a tone sequence: 0.4 s each.
 APART = 12
+# The next sequence belongs to a landmark if it begins at most so many frames later: 3 s.
+LATEST = 94
 # Bands per octave of the strongest frequency, and the lowest one told apart.
 BANDS, LOWEST_HZ = 12, 60.0
 
@@ -23,11 +25,11 @@ def comparable(samples: np.ndarray, channels: int, rate: int) -> tuple[np.ndarra
     return mono[start:], start / RATE
 
 
-def landmarks(x: np.ndarray, block: int = 1 << 12) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the strongest tone at three moments in a row, and the second at which each begins.
+def tone_sequences(x: np.ndarray, block: int = 1 << 12) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the strongest tone at three moments in a row, and the frame at which each begins.
 
     Only the relative strength counts, so a change of level changes nothing.  A
-    landmark is listed once for as long as it lasts.
+    sequence is listed once for as long as it lasts.
     """
     n = max(0, (len(x) - WINDOW) // HOP + 1)
     taper, hz = np.hanning(WINDOW), np.fft.rfftfreq(WINDOW, 1 / RATE)
@@ -39,12 +41,23 @@ def landmarks(x: np.ndarray, block: int = 1 << 12) -> tuple[np.ndarray, np.ndarr
         power[:, hz < LOWEST_HZ] = 0
         band[at:at + block] = np.where(power.max(axis=1) > 0, band_of_bin[power.argmax(axis=1)], -1)
     if n <= 2 * APART:
-        return np.zeros(0, np.int64), np.zeros(0)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     a, b, c = band[:-2 * APART], band[APART:-APART], band[2 * APART:]
     hashes = (a << 16) + (b << 8) + c
     begins = (np.diff(hashes, prepend=-1) != 0) & (a >= 0) & (b >= 0) & (c >= 0)
     at = np.flatnonzero(begins)
-    return hashes[at], at * HOP / RATE
+    return hashes[at], at
+
+
+def landmarks(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every two tone sequences in a row, and the second at which the first begins.
+
+    Music has few different tone sequences, so any two of many soundtracks
+    share some by chance, but seldom one with the same successor.
+    """
+    hashes, at = tone_sequences(x)
+    near = np.flatnonzero(np.diff(at) <= LATEST)
+    return (hashes[near] << 24) + hashes[near + 1], at[near] * HOP / RATE
 
 
 def correlation(a: np.ndarray, b: np.ndarray, least_s: float = 2.0) -> tuple[float, float]:

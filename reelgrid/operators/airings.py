@@ -21,7 +21,7 @@ from reelgrid.session import ship_package, work_path
 # Samples of a chunk, all but the last of a recording: 30 seconds.
 CHUNK = 30 * S.RATE
 # A landmark spans this many samples; each chunk is read on by as many, so that none is lost between two.
-SPAN = 2 * S.APART * S.HOP + S.WINDOW
+SPAN = (2 * S.APART + S.LATEST) * S.HOP + S.WINDOW
 
 
 def chunk_landmarks(chunks: DataFrame) -> DataFrame:
@@ -33,6 +33,7 @@ def chunk_landmarks(chunks: DataFrame) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 hashes, times = S.landmarks(batch.column("samples")[i].values.to_numpy(zero_copy_only=False))
+                hashes, times = hashes[times < CHUNK / S.RATE], times[times < CHUNK / S.RATE]  # the rest are the next chunk's
                 fixed = [pa.repeat(batch.column(c)[i], len(hashes)) for c in ("recording", "start_s")]
                 yield pa.RecordBatch.from_arrays([fixed[0], pa.array(hashes, pa.int64()), pa.array(times + batch.column("start_s")[i].as_py(), pa.float64())],
                                                  ["recording", "hash", "at_s"])

@@ -217,6 +217,19 @@ def test_shots_pass_over_frames_that_cannot_be_decoded(spark, tmp_path):
     assert sorted(map(tuple, D.shots(spark.read.parquet(str(tmp_path / "light")), probes).collect())) == [("a", 0, 2, 3, 1.0, 2.5), ("a", 1, 5, 9, 2.5, 6.0)]
 
 
+def test_different_tunes_are_seldom_candidates(spark):
+    """Made-up tunes of the same 12 notes, the first and last of which are one tune at two levels."""
+    def tune(seed):
+        notes = 220 * 2 ** (np.random.default_rng(seed).integers(0, 12, 24) / 12)
+        return 9000 * np.sin(2 * np.pi * np.cumsum(notes.repeat(M.RATE // 4)) / M.RATE)
+
+    tunes = [tune(seed) for seed in range(150)]
+    files = [(f"{i:03d}", bytearray(S.encode_wav(x.astype(np.int16), M.RATE))) for i, x in enumerate([*tunes, tunes[0] / 3])]
+    marks = D.landmark_rows(D.soundtrack_signals(spark.createDataFrame(files, "path string, content binary"), S.decode_wav))
+    pairs = {(r.path_a, r.path_b) for r in D.common_landmarks(marks, marks).where("path_a < path_b").collect()}
+    assert ("000", "150") in pairs and len(pairs) < len(files)
+
+
 def test_later_deliveries_are_recognised(spark, films, bodies, tmp_path):
     store = str(tmp_path / "store")
     got = {r.path: r for r in P.recognize_deliveries(spark, films, store).collect()}
