@@ -69,6 +69,6 @@ class SoundtrackStore:
         matches = D.correlated(self.candidates(batch), earlier, mine)
         best = matches.groupBy(F.col("path_b").alias("path")).agg(
             F.min(F.struct((-F.col("n_common")).alias("rank"), F.col("path_a").alias("known_path"), "offset_s")).alias("best"))
-        status = F.when(F.col("samples").isNull(), "no_sound").when(F.col("best").isNotNull(), "known").otherwise("new")
-        return (mine.select("path", "samples").join(best, "path", "left")
+        status = F.when(F.col("silent"), "no_sound").when(F.col("best").isNotNull(), "known").otherwise("new")
+        return (mine.select("path", F.col("samples").isNull().alias("silent")).join(best, "path", "left")
                 .select("path", F.lit(batch).alias("batch"), status.alias("status"), "best.known_path", "best.offset_s"))
