@@ -8,6 +8,7 @@ correlation with the stretch around such a place decides.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgrid.functions import soundtracks as S
+from reelgrid.functions.joins import bounded_broadcast
 from reelgrid.operators.deliveries import LEAST_COMMON, SHIFT_S
-from reelgrid.session import ship_package, work_path
+from reelgrid.session import ship_package, shuffles_removed, work_path
 
 # Samples of a chunk, all but the last of a recording: 30 seconds.
 CHUNK = 30 * S.RATE
@@ -57,21 +59,14 @@ def find_airings(chunks: DataFrame, signals: DataFrame, landmarks: DataFrame, le
     place = F.floor((F.col("heard_s") - F.col("at_s")) / SHIFT_S + 0.5).alias("place")
     votes = heard.join(landmarks, "hash").groupBy("recording", "path", place).count().where(F.col("count") >= LEAST_COMMON)
     store = work_path(spark, "airing-places")
-    votes.select("recording", "path", "place").write.parquet(store)
-    places = spark.read.parquet(store)
-
     # The stretch reaches a step beyond the advert on both sides.
     first = F.greatest(F.lit(0), ((F.col("place") - 1) * SHIFT_S * S.RATE).cast("long"))
-    sized = places.join(signals.select("path", F.size("samples").alias("n")), "path").withColumn("first", first)
     last = (F.col("place") + 1) * SHIFT_S * S.RATE + F.col("n")
-    needed = sized.where(last > F.col("first")).withColumn("chunk", F.explode(F.sequence(F.floor(F.col("first") / CHUNK), F.floor(last / CHUNK))))
-    start = F.greatest(F.lit(0), F.col("first") - F.col("chunk") * CHUNK)
-    length = F.greatest(F.lit(0), last - F.col("chunk") * CHUNK - start)
-    parts = (needed.join(chunks, ["recording", "chunk"])
-             .select("recording", "path", "place", "first", "chunk", F.slice("samples", (start + 1).cast("int"), length.cast("int")).alias("part")))
-    stretches = parts.groupBy("recording", "path", "place", "first").agg(F.array_sort(F.collect_list(F.struct("chunk", "part"))).alias("parts"))
-    both = (stretches.select("recording", "path", "first", F.flatten("parts.part").alias("stretch"))
-            .join(signals.select("path", "samples", F.col("start_s").alias("silence_s")), "path"))
+    sizes = signals.select("path", F.size("samples").alias("n"))
+    with shuffles_removed(spark):
+        (votes.select("recording", "path", "place").join(sizes, "path").withColumn("first", first).withColumn("last", last)
+         .where("last > first").write.parquet(store))
+    places = spark.read.parquet(store)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,7 +79,26 @@ def find_airings(chunks: DataFrame, signals: DataFrame, landmarks: DataFrame, le
                                                ["recording", "path", "start_s", "score"])
             yield found.filter(pa.array(scores >= least))
 
-    matches = both.mapInArrow(run, f"recording {chunks.schema['recording'].dataType.simpleString()}, path string, start_s double, score double")
+    def compared(places: DataFrame) -> DataFrame:
+        """Those of ``places`` where the advert is heard, after cutting the stretch around each out of the chunks."""
+        needed = bounded_broadcast(places.withColumn("chunk", F.explode(F.sequence(F.floor(F.col("first") / CHUNK), F.floor(F.col("last") / CHUNK)))))
+        start = F.greatest(F.lit(0), F.col("first") - F.col("chunk") * CHUNK)
+        length = F.greatest(F.lit(0), F.col("last") - F.col("chunk") * CHUNK - start)
+        parts = (chunks.join(needed, ["recording", "chunk"])
+                 .select("recording", "path", "place", "first", "chunk", F.slice("samples", (start + 1).cast("int"), length.cast("int")).alias("part")))
+        stretches = parts.groupBy("recording", "path", "place", "first").agg(F.array_sort(F.collect_list(F.struct("chunk", "part"))).alias("parts"))
+        both = (stretches.select("recording", "path", "first", F.flatten("parts.part").alias("stretch"))
+                .join(signals.select("path", "samples", F.col("start_s").alias("silence_s")), "path"))
+        return both.mapInArrow(run, f"recording {chunks.schema['recording'].dataType.simpleString()}, path string, start_s double, score double")
+
+    # Popular adverts have many places, whose stretches hold far more sound than the recordings.  They are cut
+    # in rounds, each of about as many samples as the adverts have, and a round's shuffle files go before the next.
+    n_rounds = max(1, ceil((places.agg(F.sum("n")).first()[0] or 0) / max(1, sizes.agg(F.sum("n")).first()[0] or 0)))
+    store = work_path(spark, "airing-matches")
+    for k in range(n_rounds):
+        with shuffles_removed(spark):
+            compared(places.where(F.pmod(F.xxhash64("recording", "path", "place"), F.lit(n_rounds)) == k)).write.mode("append").parquet(store)
+    matches = spark.read.parquet(store)
     order = Window.partitionBy("recording", "path").orderBy("start_s")
     apart = F.coalesce(F.col("start_s") - F.lag("start_s").over(order) > 1, F.lit(True)).cast("int")
     airing = F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0))

@@ -9,7 +9,7 @@ from reelgrid.functions import quicktime
 from reelgrid.operators import audio_blocks as AB
 from reelgrid.operators import deliveries as D
 from reelgrid.operators.audio import Decoder, ensure_parallelism, wav_path_of
-from reelgrid.session import work_path
+from reelgrid.session import scratch_folder, work_path
 from reelgrid.sources.soundtrack_store import SoundtrackStore
 from reelgrid.sources.tables import VIDEO_FILES, read_table, write_large_rows
 
@@ -31,10 +31,11 @@ def export_soundtracks(spark: SparkSession, data_dir: str, out_dir: str | None =
     that it can't read keeps its row, with the reason.
     """
     out = out_dir or work_path(spark, "soundtracks")
-    tracks = AB.conditioned_audio(files_of(spark, data_dir).select("path", "content"), f"{out}-blocks", decoder=decoder)
-    tracks = tracks.select("path", wav_path_of("path").alias("wav_path"), "source_rate", "channels", "n_frames", "n_samples",
-                           AB.wav_body(F.col("samples"), F.col("sample_rate")).alias("wav"), "error")
-    write_large_rows(tracks, out)
+    with scratch_folder(spark, "soundtrack-blocks") as blocks:
+        tracks = AB.conditioned_audio(files_of(spark, data_dir).select("path", "content"), f"{blocks}/audio", decoder=decoder)
+        tracks = tracks.select("path", wav_path_of("path").alias("wav_path"), "source_rate", "channels", "n_frames", "n_samples",
+                               AB.wav_body(F.col("samples"), F.col("sample_rate")).alias("wav"), "error")
+        write_large_rows(tracks, out)
     return spark.read.parquet(out)
 
 

@@ -32,3 +32,17 @@ def test_airings_in_a_recording_of_several_chunks(spark, tmp_path):
     got = find_airings(chunks, signals, landmark_rows(signals)).collect()
     assert {(r.path, round(r.start_s, 1)) for r in got} == due and len(got) == len(due)
     assert find_airings(chunks.limit(0), signals, landmark_rows(signals)).count() == 0
+
+
+def test_an_advert_aired_far_more_often_than_once(spark, tmp_path):
+    """Its stretches hold many times its own samples, so they are compared in several rounds."""
+    advert, starts = tune(4, 5), [3.0 + 8 * k for k in range(12)]
+    heard = np.random.default_rng(1).normal(0, 40, 100 * M.RATE)
+    for start in starts:
+        heard[int(start * M.RATE):][:len(advert)] += advert / 2
+    chunks = [("tv", n, heard[i:i + CHUNK].astype(np.int16).tolist()) for n, i in enumerate(range(0, len(heard), CHUNK))]
+    chunks = spark.createDataFrame(chunks, "recording string, chunk long, samples array<smallint>")
+    files = spark.createDataFrame([("often", bytearray(S.encode_wav(advert, M.RATE)))], "path string, content binary")
+    soundtrack_signals(files, S.decode_wav).write.parquet(str(tmp_path / "signals"))
+    signals = spark.read.parquet(str(tmp_path / "signals"))
+    assert sorted(round(r.start_s, 1) for r in find_airings(chunks, signals, landmark_rows(signals)).collect()) == starts

@@ -7,6 +7,7 @@ import os
 import random
 import struct
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from reelgrid.functions import soundtracks as M
 from reelgrid.operators import audio as AU
 from reelgrid.operators import deliveries as D
 from reelgrid.plans import deliveries as P
+from reelgrid.session import work_root
 from reelgrid.sources.soundtrack_store import SoundtrackStore
 
 
@@ -88,6 +90,13 @@ def test_soundtracks_take_the_conditioning_chain(spark, films, bodies):
         assert r.n_samples == len(got) == -(-r.n_frames * 44100 // r.source_rate) and (got == chain.samples).all()
 
 
+def test_exported_soundtracks_leave_no_second_copy_of_the_sound(spark, films, tmp_path):
+    tables = lambda: {f.name for f in Path(work_root(spark)).iterdir() if f.is_dir()}
+    before = tables()
+    P.export_soundtracks(spark, films, str(tmp_path / "tracks"))
+    assert tables() == before and [f.name for f in tmp_path.iterdir()] == ["tracks"]
+
+
 def test_a_callers_decoder(spark, tmp_path):
     """A format made up for the test: two bytes of sample rate, then signed 8-bit samples."""
     def decode(body):
