@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# UTF-8 bytes of text that one pass of an operator holds in working arrays.
-SEGMENT_BYTES = 2 << 20
+# UTF-8 bytes of text that one pass of an operator holds in working arrays, which take up to 50 times as much.
+SEGMENT_BYTES = 512 << 10
 
 
 def text_segments(batches: Iterable[pa.RecordBatch], column: int = 1,

@@ -8,9 +8,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,6 +21,7 @@ import corpus_pipeline
 from reelgrid.functions.graphs import connected_components
 from reelgrid.llm import (bpe, embedding_dups, language, licenses, line_dedup, ngram_join, packing, queries,
                           secret_scan, top_k, url_filter)
+from reelgrid.llm.arrow_text import text_segments
 from reelgrid.llm.row_keys import keyed_rows
 
 DOCS = "doc_id long, text string, kind string, secrets int"  # the last two only clash with inner names
@@ -328,3 +331,16 @@ def test_row_keys_are_unique_and_lasting(spark, sf0001):
 def test_similarities_that_the_join_cannot_find_are_refused(spark, percent):
     with pytest.raises(ValueError, match="percent"):
         ngram_join.jaccard_components(spark.createDataFrame([(1, "a b c")], "doc_id long, text string"), percent=percent)
+
+
+def test_working_memory_of_shingles_does_not_grow_with_the_batch():
+    texts = pa.array([" ".join(f"w{i * k % 7919}" for k in range(400)) for i in range(1, 3001)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], names=["id", "text"])
+    assert batch.nbytes > 6 << 20
+    tracemalloc.start()
+    try:
+        for part in text_segments([batch]):
+            ngram_join.shingle_sets(part.column(1), 5)
+        assert tracemalloc.get_traced_memory()[1] < 48 << 20
+    finally:
+        tracemalloc.stop()
